@@ -7,7 +7,7 @@ number reaches the ``TotalPages`` it reports.  Files past that page, and
 files of other runs, are never read.
 
 The work is split so that page bodies never move between executors:
-``page_facts`` parses every candidate body once to narrow facts (verdict,
+``file_facts`` parses every candidate body once to narrow facts (verdict,
 reported totals, record count); the small per-run reading extent is derived
 from those facts; ``page_records`` then re-reads only the pages inside the
 extent and explodes their records where they were read.
@@ -48,14 +48,11 @@ def candidate_pages(page_files: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def page_facts(page_files: DataFrame, runs: DataFrame) -> DataFrame:
-    """One narrow row per candidate file: verdict, reported totals and record count.
-
-    Where two files claim the same page of a run, the first by file name wins.
-    """
+def file_facts(page_files: DataFrame, runs: DataFrame) -> DataFrame:
+    """One narrow row per candidate file: verdict, reported totals and record count."""
     parsed = P.parse_body(F.col("body"))
     apps = P.application_list(parsed)
-    facts = candidate_pages(page_files, runs).select(
+    return candidate_pages(page_files, runs).select(
         "run_id",
         "page_number",
         "file_name",
@@ -64,6 +61,13 @@ def page_facts(page_files: DataFrame, runs: DataFrame) -> DataFrame:
         P.reported_total(parsed, "TotalCount").alias("total_count"),
         F.size(apps).cast("bigint").alias("record_count"),
     )
+
+
+def page_facts(facts: DataFrame) -> DataFrame:
+    """One row per (run, page) from per-file facts; where two files claim a page, the first by name wins.
+
+    Identical facts delivered twice collapse to one.
+    """
     best = F.min_by(
         F.struct("file_name", "verdict", "total_pages", "total_count", "record_count"), F.col("file_name")
     )
@@ -77,6 +81,11 @@ def page_reads(page_files: DataFrame, runs: DataFrame) -> DataFrame:
     verdict, total_pages, total_count, record_count (ok pages only),
     pages_limit, pages_read (= S), failed_page, failure and run_ok.
     """
+    return reads_from_facts(file_facts(page_files, runs), runs)
+
+
+def reads_from_facts(facts: DataFrame, runs: DataFrame) -> DataFrame:
+    """``page_reads`` computed from per-file facts gathered earlier (for example by a stream)."""
     plan = run_plan(runs)
     expected = plan.select(
         "run_id",
@@ -84,7 +93,7 @@ def page_reads(page_files: DataFrame, runs: DataFrame) -> DataFrame:
         "pages_limit",
         F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("pages_limit"))).alias("page_number"),
     )
-    pages = expected.join(page_facts(page_files, runs), ["run_id", "page_number"], "left").withColumn(
+    pages = expected.join(page_facts(facts), ["run_id", "page_number"], "left").withColumn(
         "verdict", F.coalesce(F.col("verdict"), F.lit(P.MISSING_PAGE))
     )
     page = F.col("page_number")
@@ -129,23 +138,28 @@ def page_records(page_files: DataFrame, pages: DataFrame) -> DataFrame:
     """Records of the given pages, one row per Application element.
 
     ``pages`` names the files to read (run_id, page_number, file_name); it is
-    small, one row per page.  Columns: run_id, page_number, position (0-based
-    within the page), record (the element as JSON text) and the typed fields.
+    small, one row per page.  Columns: run_id, page_number, file_name,
+    position (0-based within the page), record (the element as JSON text) and
+    the typed fields.
     """
     chosen = pages.select("run_id", "page_number", "file_name")
     bodies = page_files.select("file_name", "body").join(chosen, "file_name", "inner")
     elements = bodies.select(
         "run_id",
         "page_number",
+        "file_name",
         F.posexplode(P.application_list(P.parse_body(F.col("body")))).alias("position", "_element"),
     )
     return elements.select(
         "run_id",
         "page_number",
+        "file_name",
         F.col("position").cast("int").alias("position"),
         F.to_json("_element").alias("record"),
         P.record_fields(F.col("_element")).alias("_r"),
-    ).select("run_id", "page_number", "position", "record", *[F.col(f"_r.{f}").alias(f) for f in RAW_FIELDS])
+    ).select(
+        "run_id", "page_number", "file_name", "position", "record", *[F.col(f"_r.{f}").alias(f) for f in RAW_FIELDS]
+    )
 
 
 def loaded_records(page_files: DataFrame, runs: DataFrame, reads: DataFrame | None = None) -> DataFrame:
