@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dalens.operators import marts, normalize, profiling, quality, staging, timelines
+from dalens.operators import approx, marts, normalize, profiling, quality, staging, timelines
 from dalens.sources import tables
 
 
@@ -335,3 +335,24 @@ UNION ALL
 SELECT 'page_files_runs', run_id, COUNT(*) FROM da_page_files
 WHERE run_id NOT IN (SELECT run_id FROM da_runs) GROUP BY 2
 """
+
+
+def first_extract_checklist(spark: SparkSession, folder: str) -> DataFrame:
+    """The seven-point data-quality profile of the extract."""
+    return profiling.first_extract_checklist(tables.applications(spark, folder), tables.enumerations(spark, folder))
+
+
+def approx_snapshot_metadata(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshot metadata with estimated distinct councils and numbers."""
+    return approx.approx_snapshot_metadata(tables.applications(spark, folder))
+
+
+def approx_category_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """Category mart with estimated distinct application counts."""
+    raw = tables.applications(spark, folder)
+    return approx.approx_category_mart(staging.stg_applications(raw), staging.stg_application_categories(raw))
+
+
+def approx_top_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty most listed development categories."""
+    return approx.approx_top_categories(tables.applications(spark, folder))

@@ -249,3 +249,60 @@ def check_relationships(children: dict[str, tuple[DataFrame, str, DataFrame, str
 def text_field(col: Column) -> Column:
     """Display-clean form of a text field: trimmed, inner white space collapsed."""
     return collapse_ws(col)
+
+
+def _measures(point: int, check: str, row: DataFrame, columns: list[str]) -> DataFrame:
+    """Stack the named columns of a one-row frame into (point, check, measure, value) rows."""
+    stacked = F.explode(
+        F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in columns])
+    )
+    return row.select(stacked.alias("_m")).select(
+        F.lit(point).alias("point"), F.lit(check).alias("check"), "_m.measure", "_m.value"
+    )
+
+
+def first_extract_checklist(raw: DataFrame, enumerations: DataFrame) -> DataFrame:
+    """The seven-point data-quality profile of a new extract as (point, check, measure, value) rows.
+
+    1 grain and duplicates, 2 required-field null rates, 3 date parsing,
+    4 date ordering, 5 category consistency, 6 status consistency, 7 scope
+    and coverage against the July 2021 mandate.
+    """
+    parts = []
+    dup = profile_duplicates(raw)
+    parts.append(_measures(1, "grain", dup, dup.columns))
+    rates = profile_null_rates(raw).select(
+        F.lit(2).alias("point"), F.lit("null_rates").alias("check"),
+        F.concat(F.col("field"), F.lit(" missing share")).alias("measure"), F.col("rate").alias("value"),
+    )
+    parts.append(rates)
+    dates = profile_date_parsing(raw).select(
+        F.lit(3).alias("point"), F.lit("date_parsing").alias("check"),
+        F.concat_ws(" ", "field", "format").alias("measure"), F.col("values").cast("double").alias("value"),
+    )
+    parts.append(dates)
+    order = profile_date_ordering(raw)
+    parts.append(_measures(4, "date_ordering", order, order.columns))
+    consistency = profile_value_consistency(raw, enumerations)
+    for point, check, field in ((5, "category_consistency", "DevelopmentType"), (6, "status_consistency", "ApplicationStatus")):
+        values = consistency.where(F.col("field") == F.lit(field)).agg(
+            F.count(F.lit(1)).alias("distinct_values"),
+            F.count_if(F.col("documented")).alias("documented_values"),
+            F.count_if(~F.col("documented") & F.col("synonym_of").isNotNull()).alias("synonym_values"),
+            F.count_if(~F.col("documented") & F.col("synonym_of").isNull()).alias("undocumented_values"),
+            F.count_distinct(F.when(F.col("variants") > 1, F.col("normal_form"))).alias("near_duplicate_groups"),
+            F.coalesce(F.sum(F.when(~F.col("documented"), F.col("rows"))), F.lit(0)).alias("rows_not_documented"),
+        )
+        parts.append(_measures(point, check, values, values.columns))
+    coverage = profile_coverage(raw).agg(
+        F.count(F.lit(1)).alias("councils"),
+        F.min(F.unix_date("first_lodged")).alias("first_lodged_day"),
+        F.max(F.unix_date("last_lodged")).alias("last_lodged_day"),
+        F.sum("lodged_before").alias("lodged_before_mandate"),
+        F.sum("lodged_after").alias("lodged_after_mandate"),
+    )
+    parts.append(_measures(7, "coverage", coverage, coverage.columns))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
