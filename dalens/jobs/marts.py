@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dalens.operators import marts, reports, staging
+from dalens.operators import filters, marts, reports, staging
 from dalens.sources import tables
 
 DEFAULT_SINCE = "2025-01-01"
@@ -247,3 +247,21 @@ SELECT *, CAST(ROW_NUMBER() OVER (ORDER BY application_count DESC, council_name
        development_type NULLS LAST, application_status NULLS LAST) AS INTEGER) AS row_order
 FROM ({CATEGORY_MART_SQL})
 """
+
+
+def filter_updated_since(spark: SparkSession, folder: str, since: str | None = DEFAULT_SINCE) -> DataFrame:
+    """Raw records updated on or after a date (2025-01-01 unless given; blank keeps all)."""
+    return filters.filter_updated_since(tables.applications(spark, folder), since)
+
+
+def filter_applications(spark: SparkSession, folder: str, **conditions) -> DataFrame:
+    """Raw records selected by the API's documented filters; with none set, every record."""
+    return filters.filter_applications(tables.applications(spark, folder), **conditions)
+
+
+FILTER_UPDATED_SINCE_SQL = """
+SELECT * FROM da_applications
+WHERE CAST(DateLastUpdated AS TIMESTAMP) >= TIMESTAMP '2025-01-01 00:00:00'
+"""
+
+FILTER_APPLICATIONS_SQL = "SELECT * FROM da_applications"

@@ -38,16 +38,12 @@ def _norm(value):
     return value
 
 
-def _key(row):
-    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
-
-
 def normalised(rows) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in row) for row in rows), key=_key)
+    return sorted((tuple(_norm(v) for v in row) for row in rows), key=repr)
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
-    return df.columns, [tuple(r) for r in df.collect()]
+    return df.columns, [tuple(r.asDict(recursive=True).values()) for r in df.collect()]
 
 
 def assert_matches_sql(df, folder: str, sql: str, check_columns: bool = True) -> None:
