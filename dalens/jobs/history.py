@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dalens.operators import history
 from dalens.plans.refresh import CurrentState, refresh
-from dalens.session import scratch_folder
+from dalens.session import materialize, scratch_folder
 from dalens.sources import pages as S
 from dalens.sources import tables
 
@@ -14,7 +15,7 @@ from dalens.sources import tables
 def _loaded(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """Staged versions of every loaded record, and the loaded runs with their start times."""
     files, runs = tables.page_files(spark, folder), tables.runs(spark, folder)
-    reads = S.page_reads(files, runs)
+    reads = materialize(S.page_reads(files, runs), "page-reads")
     loaded_runs = S.run_outcomes(reads).where("loaded").select("run_id", "started_at")
     versions = history.staged_versions(S.loaded_records(files, runs, reads), runs)
     return versions, loaded_runs
@@ -39,13 +40,21 @@ def snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_mart_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """The council mart kept current by merging loaded runs in start order, oldest first."""
+    """The council mart built from all loaded runs but the newest, then refreshed with the newest.
+
+    The second step is the incremental path: only the mart groups the newest
+    run's versions touch are recomputed.  Merging is an associative maximum,
+    so the result equals a full rebuild over the latest versions.
+    """
     versions, loaded_runs = _loaded(spark, folder)
+    versions = materialize(versions, "versions")
     state = CurrentState(spark, scratch_folder(spark, "current-state"))
-    ordered = [r["run_id"] for r in loaded_runs.orderBy("started_at", "run_id").select("run_id").collect()]
+    newest = loaded_runs.orderBy(F.desc("started_at"), F.desc("run_id")).select("run_id").first()
     mart = None
-    for i in range(len(ordered)):
-        mart = refresh(state, versions, loaded_runs.where(loaded_runs.run_id.isin(ordered[: i + 1])))
+    if newest is not None:
+        earlier = loaded_runs.where(F.col("run_id") != F.lit(newest["run_id"]))
+        refresh(state, versions, earlier)
+        mart = refresh(state, versions, loaded_runs)
     if mart is None:
         return spark.createDataFrame([], "council_name string, application_status string, application_type string, application_count bigint, total_development_cost double, average_development_cost double, latest_source_updated_at timestamp_ntz")
     return mart

@@ -33,10 +33,25 @@ def run_plan(runs: DataFrame) -> DataFrame:
     )
 
 
+def spread_for_parsing(page_files: DataFrame) -> DataFrame:
+    """Page files spread over the cluster's cores when their scan yields fewer splits than cores.
+
+    Parsing a body costs far more than moving it, so a few large input
+    splits would leave most cores idle; a round-robin repartition fixes that.
+    An input already read in enough splits is left alone, so at scale no
+    extra shuffle is added.
+    """
+    spark = page_files.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if page_files.rdd.getNumPartitions() >= cores:
+        return page_files
+    return page_files.repartition(cores)
+
+
 def candidate_pages(page_files: DataFrame, runs: DataFrame) -> DataFrame:
     """Files a run may read: its own kind of file, numbered within 1..pages_limit."""
     plan = run_plan(runs).select("run_id", "mode", "pages_limit")
-    files = page_files.select(
+    files = spread_for_parsing(page_files).select(
         "run_id",
         "file_name",
         P.page_of_file(F.col("file_name"), F.col("page_number")).alias("page_number"),
@@ -143,7 +158,7 @@ def page_records(page_files: DataFrame, pages: DataFrame) -> DataFrame:
     the typed fields.
     """
     chosen = pages.select("run_id", "page_number", "file_name")
-    bodies = page_files.select("file_name", "body").join(chosen, "file_name", "inner")
+    bodies = spread_for_parsing(page_files.select("file_name", "body")).join(chosen, "file_name", "inner")
     elements = bodies.select(
         "run_id",
         "page_number",
