@@ -1,10 +1,13 @@
 """Consecutive positions in a total order, computed without a one-task window.
 
 A window without ``partitionBy`` moves every row into one task.  Here the
-rows are range-partitioned and sorted by Spark as usual; each partition's row
-count is gathered (one small row per partition), turned into a running
-offset, and broadcast back.  The broadcast side has exactly one row per
-partition, so its size is bounded by the partition count, not by the data.
+rows are range-partitioned and sorted by Spark as usual and tagged with their
+partition and position; the tagged rows are written once to the checkpoint
+folder, so every later read sees the same partition assignment even though
+range boundaries come from sampling and shuffle order may vary.  Each
+partition's row count (one small row per partition) becomes a running offset
+that is broadcast back; that side is bounded by the partition count, not by
+the data.
 """
 
 from __future__ import annotations
@@ -14,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dalens.session import materialize
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
@@ -23,10 +28,11 @@ def with_row_order(df: DataFrame, order: Sequence[Column], name: str = "row_orde
     ``order`` should be a total order (ties make positions among tied rows
     arbitrary, though still consecutive and unique).
     """
-    tagged = (
+    tagged = materialize(
         df.orderBy(*order)
         .withColumn("_part", F.spark_partition_id())
-        .withColumn("_mono", F.monotonically_increasing_id())
+        .withColumn("_mono", F.monotonically_increasing_id()),
+        "row-order",
     )
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -15,7 +15,7 @@ extent and explodes their records where they were read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dalens.functions import pages as P
@@ -114,13 +114,14 @@ def reads_from_facts(facts: DataFrame, runs: DataFrame) -> DataFrame:
     page = F.col("page_number")
     is_ok = F.col("verdict") == F.lit(P.OK)
     last_reported = is_ok & F.col("total_pages").isNotNull() & (page >= F.col("total_pages"))
-    ends = pages.groupBy("run_id").agg(
-        F.min(F.when(~is_ok, page)).alias("_first_bad"),
-        F.min(F.when(last_reported, page)).alias("_first_last"),
+    # One window per run: its rows are the run's expected pages, at most the page cap.
+    run = Window.partitionBy("run_id")
+    ends = pages.withColumn("_first_bad", F.min(F.when(~is_ok, page)).over(run)).withColumn(
+        "_first_last", F.min(F.when(last_reported, page)).over(run)
     )
     limit = F.col("pages_limit")
     stop = F.least(F.coalesce("_first_bad", limit), F.coalesce("_first_last", limit), limit)
-    read = pages.join(ends, "run_id").withColumn("pages_read", stop).where(page <= F.col("pages_read"))
+    read = ends.withColumn("pages_read", stop).where(page <= F.col("pages_read"))
     failed = F.col("_first_bad").isNotNull() & (F.col("_first_bad") == F.col("pages_read"))
     return read.select(
         "run_id",
