@@ -134,6 +134,11 @@ def volume_by_period(spark: SparkSession, folder: str, grain: str = "month", dim
     return timelines.volume_by_period(tables.applications(spark, folder), grain, dimension)
 
 
+def category_volume_by_period(spark: SparkSession, folder: str, grain: str = "month") -> DataFrame:
+    """Applications lodged per month and listed development category."""
+    return timelines.volume_by_period(tables.applications(spark, folder), grain, "category")
+
+
 def timeline_by_dimension(spark: SparkSession, folder: str, dimension: str = "council") -> DataFrame:
     """Count, mean and median timeline per council."""
     return timelines.timeline_by_dimension(tables.applications(spark, folder), dimension)
@@ -302,6 +307,13 @@ SELECT council_label AS council_name,
 FROM reasons GROUP BY 1
 """
 
+CATEGORY_VOLUME_BY_PERIOD_SQL = f"""
+WITH {_DATED}, listed AS (SELECT lodged, UNNEST(DevelopmentType).DevelopmentType AS category FROM dated
+                          WHERE lodged IS NOT NULL)
+SELECT CAST(date_trunc('month', lodged) AS DATE) AS period_start, category AS dimension_value, COUNT(*) AS applications
+FROM listed GROUP BY ALL
+"""
+
 MONTHLY_VOLUME_BY_COUNCIL_SQL = f"""
 WITH {_DATED}
 SELECT council_label AS council_name, CAST(date_trunc('month', lodged) AS DATE) AS month_start, COUNT(*) AS applications,

@@ -82,8 +82,19 @@ def period_start(date: Column, grain: str) -> Column:
 
 
 def volume_by_period(raw: DataFrame, grain: str = "month", dimension: str = "council") -> DataFrame:
-    """Applications per lodgement period and dimension value; records without lodgement left out."""
+    """Applications per lodgement period and dimension value; records without lodgement left out.
+
+    ``dimension`` is council, status or type (raw text), or category, where a
+    record counts once per listed category element and records with no
+    category are left out.
+    """
     dated = with_timeline(raw).where(F.col("lodgement_date").isNotNull())
+    if dimension == "category":
+        listed = dated.select("lodgement_date", F.explode("DevelopmentType.DevelopmentType").alias("_category"))
+        return listed.groupBy(
+            period_start(F.col("lodgement_date"), grain).alias("period_start"),
+            F.col("_category").alias("dimension_value"),
+        ).agg(F.count(F.lit(1)).alias("applications"))
     return dated.groupBy(
         period_start(F.col("lodgement_date"), grain).alias("period_start"),
         dimension_column(dimension).alias("dimension_value"),

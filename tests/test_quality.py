@@ -14,6 +14,7 @@ CASES = [
     (jobs.decision_timeline, jobs.DECISION_TIMELINE_SQL),
     (jobs.timeline_exclusions, jobs.TIMELINE_EXCLUSIONS_SQL),
     (jobs.volume_by_period, jobs.VOLUME_BY_PERIOD_SQL),
+    (jobs.category_volume_by_period, jobs.CATEGORY_VOLUME_BY_PERIOD_SQL),
     (jobs.timeline_by_dimension, jobs.TIMELINE_BY_DIMENSION_SQL),
     (jobs.council_timeline_report, jobs.COUNCIL_TIMELINE_REPORT_SQL),
     (jobs.monthly_volume_by_council, jobs.MONTHLY_VOLUME_BY_COUNCIL_SQL),
