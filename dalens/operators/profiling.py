@@ -215,10 +215,9 @@ def source_freshness(raw: DataFrame, as_of: datetime | None = None, max_age_hour
     """Age in hours of the newest update at ``as_of`` (default now, UTC), and whether it is fresh."""
     as_of = as_of or datetime.now(timezone.utc).replace(tzinfo=None)
     latest = raw.agg(F.max(lenient_timestamp_ntz(F.col("DateLastUpdated"))).alias("latest"))
-    seconds = F.lit(as_of).cast("timestamp_ntz").cast("timestamp").cast("double") - F.col("latest").cast(
-        "timestamp"
-    ).cast("double")
-    age = seconds / 3600.0
+    at = F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+    micros = F.timestamp_diff("MICROSECOND", F.col("latest"), at)
+    age = micros.cast("double") / 3.6e9
     return latest.select(
         "latest",
         age.alias("age_hours"),

@@ -48,6 +48,18 @@ def read_archive(spark: SparkSession, archive_root: str) -> DataFrame:
     return spark.read.parquet(archive_root).select("run_id", "file_name", "body")
 
 
+def replace_raw_table(records: DataFrame, outcome, raw_table: VersionedTable, note: str = "") -> bool:
+    """Replace the raw table with ``records`` only when the run loaded; never appends.
+
+    ``outcome`` is the run's row of ``run_outcomes``.  Returns whether the
+    table was replaced; otherwise the previous version stays current.
+    """
+    if outcome is None or not outcome["loaded"]:
+        return False
+    raw_table.replace(records.select(*RECORD_COLUMNS), note=note)
+    return True
+
+
 def ingest_run(
     page_files: DataFrame, runs: DataFrame, run_id: str, raw_table: VersionedTable, archive_root: str
 ) -> DataFrame:
@@ -63,10 +75,8 @@ def ingest_run(
     reads = S.page_reads(files, one_run)
     outcome = S.run_outcomes(reads).first()
     empty = page_files.sparkSession.createDataFrame([], S.page_records(files, reads).select(*RECORD_COLUMNS).schema)
-    if outcome is None or not outcome["loaded"]:
+    if not replace_raw_table(S.loaded_records(files, one_run, reads), outcome, raw_table, note=run_id):
         return empty
-    records = S.loaded_records(files, one_run, reads).select(*RECORD_COLUMNS)
-    raw_table.replace(records, note=run_id)
     return raw_table.read()
 
 

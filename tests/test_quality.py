@@ -29,3 +29,17 @@ CASES = [
 def test_job_matches_reference_sql(spark, data_root, job, sql, which):
     folder = f"{data_root}/{which}"
     assert_matches_sql(job(spark, folder), folder, sql)
+
+
+def test_source_freshness_at_fixed_time(spark, sf001):
+    import datetime as dt
+
+    from dalens.operators import profiling
+
+    raw = spark.read.parquet(f"{sf001}/da_applications.parquet")
+    row = profiling.source_freshness(raw, as_of=dt.datetime(2026, 4, 1), max_age_hours=1.0).first()
+    latest = row["latest"]
+    assert row["age_hours"] == pytest.approx((dt.datetime(2026, 4, 1) - latest).total_seconds() / 3600)
+    assert row["fresh"] == (row["age_hours"] <= 1.0)
+    empty = profiling.source_freshness(raw.limit(0), as_of=dt.datetime(2026, 4, 1)).first()
+    assert (empty["latest"], empty["age_hours"], empty["fresh"]) == (None, None, False)
