@@ -11,12 +11,12 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dalens.functions.dates import date_format_label, parse_calendar_date
 from dalens.functions.ordering import broadcast_if_small
-from dalens.functions.text import collapse_ws, is_blank, normal_form
+from dalens.functions.text import is_blank, normal_form
 from dalens.functions.staging import lenient_timestamp_ntz
 from dalens.operators.timelines import MANDATE_DATE
 
@@ -245,10 +245,6 @@ def check_relationships(children: dict[str, tuple[DataFrame, str, DataFrame, str
     return out
 
 
-def text_field(col: Column) -> Column:
-    """Display-clean form of a text field: trimmed, inner white space collapsed."""
-    return collapse_ws(col)
-
 
 def _measures(point: int, check: str, row: DataFrame, columns: list[str]) -> DataFrame:
     """Stack the named columns of a one-row frame into (point, check, measure, value) rows."""

@@ -67,9 +67,3 @@ RUN = T.StructType(
 
 COUNCIL_MART_KEYS = ["council_name", "application_status", "application_type"]
 CATEGORY_MART_KEYS = ["council_name", "development_type", "application_status"]
-MART_MEASURES = [
-    "application_count",
-    "total_development_cost",
-    "average_development_cost",
-    "latest_source_updated_at",
-]

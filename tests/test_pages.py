@@ -187,3 +187,25 @@ def test_stop_rules_and_missing_pages(spark):
     assert (out["F"]["failed_page"], out["F"]["failure"], out["F"]["loaded"]) == (1, "missing_page", False)
     loaded = S.loaded_records(_files(spark, rows), runs).groupBy("run_id").count().collect()
     assert {r["run_id"]: r["count"] for r in loaded} == {"A": 3, "C": 1, "D": 1, "E": 1}
+
+
+def test_pages_from_a_landing_folder(spark, tmp_path):
+    # Landed response files made up for the test, one of them truncated.
+    bodies = {
+        "da_snapshot_20260101T000000Z_page001_raw.json": json.dumps({"TotalPages": 2, "Application": [{"PlanningPortalApplicationNumber": "PAN-1"}]}),
+        "da_snapshot_20260101T000000Z_page002_raw.json": json.dumps({"TotalPages": 2, "Application": [{"PlanningPortalApplicationNumber": "PAN-2"}]}),
+        "da_snapshot_20260102T000000Z_page001_raw.json": '{"Application": [',
+        "da_sample_20260103T000000Z_raw.json": json.dumps({"Application": [{"PlanningPortalApplicationNumber": "PAN-3"}]}),
+        "notes.txt": "not a page",
+    }
+    for name, body in bodies.items():
+        (tmp_path / name).write_text(body)
+    files = S.pages_from_folder(spark, str(tmp_path))
+    assert files.count() == 4
+    runs = _runs(spark, [("20260101T000000Z", "snapshot", 5), ("20260102T000000Z", "snapshot", 1), ("20260103T000000Z", "sample", 1)])
+    out = {r["run_id"]: (r["pages_read"], r["loaded"], r["failure"]) for r in S.run_outcomes(S.page_reads(files, runs)).collect()}
+    assert out == {
+        "20260101T000000Z": (2, True, None),
+        "20260102T000000Z": (1, False, "invalid_json"),
+        "20260103T000000Z": (1, True, None),
+    }
