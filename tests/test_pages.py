@@ -1,7 +1,6 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from dalens.jobs import ingest as jobs
 from dalens.sources import pages as S
