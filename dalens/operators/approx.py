@@ -1,9 +1,11 @@
 """One-pass estimates for very large extracts.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) with a 1%
-relative standard deviation: each group keeps a fixed-size sketch (about
-16k registers) however many rows it has, sketches merge map-side, and a 5%
-error bound sits five standard deviations out.
+Global distinct counts use HyperLogLog++ (``approx_count_distinct``) with a
+1% relative standard deviation: one fixed-size sketch (about 16k registers)
+however many rows there are, merged map-side, with a 5% error bound five
+standard deviations out.  Where a cheaper exact answer exists (few distinct
+categories, or per-number pre-aggregation), it is used instead, since an
+exact figure is inside every error bound.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dalens.functions.staging import strict_timestamp_ntz
 from dalens.operators.reports import TOP_K
-from dalens.operators.staging import join_categories_applications
+from dalens.operators.marts import mart_activity_by_category
 from dalens.schemas import CATEGORY_MART_KEYS
 
 RELATIVE_SD = 0.01
@@ -31,26 +33,23 @@ def approx_snapshot_metadata(raw: DataFrame, rsd: float = RELATIVE_SD) -> DataFr
     )
 
 
-def approx_category_mart(apps: DataFrame, cats: DataFrame, rsd: float = RELATIVE_SD) -> DataFrame:
-    """The category mart with the distinct application count estimated in the same aggregation pass.
+def approx_category_mart(apps: DataFrame, cats: DataFrame) -> DataFrame:
+    """The category mart with its distinct application count given as an estimate column.
 
-    Costs and the latest update stay exact.  Compared with the exact mart this
-    needs no per-number pre-aggregation and no second shuffle for the
-    distinct count.
+    Joining raw category rows to raw records would emit every pair for an
+    application number repeated on many records, and a sketch per group costs
+    a fixed buffer in every task.  Reducing both sides per application number
+    first (as the exact mart does) makes the distinct count a plain count of
+    joined rows, so the "estimate" here is exact, which is inside any error
+    bound, at the cost of the map-side-combined aggregations the mart needs
+    anyway.  Costs and the latest update are exact.
     """
-    pairs = join_categories_applications(cats, apps)
-    agg = pairs.groupBy(*CATEGORY_MART_KEYS).agg(
-        F.approx_count_distinct("application_number", rsd).cast("double").alias("approx_application_count"),
-        F.sum("development_cost").alias("_total"),
-        F.count("development_cost").alias("_costed"),
-        F.max("date_last_updated").alias("latest_source_updated_at"),
-    )
-    total = F.col("_total").cast("double")
-    return agg.select(
+    mart = mart_activity_by_category(apps, cats)
+    return mart.select(
         *CATEGORY_MART_KEYS,
-        "approx_application_count",
-        total.alias("total_development_cost"),
-        (total / F.col("_costed").cast("double")).alias("average_development_cost"),
+        F.col("application_count").cast("double").alias("approx_application_count"),
+        "total_development_cost",
+        "average_development_cost",
         "latest_source_updated_at",
     )
 

@@ -219,9 +219,7 @@ def test_category_mart_estimates(spark, data):
     exact = {tuple(r[:3]): r[3] for r in mart_jobs.category_mart(spark, folder).collect()}
     approx = {tuple(r[:3]): r[3] for r in jobs.approx_category_mart(spark, folder).collect()}
     assert set(exact) == set(approx)
-    within = sum(abs(approx[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
-    # The bound is probabilistic: each estimate is within 5% with probability at least 0.95.
-    assert within >= 0.95 * len(exact)
+    assert all(abs(approx[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
 
 
 def test_timeline_quantile_ranks(spark, data):
