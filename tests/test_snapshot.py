@@ -135,3 +135,38 @@ def test_bad_timestamp_fails_staging(spark):
     with pytest.raises(Exception) as err:
         staging.stg_applications(raw).collect()
     assert "DateLastUpdated" in str(err.value) or isinstance(err.value, PySparkException)
+
+
+def test_category_mart_with_a_hot_number_matches_all_pairs(spark):
+    import itertools
+    import random
+    from collections import defaultdict
+    from decimal import Decimal
+
+    # Records made up for the test: one number carried by many records with
+    # varied councils, statuses, costs and category lists.
+    rng = random.Random(5)
+    rows = []
+    for i in range(120):
+        number = "PAN-HOT" if i % 3 else f"PAN-{i}"
+        cats = rng.choice([None, [], ["Dwelling"], ["Dwelling", "Dwelling"], ["Pool", None], ["Pool", "Dwelling"]])
+        cost = rng.choice([None, 0.0, 10.005, 99.99, 1234.565])
+        rows.append((number, rng.choice(["Alpha", "Beta", None]), rng.choice(["Determined", "Lodged"]), "DA", cost,
+                     f"2026-03-{rng.randint(1, 28):02d}T10:00:00", cats))
+    raw = _raw(spark, rows)
+    apps, cats_df = staging.stg_applications(raw), staging.stg_application_categories(raw)
+    staged = [(r["application_number"], r["council_name"], r["application_status"], r["development_cost"], r["date_last_updated"]) for r in apps.collect()]
+    listed = [(r["application_number"], r["development_type"]) for r in cats_df.collect()]
+    groups = defaultdict(lambda: [set(), Decimal(0), 0, None])
+    for (n1, t), (n2, council, status, cost, ts) in itertools.product(listed, staged):
+        if n1 is None or n1 != n2:
+            continue
+        g = groups[(council, t, status)]
+        g[0].add(n1)
+        if cost is not None:
+            g[1] += cost
+            g[2] += 1
+        g[3] = ts if g[3] is None or ts > g[3] else g[3]
+    want = {k: (len(v[0]), float(v[1]) if v[2] else None, v[3]) for k, v in groups.items()}
+    got = {tuple(r[:3]): (r[3], r[4], r[6]) for r in marts.mart_activity_by_category(apps, cats_df).collect()}
+    assert got == want
