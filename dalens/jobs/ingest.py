@@ -66,23 +66,13 @@ def run_history_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bounded_sample(spark: SparkSession, folder: str, n: int = SAMPLE_SIZE) -> DataFrame:
-    """The first n records (n clamped to 1..100) of every successful run, in source order.
-
-    ``row_number() <= n`` lets Spark cut each run's rows down to n before the
-    window's shuffle.
-    """
-    n = max(1, min(SAMPLE_MAX, n))
+    """The first n records (n clamped to 1..100) of every successful run, in source order."""
     files, runs = _inputs(spark, folder)
     reads = S.page_reads(files, runs)
     ok_runs = S.run_outcomes(reads).where("run_ok").select("run_id")
     ok_pages = reads.where(F.col("verdict") == F.lit(P.OK)).join(ok_runs, "run_id", "left_semi")
-    records = S.page_records(files, ok_pages)
-    first = F.row_number().over(Window.partitionBy("run_id").orderBy("page_number", "position"))
-    return (
-        records.withColumn("_n", first)
-        .where(F.col("_n") <= n)
-        .select("run_id", "page_number", "position", "PlanningPortalApplicationNumber", "DateLastUpdated")
-    )
+    sample = S.bounded_sample(S.page_records(files, ok_pages), n, SAMPLE_MAX)
+    return sample.select("run_id", "page_number", "position", "PlanningPortalApplicationNumber", "DateLastUpdated")
 
 
 def run_filter_check(spark: SparkSession, folder: str) -> DataFrame:

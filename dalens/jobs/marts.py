@@ -94,8 +94,7 @@ def council_mart_for_status(spark: SparkSession, folder: str, status: str = repo
 
 def top_councils(spark: SparkSession, folder: str, status: str = reports.ALL) -> DataFrame:
     """The twenty councils with the most applications."""
-    apps, _ = _staged(spark, folder)
-    return reports.top_councils(apps, status)
+    return reports.top_councils(council_mart(spark, folder), status)
 
 
 def top_categories(spark: SparkSession, folder: str, status: str = reports.ALL) -> DataFrame:
@@ -108,7 +107,7 @@ def top_councils_by_status_since(
 ) -> DataFrame:
     """Top twenty councils among records updated since a cut-off, for one status."""
     apps, _ = _staged(spark, folder)
-    return reports.top_councils(marts.updated_since(apps, since), status)
+    return reports.top_councils(marts.mart_activity_by_council(marts.updated_since(apps, since)), status)
 
 
 def council_detail(spark: SparkSession, folder: str, status: str = reports.ALL) -> DataFrame:

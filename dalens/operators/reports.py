@@ -72,12 +72,10 @@ def top_k(counts: DataFrame, key: str, k: int = TOP_K) -> DataFrame:
     return top.select(rank.cast("int").alias("rank"), key, F.col("application_count").cast("bigint"))
 
 
-def top_councils(apps: DataFrame, status: str | None = ALL, k: int = TOP_K) -> DataFrame:
-    """The k councils with the most staged rows, optionally for one status."""
-    rows = apps.where(F.col("council_name").isNotNull())
-    if status is not None and status != ALL:
-        rows = rows.where(F.col("application_status") == F.lit(status))
-    counts = rows.groupBy("council_name").agg(F.count(F.lit(1)).alias("application_count"))
+def top_councils(council_mart: DataFrame, status: str | None = ALL, k: int = TOP_K) -> DataFrame:
+    """The k councils with the most applications, read off the council mart, optionally for one status."""
+    rows = filter_status_optional(council_mart, status).where(F.col("council_name").isNotNull())
+    counts = rows.groupBy("council_name").agg(F.sum("application_count").alias("application_count"))
     return top_k(counts, "council_name", k)
 
 

@@ -58,7 +58,10 @@ def candidate_pages(page_files: DataFrame, runs: DataFrame) -> DataFrame:
         "body",
     )
     kind_matches = P.is_sample_file(F.col("file_name")) == (F.col("mode") == F.lit(P.SAMPLE_MODE))
-    return files.join(plan, "run_id", "inner").where(
+    # No run reads past the page cap, so files beyond it are dropped before the
+    # join: however many pages a run landed, at most the cap reach it.
+    capped = files.where(F.col("page_number").between(F.lit(1), F.lit(P.PAGE_CAP)))
+    return capped.join(plan, "run_id", "inner").where(
         kind_matches & F.col("page_number").between(F.lit(1), F.col("pages_limit"))
     )
 
@@ -178,6 +181,17 @@ def page_records(page_files: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
+def bounded_sample(records: DataFrame, n: int = 50, max_n: int = 100) -> DataFrame:
+    """The first ``n`` records of each run (n clamped to 1..max_n) in page and position order.
+
+    ``row_number() <= n`` over each run lets Spark keep only n rows per run
+    in every task before the window's shuffle.
+    """
+    n = max(1, min(max_n, n))
+    first = F.row_number().over(Window.partitionBy("run_id").orderBy("page_number", "position"))
+    return records.withColumn("_n", first).where(F.col("_n") <= n).drop("_n")
+
+
 def loaded_records(page_files: DataFrame, runs: DataFrame, reads: DataFrame | None = None) -> DataFrame:
     """Records of every run that read all its pages cleanly and found at least one record."""
     reads = page_reads(page_files, runs) if reads is None else reads
