@@ -49,22 +49,26 @@ def _mart_text(mart: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def write_ordered_csv(df: DataFrame, order: list[Column], path: str) -> None:
-    """Write ``df`` as one CSV file under ``path``, rows in ``order``."""
-    df.orderBy(*order).coalesce(1).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+def write_ordered_csv(df: DataFrame, order: list[Column], path: str, mode: str = "overwrite") -> None:
+    """Write ``df`` as one CSV file under ``path``, rows in ``order``.
 
+    ``mode`` is Spark's save mode; versioned snapshots pass ``errorifexists``
+    since each version folder is new.
+    """
+    df.orderBy(*order).coalesce(1).write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
-def write_council_csv(mart: DataFrame, path: str) -> None:
+
+def write_council_csv(mart: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Council mart, ordered by council, status and type ascending, nulls last."""
-    write_ordered_csv(_mart_text(mart, COUNCIL_MART_KEYS), [F.asc_nulls_last(k) for k in COUNCIL_MART_KEYS], path)
+    write_ordered_csv(_mart_text(mart, COUNCIL_MART_KEYS), [F.asc_nulls_last(k) for k in COUNCIL_MART_KEYS], path, mode)
 
 
-def write_category_csv(mart: DataFrame, path: str) -> None:
+def write_category_csv(mart: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Category mart, ordered by council, category and status ascending, nulls last."""
-    write_ordered_csv(_mart_text(mart, CATEGORY_MART_KEYS), [F.asc_nulls_last(k) for k in CATEGORY_MART_KEYS], path)
+    write_ordered_csv(_mart_text(mart, CATEGORY_MART_KEYS), [F.asc_nulls_last(k) for k in CATEGORY_MART_KEYS], path, mode)
 
 
-def write_metadata_csv(metadata: DataFrame, path: str) -> None:
+def write_metadata_csv(metadata: DataFrame, path: str, mode: str = "overwrite") -> None:
     """The one-row snapshot metadata."""
     text = metadata.select(
         "export_generated_at",
@@ -75,7 +79,7 @@ def write_metadata_csv(metadata: DataFrame, path: str) -> None:
         F.col("date_last_updated_min").cast("string").alias("date_last_updated_min"),
         F.col("date_last_updated_max").cast("string").alias("date_last_updated_max"),
     )
-    text.coalesce(1).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    text.coalesce(1).write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
 def _mart_schema(keys: list[str]) -> T.StructType:
