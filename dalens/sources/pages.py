@@ -200,13 +200,7 @@ def loaded_records(page_files: DataFrame, runs: DataFrame, reads: DataFrame | No
     return page_records(page_files, ok_pages)
 
 
-def pages_from_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Page files landed in a folder as ``*_raw.json``, in the shape of the page-file table.
-
-    Each file is read whole as text; the run stamp and page number come from
-    the file name and the landing time from the file's modification time.
-    """
-    df = spark.read.text(folder, wholetext=True, pathGlobFilter="*_raw.json")
+def _landed_columns(df: DataFrame) -> DataFrame:
     name = F.col("_metadata.file_name")
     return df.select(
         name.alias("file_name"),
@@ -215,3 +209,25 @@ def pages_from_folder(spark: SparkSession, folder: str) -> DataFrame:
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("value").alias("body"),
     )
+
+
+def _landed_glob(run_id: str | None) -> str:
+    return "*_raw.json" if run_id is None else f"*_{run_id}_*raw.json"
+
+
+def pages_from_folder(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+    """Page files landed in a folder as ``*_raw.json``, in the shape of the page-file table.
+
+    Each file is read whole as text; the run stamp and page number come from
+    the file name and the landing time from the file's modification time.
+    With ``run_id`` only that run's files are listed.
+    """
+    return _landed_columns(spark.read.text(folder, wholetext=True, pathGlobFilter=_landed_glob(run_id)))
+
+
+def landed_pages_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Page files as they land in a folder, as a stream in the shape of the page-file table."""
+    reader = spark.readStream.option("wholetext", "true").option("pathGlobFilter", _landed_glob(None))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return _landed_columns(reader.text(folder))

@@ -201,6 +201,7 @@ def test_pages_from_a_landing_folder(spark, tmp_path):
         (tmp_path / name).write_text(body)
     files = S.pages_from_folder(spark, str(tmp_path))
     assert files.count() == 4
+    assert S.pages_from_folder(spark, str(tmp_path), "20260101T000000Z").count() == 2
     runs = _runs(spark, [("20260101T000000Z", "snapshot", 5), ("20260102T000000Z", "snapshot", 1), ("20260103T000000Z", "sample", 1)])
     out = {r["run_id"]: (r["pages_read"], r["loaded"], r["failure"]) for r in S.run_outcomes(S.page_reads(files, runs)).collect()}
     assert out == {
