@@ -132,7 +132,7 @@ def latest_applications(files_stream: DataFrame, runs: DataFrame, root: str) ->
             facts.write.mode("overwrite").parquet(f"{facts_root}/batch={batch_id}")
             ok = facts.where(F.col("verdict") == F.lit(P.OK)).select("run_id", "page_number", "file_name")
             records = S.page_records(batch, ok)
-            records.write.mode("overwrite").parquet(f"{records_root}/batch={batch_id}")
+            records.write.mode("overwrite").partitionBy("run_id").parquet(f"{records_root}/batch={batch_id}")
             facts.unpersist()
         finally:
             batch.unpersist()
@@ -147,13 +147,28 @@ def latest_applications(files_stream: DataFrame, runs: DataFrame, root: str) ->
 
 
 def merge_loaded_runs(spark: SparkSession, facts_root: str, records_root: str, runs: DataFrame, state: CurrentState) -> None:
-    """Upsert the records of runs that are now loaded and not yet merged."""
+    """Upsert the records of runs that are now loaded and not yet merged.
+
+    Records are stored partitioned by run, and only the newly loaded runs'
+    partitions are read, so each merge costs the new runs' records, not
+    every record ever landed.
+    """
     facts = _read_batches(spark, facts_root)
-    records = _read_batches(spark, records_root)
-    if facts is None or records is None:
+    if facts is None:
         return
     reads = S.reads_from_facts(facts, runs)
     loaded = S.run_outcomes(reads).where("loaded").select("run_id", "started_at")
-    pages = reads.where(F.col("verdict") == F.lit(P.OK)).join(loaded.select("run_id"), "run_id", "left_semi")
-    kept = records.join(pages.select("run_id", "page_number", "file_name"), ["run_id", "page_number", "file_name"], "left_semi").dropDuplicates(["run_id", "page_number", "position"])
+    previous = state.read()
+    pending = loaded if previous is None else loaded.join(previous[2], "run_id", "left_anti")
+    new_runs = [r["run_id"] for r in pending.select("run_id").collect()]
+    if not new_runs:
+        return
+    records = _read_batches(spark, records_root)
+    if records is None:
+        return
+    records = records.where(F.col("run_id").isin(new_runs))
+    pages = reads.where(F.col("verdict") == F.lit(P.OK)).where(F.col("run_id").isin(new_runs))
+    kept = records.join(
+        pages.select("run_id", "page_number", "file_name"), ["run_id", "page_number", "file_name"], "left_semi"
+    ).dropDuplicates(["run_id", "page_number", "position"])
     refresh(state, history.staged_versions(kept, runs), loaded)
