@@ -41,9 +41,12 @@ def spread_for_parsing(page_files: DataFrame) -> DataFrame:
     An input already read in enough splits is left alone, so at scale no
     extra shuffle is added.
     """
-    spark = page_files.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if page_files.rdd.getNumPartitions() >= cores:
+    try:
+        cores = page_files.sparkSession.sparkContext.defaultParallelism
+        splits = page_files.rdd.getNumPartitions()
+    except Exception:
+        return page_files
+    if splits >= cores:
         return page_files
     return page_files.repartition(cores)
 
