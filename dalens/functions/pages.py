@@ -21,7 +21,6 @@ MISSING_PAGE = "missing_page"
 SAMPLE_MODE = "sample"
 PAGE_CAP = 50
 
-_JSON_WS = "[ \\t\\n\\r]"
 _SAMPLE_FILE = r"^da_sample_.*_raw\.json$"
 _PAGE_IN_NAME = r"_page(\d+)_raw\.json$"
 
@@ -48,8 +47,18 @@ def page_of_file(file_name: Column, page_number: Column) -> Column:
 
 
 def parse_body(body: Column) -> Column:
-    """The body as a variant, or null when it is not JSON text."""
-    return F.try_parse_json(body)
+    """The body as a variant, or null when it is not exactly one JSON value.
+
+    The parser stops after the first complete value, so the body is parsed
+    wrapped in brackets: text left over after the value then either breaks
+    the array (``{...}}``, ``{...} junk``) or adds a second element
+    (``{...},{...}``), and only a single-element array is accepted.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit("\n]")))
+    single = F.try_variant_get(wrapped, "$[0]", "variant").isNotNull() & F.try_variant_get(
+        wrapped, "$[1]", "variant"
+    ).isNull()
+    return F.when(single, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def application_list(parsed: Column) -> Column:
@@ -58,19 +67,9 @@ def application_list(parsed: Column) -> Column:
 
 
 def page_verdict(body: Column, parsed: Column, applications: Column) -> Column:
-    """ok, invalid_json or no_application_list for a present page.
-
-    The variant parser stops after the first complete value, so text left
-    over after a top-level object or array is caught by checking that the
-    body ends with the closing bracket its opening bracket calls for.
-    """
-    opens_object = body.rlike(f"^{_JSON_WS}*\\{{")
-    opens_array = body.rlike(f"^{_JSON_WS}*\\[")
-    trailing = (opens_object & ~body.rlike(f"\\}}{_JSON_WS}*$")) | (
-        opens_array & ~body.rlike(f"\\]{_JSON_WS}*$")
-    )
+    """ok, invalid_json or no_application_list for a present page."""
     return (
-        F.when(parsed.isNull() | trailing, F.lit(INVALID_JSON))
+        F.when(parsed.isNull(), F.lit(INVALID_JSON))
         .when(applications.isNull(), F.lit(NO_APPLICATION_LIST))
         .otherwise(F.lit(OK))
     )

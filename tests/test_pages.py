@@ -133,6 +133,11 @@ BROKEN = {
     "app_object": '{"Application": {}}',
     "app_missing": '{"PageSize": 100}',
     "trailing_text": '{"Application": []} trailing',
+    "extra_brace": '{"Application": []}}',
+    "two_objects": '{"Application": []} {"Application": []}',
+    "comma_objects": '{"Application": []},{"Application": []}',
+    "padded": ' \n {"Application": []} \n ',
+    "json_null": "null",
 }
 EXPECTED = {
     "empty_list": "ok",
@@ -144,6 +149,11 @@ EXPECTED = {
     "app_object": "no_application_list",
     "app_missing": "no_application_list",
     "trailing_text": "invalid_json",
+    "extra_brace": "invalid_json",
+    "two_objects": "invalid_json",
+    "comma_objects": "invalid_json",
+    "padded": "ok",
+    "json_null": "no_application_list",
 }
 
 
