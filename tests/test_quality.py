@@ -43,3 +43,51 @@ def test_source_freshness_at_fixed_time(spark, sf001):
     assert row["fresh"] == (row["age_hours"] <= 1.0)
     empty = profiling.source_freshness(raw.limit(0), as_of=dt.datetime(2026, 4, 1)).first()
     assert (empty["latest"], empty["age_hours"], empty["fresh"]) == (None, None, False)
+
+
+def test_every_data_test_can_fail(spark):
+    from dalens.operators import marts, quality, staging
+    from dalens.schemas import RAW_RECORD
+
+    # Dirty records made up for the test: each breaks at least one data test.
+    def rec(number, council, status, kind, updated, cats):
+        return (number, None if council is None else {"CouncilName": council}, status, kind, 10.0, None, None,
+                updated, None, None, None, None if cats is None else [{"DevelopmentType": c} for c in cats], None)
+
+    rows = [
+        rec("PAN-1", "Alpha", "Determined", "DA", "2026-01-01T00:00:00", ["Dwelling", "Dwelling"]),
+        rec("PAN-1", "Alpha", "Determined", "DA", "2026-01-02T00:00:00", ["Pool"]),
+        rec(None, "Alpha", "Lodged", "DA", "2026-01-03T00:00:00", ["Pool"]),
+        rec("PAN-2", None, "Lodged", "DA", "2026-01-04T00:00:00", [None]),
+        rec("PAN-3", "Beta", None, None, None, ["Deck"]),
+    ]
+    raw = spark.createDataFrame(rows, RAW_RECORD)
+    apps, cats = staging.stg_applications(raw), staging.stg_application_categories(raw)
+    report = quality.run_checks(apps, cats, marts.mart_activity_by_council(apps), marts.mart_activity_by_category(apps, cats))
+    failed = {(r["model"], r["test"], r["columns"]) for r in report.where("not passed").collect()}
+    expected_failures = {
+        ("stg_development_applications", "not_null", "application_number"),
+        ("stg_development_applications", "not_null", "council_name"),
+        ("stg_development_applications", "not_null", "application_status"),
+        ("stg_development_applications", "not_null", "application_type"),
+        ("stg_development_applications", "not_null", "date_last_updated"),
+        ("stg_development_applications", "unique", "application_number"),
+        ("stg_development_application_categories", "not_null", "application_number"),
+        ("stg_development_application_categories", "not_null", "development_type"),
+        ("stg_development_application_categories", "unique_combination", "application_number,development_type"),
+        ("mart_application_activity_by_council", "not_null", "council_name"),
+        ("mart_application_activity_by_council", "not_null", "application_status"),
+        ("mart_application_activity_by_council", "not_null", "application_type"),
+        ("mart_application_activity_by_category", "not_null", "council_name"),
+        ("mart_application_activity_by_category", "not_null", "development_type"),
+        ("mart_application_activity_by_category", "not_null", "application_status"),
+    }
+    assert failed == expected_failures
+    # A built mart never has a null or non-positive count; a hand-made one can.
+    bad_mart = spark.createDataFrame(
+        [("Alpha", "Pool", "Lodged", 0), ("Alpha", "Deck", "Lodged", None), ("Beta", "Pool", "Lodged", 2)],
+        "council_name string, development_type string, application_status string, application_count bigint",
+    )
+    assert [tuple(r) for r in quality.check_positive_count(bad_mart).collect()] == [("Alpha", "Pool", "Lodged", 0)]
+    nulls = {r["column_name"]: r["failures"] for r in quality.null_counts(bad_mart, "m", ["application_count"]).collect()}
+    assert nulls == {"application_count": 1}
