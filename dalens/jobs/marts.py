@@ -264,3 +264,10 @@ WHERE CAST(DateLastUpdated AS TIMESTAMP) >= TIMESTAMP '2025-01-01 00:00:00'
 """
 
 FILTER_APPLICATIONS_SQL = "SELECT * FROM da_applications"
+
+APPROX_CATEGORY_MART_SQL = f"""
+SELECT council_name, development_type, application_status,
+       CAST(application_count AS DOUBLE) AS approx_application_count,
+       total_development_cost, average_development_cost, latest_source_updated_at
+FROM ({CATEGORY_MART_SQL})
+"""

@@ -368,3 +368,48 @@ def approx_category_mart(spark: SparkSession, folder: str) -> DataFrame:
 def approx_top_categories(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty most listed development categories."""
     return approx.approx_top_categories(tables.applications(spark, folder))
+
+_BLANK = "regexp_full_match({c}, '[\\s\\p{{Z}}]*')"
+
+PROFILE_NULL_RATES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{field}' AS field, COUNT(*) FILTER (WHERE {expr} IS NULL) AS nulls,
+       COUNT(*) FILTER (WHERE {blank}) AS blanks,
+       CASE WHEN COUNT(*) = 0 THEN 0.0
+            ELSE (COUNT(*) FILTER (WHERE {expr} IS NULL) + COUNT(*) FILTER (WHERE {blank}))::DOUBLE / COUNT(*) END AS rate
+FROM da_applications"""
+    for field, expr, blank in [
+        ("PlanningPortalApplicationNumber", "PlanningPortalApplicationNumber", _BLANK.format(c="PlanningPortalApplicationNumber")),
+        ("Council.CouncilName", "Council.CouncilName", _BLANK.format(c="Council.CouncilName")),
+        ("ApplicationStatus", "ApplicationStatus", _BLANK.format(c="ApplicationStatus")),
+        ("ApplicationType", "ApplicationType", _BLANK.format(c="ApplicationType")),
+        ("DateLastUpdated", "DateLastUpdated", _BLANK.format(c="DateLastUpdated")),
+        ("LodgementDate", "LodgementDate", _BLANK.format(c="LodgementDate")),
+        ("DeterminationDate", "DeterminationDate", _BLANK.format(c="DeterminationDate")),
+        ("DevelopmentType", "DevelopmentType", "len(DevelopmentType) = 0"),
+    ]
+)
+
+
+def _format_label_sql(column: str) -> str:
+    t = _TRIM.format(c=column)
+    return (
+        f"CASE WHEN {column} IS NULL THEN 'null' WHEN {t} = '' THEN 'blank' "
+        f"WHEN regexp_full_match({t}, '\\d{{4}}-\\d{{2}}-\\d{{2}}') AND try_strptime({t}, '%Y-%m-%d') IS NOT NULL THEN 'YYYY-MM-DD' "
+        f"WHEN regexp_full_match({t}, '\\d{{2}}/\\d{{2}}/\\d{{4}}') AND try_strptime({t}, '%d/%m/%Y') IS NOT NULL THEN 'DD/MM/YYYY' "
+        f"WHEN regexp_full_match({t}, '\\d{{4}}-\\d{{2}}-\\d{{2}}T00:00:00') AND try_strptime({t}, '%Y-%m-%dT%H:%M:%S') IS NOT NULL "
+        f"THEN 'YYYY-MM-DDT00:00:00' ELSE 'unparseable' END"
+    )
+
+
+PROFILE_DATE_PARSING_SQL = f"""
+SELECT 'LodgementDate' AS field, {_format_label_sql('LodgementDate')} AS format, COUNT(*) AS values
+FROM da_applications GROUP BY 2
+UNION ALL
+SELECT 'DeterminationDate', {_format_label_sql('DeterminationDate')}, COUNT(*) FROM da_applications GROUP BY 2
+"""
+
+APPROX_TOP_CATEGORIES_SQL = """
+WITH listed AS (SELECT UNNEST(DevelopmentType).DevelopmentType AS development_type FROM da_applications)
+SELECT development_type, COUNT(*) AS approx_occurrences FROM listed WHERE development_type IS NOT NULL
+GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 20
+"""

@@ -1,6 +1,7 @@
 import pytest
 
 from dalens.jobs import marts as jobs
+from dalens.jobs import quality as quality_jobs
 from oracle import assert_matches_sql
 
 CASES = [
@@ -23,6 +24,7 @@ CASES = [
     (jobs.filter_updated_since, jobs.FILTER_UPDATED_SINCE_SQL),
     (jobs.filter_applications, jobs.FILTER_APPLICATIONS_SQL),
 ]
+CASES.append((quality_jobs.approx_category_mart, jobs.APPROX_CATEGORY_MART_SQL))
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])

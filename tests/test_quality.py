@@ -21,6 +21,9 @@ CASES = [
     (jobs.profile_coverage, jobs.PROFILE_COVERAGE_SQL),
     (jobs.category_fanout_profile, jobs.CATEGORY_FANOUT_PROFILE_SQL),
     (jobs.check_relationships, jobs.CHECK_RELATIONSHIPS_SQL),
+    (jobs.profile_null_rates, jobs.PROFILE_NULL_RATES_SQL),
+    (jobs.profile_date_parsing, jobs.PROFILE_DATE_PARSING_SQL),
+    (jobs.approx_top_categories, jobs.APPROX_TOP_CATEGORIES_SQL),
 ]
 
 

@@ -1,15 +1,18 @@
 import datetime as dt
 import glob
 
+import pytest
 from pyspark.sql import functions as F
 
 from dalens.jobs import marts as mart_jobs
 from dalens.jobs import snapshot as jobs
+from dalens.jobs.quality import RUN_CHECKS_SQL
 from dalens.operators import marts, staging
 from dalens.plans import publish
 from dalens.plans.versions import VersionedTable
 from dalens.schemas import RAW_RECORD
 from dalens.session import scratch_folder
+from oracle import assert_matches_sql
 
 
 def _mart_rows(df, keys):
@@ -128,7 +131,6 @@ def test_publish_only_when_all_tests_pass(spark):
 
 
 def test_bad_timestamp_fails_staging(spark):
-    import pytest
     from pyspark.errors import PySparkException
 
     raw = _raw(spark, [("PAN-2", "Alpha", "Determined", "DA", None, "20/03/2026", ["Dwelling"])])
@@ -170,3 +172,20 @@ def test_category_mart_with_a_hot_number_matches_all_pairs(spark):
     want = {k: (len(v[0]), float(v[1]) if v[2] else None, v[3]) for k, v in groups.items()}
     got = {tuple(r[:3]): (r[3], r[4], r[6]) for r in marts.mart_activity_by_category(apps, cats_df).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (jobs.export_council_csv, jobs.EXPORT_COUNCIL_CSV_SQL),
+        (jobs.export_category_csv, jobs.EXPORT_CATEGORY_CSV_SQL),
+        (jobs.read_snapshot_csv, jobs.READ_SNAPSHOT_CSV_SQL),
+        (jobs.export_snapshot, jobs.EXPORT_SNAPSHOT_SQL),
+        (jobs.build_and_test_models, RUN_CHECKS_SQL),
+    ],
+    ids=["export_council_csv", "export_category_csv", "read_snapshot_csv", "export_snapshot", "build_and_test_models"],
+)
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_job_matches_reference_sql(spark, data_root, job, sql, which):
+    folder = f"{data_root}/{which}"
+    assert_matches_sql(job(spark, folder), folder, sql)
