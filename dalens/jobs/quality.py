@@ -413,3 +413,76 @@ WITH listed AS (SELECT UNNEST(DevelopmentType).DevelopmentType AS development_ty
 SELECT development_type, COUNT(*) AS approx_occurrences FROM listed WHERE development_type IS NOT NULL
 GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 20
 """
+
+# Comparison form of a text value: trimmed, inner white space collapsed, lower case.
+_NF = "lower(regexp_replace(" + _TRIM + ", '[\\s\\p{{Z}}]+', ' ', 'g'))"
+_CLEAN = "regexp_replace(" + _TRIM + ", '[\\s\\p{{Z}}]+', ' ', 'g')"
+
+
+def _nf(column: str) -> str:
+    return _NF.format(c=column)
+
+
+def _clean(column: str) -> str:
+    return _CLEAN.format(c=column)
+
+
+PROFILE_VALUE_CONSISTENCY_SQL = f"""
+WITH vals AS (
+  SELECT 'ApplicationStatus' AS field, ApplicationStatus AS raw_value FROM da_applications WHERE ApplicationStatus IS NOT NULL
+  UNION ALL SELECT 'ApplicationType', ApplicationType FROM da_applications WHERE ApplicationType IS NOT NULL
+  UNION ALL SELECT 'DevelopmentType', c FROM (SELECT UNNEST(DevelopmentType).DevelopmentType AS c FROM da_applications)
+            WHERE c IS NOT NULL),
+per AS (SELECT field, raw_value, COUNT(*) AS rows, {_nf('raw_value')} AS normal_form FROM vals GROUP BY 1, 2),
+syn AS (SELECT field_name, {_nf('code_value')} AS normal_form, MIN(maps_to) AS synonym_of
+        FROM da_enumerations WHERE maps_to IS NOT NULL GROUP BY 1, 2)
+SELECT p.field, p.raw_value, p.rows, p.normal_form,
+       COUNT(*) OVER (PARTITION BY p.field, p.normal_form) AS variants,
+       EXISTS (SELECT 1 FROM da_enumerations e WHERE e.field_name = p.field AND e.code_value = p.raw_value
+               AND e.maps_to IS NULL) AS documented,
+       s.synonym_of
+FROM per p LEFT JOIN syn s ON s.field_name = p.field AND s.normal_form = p.normal_form
+"""
+
+
+def _lookup_sql(with_synonyms: bool) -> str:
+    where = "" if with_synonyms else "WHERE maps_to IS NULL"
+    return f"""SELECT field_name, {_nf('code_value')} AS k,
+       arg_min(COALESCE(maps_to, code_value), (maps_to IS NOT NULL, COALESCE(maps_to, code_value))) AS v
+FROM da_enumerations {where} GROUP BY 1, 2"""
+
+
+def _normalized_sql(with_synonyms: bool) -> str:
+    return f"""
+WITH lookup AS ({_lookup_sql(with_synonyms)}),
+clean AS (
+  SELECT {_clean('PlanningPortalApplicationNumber')} AS application_number,
+         upper({_clean('Council.CouncilName')}) AS council_name,
+         {_clean('ApplicationStatus')} AS application_status,
+         {_clean('ApplicationType')} AS application_type,
+         CAST(CAST(CostOfDevelopment AS VARCHAR) AS DECIMAL(18,2)) AS development_cost,
+         CAST(DateLastUpdated AS TIMESTAMP) AS date_last_updated,
+         CASE WHEN lower({_clean('ExhibitionRequired')}) IN ('y', 'yes') THEN true
+              WHEN lower({_clean('ExhibitionRequired')}) IN ('n', 'no') THEN false END AS exhibition_required,
+         {_date_sql('LodgementDate')} AS lodgement_date,
+         {_date_sql('DeterminationDate')} AS decision_date
+  FROM da_applications)
+SELECT c.application_number, c.council_name,
+       COALESCE(s.v, c.application_status) AS application_status,
+       COALESCE(t.v, c.application_type) AS application_type,
+       c.development_cost, c.date_last_updated, c.exhibition_required, c.lodgement_date, c.decision_date
+FROM clean c
+LEFT JOIN lookup s ON s.field_name = 'ApplicationStatus' AND s.k = lower(c.application_status)
+LEFT JOIN lookup t ON t.field_name = 'ApplicationType' AND t.k = lower(c.application_type)
+"""
+
+
+NORMALIZE_FIELDS_SQL = _normalized_sql(False)
+
+NORMALIZED_COUNCIL_MART_SQL = f"""
+SELECT council_name, application_status, application_type, COUNT(*) AS application_count,
+       CAST(SUM(development_cost) AS DOUBLE) AS total_development_cost,
+       CAST(SUM(development_cost) AS DOUBLE) / COUNT(development_cost) AS average_development_cost,
+       MAX(date_last_updated) AS latest_source_updated_at
+FROM ({_normalized_sql(True)}) GROUP BY ALL
+"""

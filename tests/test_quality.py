@@ -24,6 +24,9 @@ CASES = [
     (jobs.profile_null_rates, jobs.PROFILE_NULL_RATES_SQL),
     (jobs.profile_date_parsing, jobs.PROFILE_DATE_PARSING_SQL),
     (jobs.approx_top_categories, jobs.APPROX_TOP_CATEGORIES_SQL),
+    (jobs.profile_value_consistency, jobs.PROFILE_VALUE_CONSISTENCY_SQL),
+    (jobs.normalize_fields, jobs.NORMALIZE_FIELDS_SQL),
+    (jobs.normalized_council_mart, jobs.NORMALIZED_COUNCIL_MART_SQL),
 ]
 
 
