@@ -137,3 +137,83 @@ def load_json_inferred(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{root}/records-json"
     records.write.mode("errorifexists").text(path)
     return spark.read.json(path)
+
+
+# Reference SQL (DuckDB dialect) for the page jobs: the run rule stated with
+# DuckDB's JSON functions over the page-file and run tables.
+
+_PAGE_READS_SQL = r"""
+plan AS (
+  SELECT run_id, started_at, mode,
+         CASE WHEN mode = 'sample' THEN 1 ELSE LEAST(GREATEST(requested_pages, 1), 50) END AS n
+  FROM da_runs),
+expected AS (SELECT run_id, n, UNNEST(range(1, n + 1)) AS page_number FROM plan),
+files AS (
+  SELECT run_id, file_name, body,
+         regexp_matches(file_name, '^da_sample_.*_raw\.json$') AS is_sample,
+         CASE WHEN regexp_matches(file_name, '^da_sample_.*_raw\.json$') THEN 1
+              ELSE COALESCE(TRY_CAST(NULLIF(regexp_extract(file_name, '_page(\d+)_raw\.json$', 1), '') AS BIGINT),
+                            page_number) END AS page_number
+  FROM da_page_files),
+chosen AS (
+  SELECT f.run_id, f.page_number, MIN(f.file_name) AS file_name
+  FROM files f JOIN plan p USING (run_id)
+  WHERE f.is_sample = (p.mode = 'sample') AND f.page_number BETWEEN 1 AND p.n
+  GROUP BY 1, 2),
+facts AS (
+  SELECT c.run_id, c.page_number, c.file_name, f.body,
+         CASE WHEN NOT json_valid(f.body) THEN 'invalid_json'
+              WHEN json_type(f.body) <> 'OBJECT' OR json_type(f.body, '$.Application') IS DISTINCT FROM 'ARRAY'
+                THEN 'no_application_list'
+              ELSE 'ok' END AS verdict
+  FROM chosen c JOIN files f ON f.file_name = c.file_name),
+typed AS (
+  SELECT *,
+         CASE WHEN verdict = 'ok' THEN TRY_CAST(json_extract(body, '$.TotalPages') AS BIGINT) END AS total_pages,
+         CASE WHEN verdict = 'ok' THEN TRY_CAST(json_extract(body, '$.TotalCount') AS BIGINT) END AS total_count,
+         CASE WHEN verdict = 'ok' THEN json_array_length(body, '$.Application') END AS record_count
+  FROM facts),
+pages AS (
+  SELECT e.run_id, e.n, e.page_number, t.body, COALESCE(t.verdict, 'missing_page') AS verdict,
+         t.total_pages, t.total_count, t.record_count
+  FROM expected e LEFT JOIN typed t USING (run_id, page_number)),
+ends AS (
+  SELECT *,
+         MIN(CASE WHEN verdict <> 'ok' THEN page_number END) OVER (PARTITION BY run_id) AS first_bad,
+         MIN(CASE WHEN verdict = 'ok' AND total_pages IS NOT NULL AND page_number >= total_pages THEN page_number END)
+           OVER (PARTITION BY run_id) AS first_last
+  FROM pages),
+page_reads AS (
+  SELECT *, LEAST(COALESCE(first_bad, n), COALESCE(first_last, n), n) AS pages_read,
+         first_bad IS NULL OR first_bad > LEAST(COALESCE(first_bad, n), COALESCE(first_last, n), n) AS run_ok
+  FROM ends
+  WHERE page_number <= LEAST(COALESCE(first_bad, n), COALESCE(first_last, n), n))
+"""
+
+VALIDATE_PAGES_SQL = f"""
+WITH {_PAGE_READS_SQL}
+SELECT run_id, page_number, verdict, run_ok FROM page_reads
+"""
+
+SCAN_PAGES_SQL = f"""
+WITH {_PAGE_READS_SQL}
+SELECT run_id, page_number, body FROM page_reads
+"""
+
+PAGE_MANIFEST_SQL = f"""
+WITH {_PAGE_READS_SQL}
+SELECT run_id, page_number, CAST(record_count AS BIGINT) AS record_count,
+       CAST(SUM(record_count) OVER (PARTITION BY run_id ORDER BY page_number) AS BIGINT) AS records_so_far,
+       total_pages, total_count
+FROM page_reads WHERE verdict = 'ok'
+"""
+
+RUN_HISTORY_REPORT_SQL = f"""
+WITH {_PAGE_READS_SQL}
+SELECT run_id, CAST(ANY_VALUE(n) AS BIGINT) AS pages_limit, CAST(ANY_VALUE(pages_read) AS BIGINT) AS pages_read,
+       CAST(MAX(CASE WHEN NOT run_ok AND page_number = pages_read THEN page_number END) AS BIGINT) AS failed_page,
+       MAX(CASE WHEN NOT run_ok AND page_number = pages_read THEN verdict END) AS failure,
+       BOOL_AND(run_ok) AND COALESCE(SUM(record_count), 0) > 0 AS loaded,
+       CAST(COALESCE(SUM(record_count), 0) AS BIGINT) AS record_count
+FROM page_reads GROUP BY run_id
+"""

@@ -4,6 +4,7 @@ import pytest
 
 from dalens.jobs import ingest as jobs
 from dalens.sources import pages as S
+from oracle import assert_matches_sql
 from runrule import load, run_rule
 
 FOLDERS = ["sf0.01", "sf0.1", "odd"]
@@ -219,3 +220,19 @@ def test_pages_from_a_landing_folder(spark, tmp_path):
         "20260102T000000Z": (1, False, "invalid_json"),
         "20260103T000000Z": (1, True, None),
     }
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (jobs.validate_pages, jobs.VALIDATE_PAGES_SQL),
+        (jobs.scan_pages, jobs.SCAN_PAGES_SQL),
+        (jobs.page_manifest, jobs.PAGE_MANIFEST_SQL),
+        (jobs.run_history_report, jobs.RUN_HISTORY_REPORT_SQL),
+    ],
+    ids=["validate_pages", "scan_pages", "page_manifest", "run_history_report"],
+)
+@pytest.mark.parametrize("which", FOLDERS)
+def test_page_jobs_match_reference_sql(spark, data_root, job, sql, which):
+    folder = f"{data_root}/{which}"
+    assert_matches_sql(job(spark, folder), folder, sql)
