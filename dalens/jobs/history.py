@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dalens.jobs.ingest import RECORDS_SQL
 from dalens.operators import history
 from dalens.plans.refresh import CurrentState, refresh
 from dalens.session import materialize, scratch_folder
@@ -58,3 +59,62 @@ def incremental_mart_refresh(spark: SparkSession, folder: str) -> DataFrame:
     if mart is None:
         return spark.createDataFrame([], "council_name string, application_status string, application_type string, application_count bigint, total_development_cost double, average_development_cost double, latest_source_updated_at timestamp_ntz")
     return mart
+
+
+# Reference SQL (DuckDB dialect): versions of loaded records, ordered as the
+# jobs above order them.
+
+_VERSIONS_SQL = RECORDS_SQL + """,
+versions AS (SELECT * FROM records WHERE loaded AND number IS NOT NULL),
+latest AS (
+  SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY number ORDER BY updated DESC NULLS LAST, started_at DESC,
+                                                page_number DESC, position DESC) AS k FROM versions) WHERE k = 1),
+per_run AS (
+  SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY number, run_id ORDER BY updated DESC NULLS LAST,
+                                                page_number DESC, position DESC) AS k FROM versions) WHERE k = 1)
+"""
+
+APPLICATION_LATEST_VERSION_SQL = f"""
+WITH {_VERSIONS_SQL}
+SELECT number AS application_number, council_name, status AS application_status, kind AS application_type,
+       CAST(CAST(cost AS VARCHAR) AS DECIMAL(18,2)) AS development_cost, updated AS date_last_updated, run_id
+FROM latest
+"""
+
+INCREMENTAL_MART_REFRESH_SQL = f"""
+WITH {_VERSIONS_SQL}
+SELECT council_name, status AS application_status, kind AS application_type, COUNT(*) AS application_count,
+       CAST(SUM(CAST(CAST(cost AS VARCHAR) AS DECIMAL(18,2))) AS DOUBLE) AS total_development_cost,
+       CAST(SUM(CAST(CAST(cost AS VARCHAR) AS DECIMAL(18,2))) AS DOUBLE) / COUNT(cost) AS average_development_cost,
+       MAX(updated) AS latest_source_updated_at
+FROM latest GROUP BY ALL
+"""
+
+APPLICATION_STATUS_HISTORY_SQL = f"""
+WITH {_VERSIONS_SQL},
+marked AS (SELECT *, LAG(status) OVER (PARTITION BY number ORDER BY started_at, run_id) AS before,
+                  ROW_NUMBER() OVER (PARTITION BY number ORDER BY started_at, run_id) AS j
+           FROM per_run)
+SELECT number AS application_number,
+       CAST(ROW_NUMBER() OVER (PARTITION BY number ORDER BY started_at, run_id) AS INTEGER) AS seq,
+       run_id, status AS application_status, updated AS date_last_updated
+FROM marked WHERE j = 1 OR status IS DISTINCT FROM before
+"""
+
+SNAPSHOT_DIFF_SQL = f"""
+WITH {_VERSIONS_SQL},
+loaded_runs AS (SELECT DISTINCT run_id, started_at FROM records WHERE loaded),
+pairs AS (SELECT run_id, LAG(run_id) OVER (ORDER BY started_at, run_id) AS previous_run_id FROM loaded_runs),
+b AS (SELECT p.run_id, p.previous_run_id, v.number, v.status, v.cost FROM pairs p JOIN per_run v ON v.run_id = p.run_id
+      WHERE p.previous_run_id IS NOT NULL),
+a AS (SELECT p.run_id, p.previous_run_id, v.number, v.status, v.cost FROM pairs p JOIN per_run v ON v.run_id = p.previous_run_id)
+SELECT COALESCE(b.run_id, a.run_id) AS run_id, COALESCE(b.previous_run_id, a.previous_run_id) AS previous_run_id,
+       COALESCE(b.number, a.number) AS application_number,
+       CASE WHEN a.number IS NULL THEN 'added' WHEN b.number IS NULL THEN 'dropped'
+            WHEN a.status IS DISTINCT FROM b.status THEN 'status'
+            WHEN a.cost IS DISTINCT FROM b.cost THEN 'cost' END AS change
+FROM b FULL OUTER JOIN a ON a.run_id = b.run_id AND a.number = b.number
+WHERE CASE WHEN a.number IS NULL THEN 'added' WHEN b.number IS NULL THEN 'dropped'
+           WHEN a.status IS DISTINCT FROM b.status THEN 'status'
+           WHEN a.cost IS DISTINCT FROM b.cost THEN 'cost' END IS NOT NULL
+"""

@@ -217,3 +217,42 @@ SELECT run_id, CAST(ANY_VALUE(n) AS BIGINT) AS pages_limit, CAST(ANY_VALUE(pages
        CAST(COALESCE(SUM(record_count), 0) AS BIGINT) AS record_count
 FROM page_reads GROUP BY run_id
 """
+
+# Records of every ok page read, with the run's outcome and start time.
+RECORDS_SQL = _PAGE_READS_SQL + r""",
+outcomes AS (
+  SELECT run_id, BOOL_AND(run_ok) AS run_ok, COALESCE(SUM(record_count), 0) AS records
+  FROM page_reads GROUP BY run_id),
+recs AS (
+  SELECT p.run_id, p.page_number, p.position, json_extract(p.body, '$.Application[' || p.position || ']') AS rec
+  FROM (SELECT *, UNNEST(range(CAST(record_count AS BIGINT))) AS position FROM page_reads WHERE verdict = 'ok') p),
+records AS (
+  SELECT r.run_id, r.page_number, CAST(r.position AS INTEGER) AS position, d.started_at, o.run_ok,
+         o.run_ok AND o.records > 0 AS loaded,
+         json_extract_string(r.rec, '$.PlanningPortalApplicationNumber') AS number,
+         json_extract_string(r.rec, '$.Council.CouncilName') AS council_name,
+         json_extract_string(r.rec, '$.ApplicationStatus') AS status,
+         json_extract_string(r.rec, '$.ApplicationType') AS kind,
+         TRY_CAST(json_extract(r.rec, '$.CostOfDevelopment') AS DOUBLE) AS cost,
+         json_extract_string(r.rec, '$.DateLastUpdated') AS updated_text,
+         CAST(json_extract_string(r.rec, '$.DateLastUpdated') AS TIMESTAMP) AS updated
+  FROM recs r JOIN outcomes o USING (run_id) JOIN da_runs d USING (run_id))
+"""
+
+BOUNDED_SAMPLE_SQL = f"""
+WITH {RECORDS_SQL}
+SELECT run_id, page_number, position, number AS PlanningPortalApplicationNumber, updated_text AS DateLastUpdated
+FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY run_id ORDER BY page_number, position) AS k FROM records WHERE run_ok)
+WHERE k <= 50
+"""
+
+RUN_FILTER_CHECK_SQL = f"""
+WITH {RECORDS_SQL},
+filters AS (SELECT run_id, CAST(try_strptime(regexp_replace(updated_from, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g'), '%Y-%m-%d') AS DATE) AS since
+            FROM da_runs)
+SELECT r.run_id, f.since AS updated_from, COUNT(*) AS records,
+       COUNT(*) FILTER (WHERE r.updated IS NULL OR r.updated < CAST(f.since AS TIMESTAMP)) AS violations
+FROM records r JOIN filters f USING (run_id)
+WHERE r.loaded AND f.since IS NOT NULL
+GROUP BY 1, 2
+"""

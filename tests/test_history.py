@@ -122,3 +122,16 @@ def test_incremental_refresh_equals_full_rebuild(spark, case):
     want = {k: (n, float(s) if k2 else None, g3) for k, (n, s, k2, g3) in groups.items()}
     got = {(r[0], r[1], r[2]): (r[3], r[4], r[6]) for r in jobs.incremental_mart_refresh(spark, folder).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["application_latest_version", "application_status_history", "snapshot_diff", "incremental_mart_refresh"],
+)
+def test_history_jobs_match_reference_sql(spark, data_root, name):
+    from oracle import assert_matches_sql
+
+    sql = getattr(jobs, f"{name.upper()}_SQL")
+    for which in ("sf0.1", "odd"):
+        folder = f"{data_root}/{which}"
+        assert_matches_sql(getattr(jobs, name)(spark, folder), folder, sql)

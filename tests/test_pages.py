@@ -236,3 +236,14 @@ def test_pages_from_a_landing_folder(spark, tmp_path):
 def test_page_jobs_match_reference_sql(spark, data_root, job, sql, which):
     folder = f"{data_root}/{which}"
     assert_matches_sql(job(spark, folder), folder, sql)
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [(jobs.bounded_sample, jobs.BOUNDED_SAMPLE_SQL), (jobs.run_filter_check, jobs.RUN_FILTER_CHECK_SQL)],
+    ids=["bounded_sample", "run_filter_check"],
+)
+@pytest.mark.parametrize("which", FOLDERS)
+def test_record_jobs_match_reference_sql(spark, data_root, job, sql, which):
+    folder = f"{data_root}/{which}"
+    assert_matches_sql(job(spark, folder), folder, sql)
