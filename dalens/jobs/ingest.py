@@ -256,3 +256,43 @@ FROM records r JOIN filters f USING (run_id)
 WHERE r.loaded AND f.since IS NOT NULL
 GROUP BY 1, 2
 """
+
+LAND_RAW_PAGES_SQL = "SELECT run_id, file_name, body FROM da_page_files"
+
+# The typed record structure, for DuckDB's json_transform.
+_RECORD_STRUCTURE = (
+    '{"PlanningPortalApplicationNumber": "VARCHAR", "Council": {"CouncilName": "VARCHAR"}, '
+    '"ApplicationStatus": "VARCHAR", "ApplicationType": "VARCHAR", "CostOfDevelopment": "DOUBLE", '
+    '"NumberOfNewDwellings": "BIGINT", "NumberOfStoreys": "BIGINT", "DateLastUpdated": "VARCHAR", '
+    '"LodgementDate": "VARCHAR", "DeterminationDate": "VARCHAR", "ExhibitionRequired": "VARCHAR", '
+    '"DevelopmentType": [{"DevelopmentType": "VARCHAR"}], '
+    '"Location": [{"FullAddress": "VARCHAR", "Suburb": "VARCHAR", "Postcode": "VARCHAR", '
+    '"Latitude": "DOUBLE", "Longitude": "DOUBLE"}]}'
+)
+
+_TYPED_RECORDS_SQL = RECORDS_SQL + f""",
+typed_records AS (
+  SELECT r.run_id, r.page_number, CAST(r.position AS INTEGER) AS position, started_at,
+         o.run_ok AND o.records > 0 AS loaded,
+         json_transform(r.rec, '{_RECORD_STRUCTURE}') AS t
+  FROM recs r JOIN outcomes o USING (run_id) JOIN da_runs USING (run_id))
+"""
+
+_RECORD_FIELDS_SQL = """run_id, page_number, position, t.PlanningPortalApplicationNumber, t.Council, t.ApplicationStatus,
+       t.ApplicationType, t.CostOfDevelopment, t.NumberOfNewDwellings, t.NumberOfStoreys, t.DateLastUpdated,
+       t.LodgementDate, t.DeterminationDate, t.ExhibitionRequired, t.DevelopmentType, t.Location"""
+
+INGEST_RUN_SQL = f"""
+WITH {_TYPED_RECORDS_SQL},
+latest AS (SELECT run_id FROM da_runs ORDER BY started_at DESC, run_id DESC LIMIT 1)
+SELECT {_RECORD_FIELDS_SQL}
+FROM typed_records WHERE loaded AND run_id IN (SELECT run_id FROM latest)
+"""
+
+RAW_TABLE_AFTER_RUNS_SQL = f"""
+WITH {_TYPED_RECORDS_SQL},
+latest AS (SELECT run_id FROM (SELECT DISTINCT run_id, started_at FROM typed_records WHERE loaded)
+           ORDER BY started_at DESC, run_id DESC LIMIT 1)
+SELECT {_RECORD_FIELDS_SQL}
+FROM typed_records WHERE run_id IN (SELECT run_id FROM latest)
+"""

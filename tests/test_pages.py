@@ -240,8 +240,14 @@ def test_page_jobs_match_reference_sql(spark, data_root, job, sql, which):
 
 @pytest.mark.parametrize(
     "job,sql",
-    [(jobs.bounded_sample, jobs.BOUNDED_SAMPLE_SQL), (jobs.run_filter_check, jobs.RUN_FILTER_CHECK_SQL)],
-    ids=["bounded_sample", "run_filter_check"],
+    [
+        (jobs.bounded_sample, jobs.BOUNDED_SAMPLE_SQL),
+        (jobs.run_filter_check, jobs.RUN_FILTER_CHECK_SQL),
+        (jobs.land_raw_pages, jobs.LAND_RAW_PAGES_SQL),
+        (jobs.ingest_run, jobs.INGEST_RUN_SQL),
+        (jobs.raw_table_after_runs, jobs.RAW_TABLE_AFTER_RUNS_SQL),
+    ],
+    ids=["bounded_sample", "run_filter_check", "land_raw_pages", "ingest_run", "raw_table_after_runs"],
 )
 @pytest.mark.parametrize("which", FOLDERS)
 def test_record_jobs_match_reference_sql(spark, data_root, job, sql, which):
