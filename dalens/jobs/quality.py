@@ -486,3 +486,36 @@ SELECT council_name, application_status, application_type, COUNT(*) AS applicati
        MAX(date_last_updated) AS latest_source_updated_at
 FROM ({_normalized_sql(True)}) GROUP BY ALL
 """
+
+_FIELDS = "('ApplicationStatus', 'ApplicationType', 'DevelopmentType')"
+
+VALUE_SYNONYM_CLUSTERS_SQL = f"""
+WITH RECURSIVE
+nodes AS (
+  SELECT 'ApplicationStatus' AS field, ApplicationStatus AS raw_value FROM da_applications WHERE ApplicationStatus IS NOT NULL
+  UNION SELECT 'ApplicationType', ApplicationType FROM da_applications WHERE ApplicationType IS NOT NULL
+  UNION SELECT 'DevelopmentType', c FROM (SELECT UNNEST(DevelopmentType).DevelopmentType AS c FROM da_applications)
+        WHERE c IS NOT NULL
+  UNION SELECT field_name, code_value FROM da_enumerations WHERE field_name IN {_FIELDS}),
+edges AS (
+  SELECT field_name AS field, {_nf('code_value')} AS a, {_nf('maps_to')} AS b
+  FROM da_enumerations WHERE maps_to IS NOT NULL AND field_name IN {_FIELDS}
+  UNION
+  SELECT field_name, {_nf('maps_to')}, {_nf('code_value')}
+  FROM da_enumerations WHERE maps_to IS NOT NULL AND field_name IN {_FIELDS}),
+reach(field, src, dst) AS (
+  SELECT field, a, a FROM edges
+  UNION
+  SELECT r.field, r.src, e.b FROM reach r JOIN edges e ON e.field = r.field AND e.a = r.dst),
+labels AS (SELECT field, src AS nf, MIN(dst) AS label FROM reach GROUP BY 1, 2),
+labelled AS (
+  SELECT n.field, n.raw_value, {_nf('n.raw_value')} AS nf, COALESCE(l.label, {_nf('n.raw_value')}) AS component
+  FROM nodes n LEFT JOIN labels l ON l.field = n.field AND l.nf = {_nf('n.raw_value')}),
+documented AS (SELECT DISTINCT field_name AS field, code_value AS raw_value FROM da_enumerations WHERE maps_to IS NULL),
+named AS (
+  SELECT l.field, l.component,
+         COALESCE(MIN(CASE WHEN d.raw_value IS NOT NULL THEN l.raw_value END), MIN(l.nf)) AS cluster_value
+  FROM labelled l LEFT JOIN documented d ON d.field = l.field AND d.raw_value = l.raw_value
+  GROUP BY 1, 2)
+SELECT l.field, l.raw_value, n.cluster_value FROM labelled l JOIN named n USING (field, component)
+"""

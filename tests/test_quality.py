@@ -27,6 +27,7 @@ CASES = [
     (jobs.profile_value_consistency, jobs.PROFILE_VALUE_CONSISTENCY_SQL),
     (jobs.normalize_fields, jobs.NORMALIZE_FIELDS_SQL),
     (jobs.normalized_council_mart, jobs.NORMALIZED_COUNCIL_MART_SQL),
+    (jobs.value_synonym_clusters, jobs.VALUE_SYNONYM_CLUSTERS_SQL),
 ]
 
 
