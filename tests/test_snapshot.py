@@ -182,8 +182,16 @@ def test_category_mart_with_a_hot_number_matches_all_pairs(spark):
         (jobs.read_snapshot_csv, jobs.READ_SNAPSHOT_CSV_SQL),
         (jobs.export_snapshot, jobs.EXPORT_SNAPSHOT_SQL),
         (jobs.build_and_test_models, RUN_CHECKS_SQL),
+        (jobs.refresh_dashboard_data, jobs.REFRESH_DASHBOARD_DATA_SQL),
+    ],
+    ids=[
+        "export_council_csv",
+        "export_category_csv",
+        "read_snapshot_csv",
+        "export_snapshot",
+        "build_and_test_models",
+        "refresh_dashboard_data",
     ],
-    ids=["export_council_csv", "export_category_csv", "read_snapshot_csv", "export_snapshot", "build_and_test_models"],
 )
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 def test_job_matches_reference_sql(spark, data_root, job, sql, which):
