@@ -6,11 +6,13 @@ first page that is not ok (the run fails) or after the first page whose
 number reaches the ``TotalPages`` it reports.  Files past that page, and
 files of other runs, are never read.
 
-The work is split so that page bodies never move between executors:
+The work is split so that page bodies are not shuffled by key:
 ``file_facts`` parses every candidate body once to narrow facts (verdict,
 reported totals, record count); the small per-run reading extent is derived
 from those facts; ``page_records`` then re-reads only the pages inside the
-extent and explodes their records where they were read.
+extent and explodes their records where they were read.  The only movement
+of bodies is a round-robin spread of an input read in fewer splits than
+there are cores.
 """
 
 from __future__ import annotations
