@@ -91,8 +91,7 @@ def apply_runs(page_files: DataFrame, runs: DataFrame, raw_table: VersionedTable
     spark = runs.sparkSession
     done = progress.read()
     pending = runs if done is None else runs.join(done.select("run_id"), "run_id", "left_anti")
-    pending_files = page_files.join(pending.select("run_id"), "run_id", "left_semi")
-    reads = S.page_reads(pending_files, pending)
+    reads = S.page_reads(page_files, pending)
     outcomes = S.run_outcomes(reads).cache()
     try:
         processed = outcomes.select("run_id", "started_at", "loaded")
@@ -102,7 +101,7 @@ def apply_runs(page_files: DataFrame, runs: DataFrame, raw_table: VersionedTable
         if latest and latest[0]["run_id"] in pending_ids:
             winner = latest[0]["run_id"]
             one = pending.where(F.col("run_id") == F.lit(winner))
-            files = pending_files.where(F.col("run_id") == F.lit(winner))
+            files = page_files.where(F.col("run_id") == F.lit(winner))
             records = S.loaded_records(files, one).select(*RECORD_COLUMNS)
             raw_table.replace(records, note=winner)
         progress.replace(history, note="runs processed")
