@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dalens.plans.versions import VersionedTable
+from dalens.session import materialize
 from dalens.schemas import RAW_FIELDS
 from dalens.sources import pages as S
 
@@ -91,7 +92,7 @@ def apply_runs(page_files: DataFrame, runs: DataFrame, raw_table: VersionedTable
     spark = runs.sparkSession
     done = progress.read()
     pending = runs if done is None else runs.join(done.select("run_id"), "run_id", "left_anti")
-    reads = S.page_reads(page_files, pending)
+    reads = materialize(S.page_reads(page_files, pending), "page-reads")
     outcomes = S.run_outcomes(reads).cache()
     try:
         processed = outcomes.select("run_id", "started_at", "loaded")
@@ -102,7 +103,8 @@ def apply_runs(page_files: DataFrame, runs: DataFrame, raw_table: VersionedTable
             winner = latest[0]["run_id"]
             one = pending.where(F.col("run_id") == F.lit(winner))
             files = page_files.where(F.col("run_id") == F.lit(winner))
-            records = S.loaded_records(files, one).select(*RECORD_COLUMNS)
+            winner_reads = reads.where(F.col("run_id") == F.lit(winner))
+            records = S.loaded_records(files, one, winner_reads).select(*RECORD_COLUMNS)
             raw_table.replace(records, note=winner)
         progress.replace(history, note="runs processed")
     finally:
