@@ -139,6 +139,11 @@ def category_volume_by_period(spark: SparkSession, folder: str, grain: str = "mo
     return timelines.volume_by_period(tables.applications(spark, folder), grain, "category")
 
 
+def dwellings_by_council_month(spark: SparkSession, folder: str) -> DataFrame:
+    """New dwellings per council and lodgement month."""
+    return timelines.dwellings_by_council_month(tables.applications(spark, folder))
+
+
 def timeline_by_dimension(spark: SparkSession, folder: str, dimension: str = "council") -> DataFrame:
     """Count, mean and median timeline per council."""
     return timelines.timeline_by_dimension(tables.applications(spark, folder), dimension)
@@ -314,6 +319,14 @@ SELECT CAST(date_trunc('month', lodged) AS DATE) AS period_start, category AS di
 FROM listed GROUP BY ALL
 """
 
+DWELLINGS_BY_COUNCIL_MONTH_SQL = f"""
+WITH {_DATED}
+SELECT council_label AS council_name, CAST(date_trunc('month', lodged) AS DATE) AS month_start,
+       COUNT(*) AS applications, COUNT(NumberOfNewDwellings) AS reporting,
+       CAST(SUM(NumberOfNewDwellings) AS BIGINT) AS new_dwellings
+FROM dated WHERE lodged IS NOT NULL GROUP BY ALL
+"""
+
 MONTHLY_VOLUME_BY_COUNCIL_SQL = f"""
 WITH {_DATED}
 SELECT council_label AS council_name, CAST(date_trunc('month', lodged) AS DATE) AS month_start, COUNT(*) AS applications,

@@ -167,3 +167,22 @@ def approx_timeline_quantiles(raw: DataFrame, accuracy: int = 10_000) -> DataFra
         F.col("_q")[0].cast("int").alias("p50_days"),
         F.col("_q")[1].cast("int").alias("p90_days"),
     )
+
+
+def dwellings_by_council_month(raw: DataFrame) -> DataFrame:
+    """New dwellings per council and lodgement month.
+
+    applications counts records lodged in the month; reporting counts those
+    with a dwelling figure; new_dwellings sums the figures given (null when
+    none is). Records without a lodgement date are left out.
+    """
+    dated = with_timeline(raw).where(F.col("lodgement_date").isNotNull())
+    dwellings = F.col("NumberOfNewDwellings")
+    return dated.groupBy(
+        F.col("Council.CouncilName").alias("council_name"),
+        period_start(F.col("lodgement_date"), "month").alias("month_start"),
+    ).agg(
+        F.count(F.lit(1)).alias("applications"),
+        F.count(dwellings).alias("reporting"),
+        F.sum(dwellings).cast("bigint").alias("new_dwellings"),
+    )

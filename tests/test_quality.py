@@ -15,6 +15,7 @@ CASES = [
     (jobs.timeline_exclusions, jobs.TIMELINE_EXCLUSIONS_SQL),
     (jobs.volume_by_period, jobs.VOLUME_BY_PERIOD_SQL),
     (jobs.category_volume_by_period, jobs.CATEGORY_VOLUME_BY_PERIOD_SQL),
+    (jobs.dwellings_by_council_month, jobs.DWELLINGS_BY_COUNCIL_MONTH_SQL),
     (jobs.timeline_by_dimension, jobs.TIMELINE_BY_DIMENSION_SQL),
     (jobs.council_timeline_report, jobs.COUNCIL_TIMELINE_REPORT_SQL),
     (jobs.monthly_volume_by_council, jobs.MONTHLY_VOLUME_BY_COUNCIL_SQL),
