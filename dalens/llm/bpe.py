@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 LONG_WORD = 64  # parts; longer words take the heap
-CACHED_CHUNKS = 600_000  # white-space separated chunks kept by a Python worker
+CACHED_CHUNKS = 800_000  # white-space separated chunks kept by a Python worker
 _NONE = np.int32(2**31 - 1)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dalens.llm import boilerplate, bpe, decontaminate, grading, neardup, shards, vectors
+from dalens.llm import boilerplate, bpe, decontaminate, grading, neardup, scoring, shards, vectors
 from dalens.sources.tables import read_table
 
 SHARDS = 40
@@ -83,3 +83,12 @@ def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame
     """Every document without the lines that its source repeats on many documents."""
     docs = read_table(spark, folder, "documents").select("doc_id", "source", "text")
     return boilerplate.without_boilerplate(docs, "source", dropped="n_dropped")
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document under an attention model and a word frequency baseline.
+
+    One document in ten, by a checksum of its id, is held out of the training.
+    """
+    docs = documents(spark, folder).withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 10 == 0)
+    return scoring.scored(docs, "held_out", bpe.vocabulary())
