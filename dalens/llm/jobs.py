@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dalens.llm import boilerplate, bpe, decontaminate, grading, neardup, scoring, shards, vectors
+from dalens.llm import boilerplate, bpe, decontaminate, grading, neardup, personal, scoring, shards, vectors
 from dalens.sources.tables import read_table
 
 SHARDS = 40
@@ -92,3 +92,13 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """
     docs = documents(spark, folder).withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 10 == 0)
     return scoring.scored(docs, "held_out", bpe.vocabulary())
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """E-mail and IP addresses, card and phone numbers of every document; counts are of pattern matches."""
+    found = personal.with_personal_data(documents(spark, folder))
+    shown = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    own = F.filter("spans", lambda s: s["pattern"])
+    kinds = F.transform(own, lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in personal.KINDS]
+    return found.select("doc_id", *counts, F.sha2(shown(own), 256).alias("base_sha256"), shown(F.col("spans")).alias("spans"))
