@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dalens.llm import boilerplate, bpe, decontaminate, grading, neardup, personal, scoring, shards, vectors
+from dalens.llm import boilerplate, bpe, decontaminate, grading, neardup, personal, scoring, shards, tokenfiles, vectors
+from dalens.session import scratch_folder
 from dalens.sources.tables import read_table
 
 SHARDS = 40
@@ -102,3 +103,13 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     kinds = F.transform(own, lambda s: s["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in personal.KINDS]
     return found.select("doc_id", *counts, F.sha2(shown(own), 256).alias("base_sha256"), shown(F.col("spans")).alias("spans"))
+
+
+def packed_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, length and checksum of every document's ids, read back from packed files written for this call.
+
+    Every document ends with id 1.
+    """
+    target = scratch_folder(spark, "tokens")
+    tokenfiles.write_tokens(documents(spark, folder), target, bpe.vocabulary(), end_id=1)
+    return tokenfiles.ids_checksum(tokenfiles.read_tokens(spark, target)).withColumnRenamed("key", "doc_id")
