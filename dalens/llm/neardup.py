@@ -23,14 +23,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dalens.functions.ordering import broadcast_if_small
 from dalens.llm.components import components
-from dalens.llm.words import SPACES, Words, mixed, words_of
+from dalens.llm.words import SPACES, mixed, words_of
 from dalens.session import materialize
 
 COUNT_BITS = 20
 COUNT_PARTS = 64
-MOST_SHARED = 4  # longest prefix: asks for this many shared shingles
+MOST_SHARED = 8  # longest prefix: asks for this many shared shingles
 COMPARE_COST = 50  # of comparing two sets, in postings read
+CHANCE = 0.2  # other documents behind any shingle, by mere chance
 
 
 def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -89,11 +91,12 @@ def _summed(table: pd.DataFrame) -> pd.DataFrame:
 def chosen_prefix(held: np.ndarray, slack: int) -> int:
     """How many shared shingles to ask for, from the estimated documents behind each prefix shingle.
 
-    At most ``sum / l`` documents can share ``l`` of them, and each costs a comparison.
+    At most ``sum / l`` documents can share ``l`` of them, and each costs a comparison; every
+    shingle of the prefix costs a posting.
     """
     sums = np.cumsum(held)
     options = np.arange(1, len(held) - slack + 1)
-    cost = sums[slack:] + COMPARE_COST * sums[slack:] / options
+    cost = slack + options + sums[slack:] * (1 + COMPARE_COST / options)
     return int(cost.argmin()) + 1
 
 
@@ -103,7 +106,7 @@ def _posted(shared, size: int, percent: int):
         usual = np.median(counts)
         done: set[int] = set()
         for batch in batches:
-            tokens, nodes, sizes, levels, asked = [], [], [], [], []
+            tokens, nodes, rules = [], [], []
             for keys in shingle_sets(batch.column(0), size):
                 if not len(keys) or (node := set_key(keys)) in done:
                     continue
@@ -116,25 +119,21 @@ def _posted(shared, size: int, percent: int):
                 limit = held[rare].max()
                 rare = np.flatnonzero(held <= limit)
                 rare = rare[np.lexsort((keys[rare], held[rare]))][:most]
-                want = chosen_prefix(np.maximum(held[rare] - usual, 0.01), slack)
+                want = chosen_prefix(np.maximum(held[rare] - usual, 0) + CHANCE, slack)
                 rare = rare[: slack + want]
                 tokens.append(keys[rare])
-                level = np.ones(len(rare), dtype=np.int8)
+                level = np.ones(len(rare), dtype=np.int16)
                 level[slack + 1 :] = np.arange(2, want + 1)
-                levels.append(level)
+                rules.append(level * 16 + want)
                 nodes.append(node)
-                sizes.append(len(keys))
-                asked.append(want)
             lengths = [len(t) for t in tokens]
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(np.concatenate([*tokens, np.zeros(0, np.uint64)]).view(np.int64)),
                     pa.array(np.repeat(np.array(nodes, dtype=np.int64), lengths)),
-                    pa.array(np.repeat(np.array(sizes, dtype=np.int32), lengths)),
-                    pa.array(np.concatenate([*levels, np.zeros(0, np.int8)])),
-                    pa.array(np.repeat(np.array(asked, dtype=np.int8), lengths)),
+                    pa.array(np.concatenate([*rules, np.zeros(0, np.int16)]).astype(np.int16)),
                 ],
-                names=["token", "node", "n", "level", "asked"],
+                names=["token", "node", "rule"],
             )
 
     return run
@@ -142,18 +141,28 @@ def _posted(shared, size: int, percent: int):
 
 def _sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done: set[int] = set()
         for batch in batches:
-            found = [k for k in shingle_sets(batch.column(0), size) if len(k)]
-            yield pa.RecordBatch.from_arrays([pa.array([set_key(k) for k in found], pa.int64()), pa.array([k.view(np.int64) for k in found], pa.list_(pa.int64()))], names=["node", "keys"])
+            found = {}
+            for keys in shingle_sets(batch.column(0), size):
+                if len(keys) and (node := set_key(keys)) not in done:
+                    found[node] = keys.view(np.int64)
+            done.update(found)
+            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.list_(pa.int64()))], names=["node", "keys"])
 
     return run
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a, b`` that are similar enough, by their whole sets."""
+def _linked(pairs: DataFrame, docs: DataFrame, measured: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs ``a, b`` that are similar enough, by their whole sets, read again from one text each."""
+    pairs = materialize(pairs, "neardup")
+    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    owners = measured.where("n > 0").groupBy("node").agg(F.min("id").alias("id")).join(nodes, "node", "left_semi").select("id").distinct()
+    texts = docs.join(broadcast_if_small(materialize(owners, "neardup")), "id", "left_semi").select("text")
+    sets = materialize(texts.mapInArrow(_sets(size), "node long, keys array<long>"), "neardup")
     both = pairs.join(sets.select(F.col("node").alias("a"), F.col("keys").alias("x")), "a").join(sets.select(F.col("node").alias("b"), F.col("keys").alias("y")), "b")
     shared = F.size(F.array_intersect("x", "y"))
-    return both.where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b")
+    return materialize(both.where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b"), "neardup")
 
 
 def near_duplicate_classes(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -163,7 +172,8 @@ def near_duplicate_classes(docs: DataFrame, size: int = 5, percent: int = 80, ke
     shingles they have together; ``component_id`` is the least key reachable over links.
     Words lie between ASCII white space, A-Z count as a-z; a text of fewer than ``size``
     words is one shingle, and a text without words has none and links with nothing.  Keys
-    must be whole numbers; rows that repeat a key are kept, and a null key has a null class.
+    must be whole numbers; rows that repeat a key are kept.  A row without a key has a
+    null class and links nothing.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
@@ -171,36 +181,34 @@ def near_duplicate_classes(docs: DataFrame, size: int = 5, percent: int = 80, ke
     measured = made.where("part is null").select("id", "n", "node")
     parts = made.where("part is not null").select("part", "counts").groupBy("part").applyInPandas(_summed, "part int, counts binary").toPandas()
     counts = spark.sparkContext.broadcast(b"".join(parts.sort_values("part")["counts"]))  # 8 MB at any input size
-    posted = materialize(docs.select("text").mapInArrow(_posted(counts, size, percent), "token long, node long, n int, level tinyint, asked tinyint"), "neardup")
+    named = docs.where("id is not null")
+    posted = materialize(named.select("text").mapInArrow(_posted(counts, size, percent), "token long, node long, rule short"), "neardup")
 
     # Prefix shingles of one node only, by far the most, can link nothing.
-    entry = F.struct("node", "n")
-    common = posted.groupBy("token").agg(F.min(entry).alias("first"), F.max("node").alias("last")).where("first.node <> last").select("token", "first")
-    shared = materialize(posted.join(common, "token"), "neardup")
-    fits = lambda a, b: 100 * F.least(a, b) >= percent * F.greatest(a, b)
-    stars = shared.where((F.col("node") != F.col("first.node")) & fits(F.col("n"), F.col("first.n"))).select(F.col("first.node").alias("a"), F.col("node").alias("b")).distinct()
-    owners = measured.where("n > 0").groupBy("node").agg(F.min("id").alias("id")).join(shared.select("node").distinct(), "node", "left_semi")
-    sets = materialize(docs.join(owners, "id", "left_semi").select("text").mapInArrow(_sets(size), "node long, keys array<long>").dropDuplicates(["node"]), "neardup")
-    links = materialize(_linked(stars, sets, percent), "neardup")
-    rooted = components(links)
+    common = posted.groupBy("token").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first <> last").select("token", "first")
+    shared = materialize(posted.join(common, "token").withColumns({"level": F.expr("rule div 16"), "asked": F.expr("rule % 16")}).drop("rule"), "neardup")
+    # This step only saves work for the next, so half the shared shingles asked for will do.
+    stars = shared.where("node <> first").groupBy(F.col("first").alias("a"), F.col("node").alias("b")).agg(F.count(F.lit(1)).alias("held"), F.max("asked").alias("asked")).where("2 * held >= asked").select("a", "b")
+    rooted = components(_linked(stars, named, measured, size, percent))
 
     placed = materialize(shared.drop("first").join(rooted, "node", "left").withColumn("root", F.coalesce("root", "node")), "neardup")
     held = placed.groupBy("token", "root").count()
     largest = held.groupBy("token").agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count(F.lit(1)).alias("roots")).where("roots > 1").select("token", "main")
     open_ = placed.join(largest, "token")
-    left = open_.where("root <> main").select("token", F.struct("node", "n", "level", "asked", "root").alias("l"))
-    right = open_.select("token", F.struct("node", "n", "level", "asked", "root").alias("r"), "main")
+    # Of two nodes in different components, at least one lies outside the token's largest.
+    left = open_.where("root <> main").select("token", F.struct("node", "level", "asked", "root").alias("l"))
+    right = open_.select("token", F.struct("node", "level", "asked", "root").alias("r"), "main")
     wanted = F.least("l.asked", "r.asked")
     pairs = (
         left.join(right, "token")
         .where((F.col("l.root") != F.col("r.root")) & ((F.col("r.root") == F.col("main")) | (F.col("l.node") < F.col("r.node"))))
-        .where(fits(F.col("l.n"), F.col("r.n")) & (F.greatest("l.level", "r.level") <= wanted))
+        .where(F.greatest("l.level", "r.level") <= wanted)
         .groupBy(F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b"))
         .agg(F.count(F.lit(1)).alias("shared"), F.min(wanted).alias("wanted"))
         .where("shared >= wanted")
         .select("a", "b")
     )
-    more = materialize(_linked(pairs, sets, percent), "neardup")
+    more = _linked(pairs, named, measured, size, percent)
     rooted = components(rooted.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
     classed = measured.join(rooted, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = classed.where("n > 0").groupBy("root").agg(F.min("id").alias("least"))

@@ -24,7 +24,7 @@ from dalens.llm.tagger import LETTERS, Tagger, letters
 
 KINDS = ("email", "ip", "card", "phone")
 WINDOW, STEP = 96, 64
-SAMPLE_ROWS = 6000
+SAMPLE_ROWS = 30_000
 SPANS = "array<struct<kind:string,start:int,end:int,pattern:boolean>>"
 
 _local = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -143,11 +143,11 @@ def with_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text",
     Spans come by start, then by kind (email, ip, card, phone); ``pattern`` tells the patterns'
     own from those that the tagger added.  Null and empty texts have none.  An existing
     column named like ``spans`` is replaced.  The tagger learns from at most
-    ``SAMPLE_ROWS`` texts with a digit or an @, chosen by a hash of ``key``.
+    ``SAMPLE_ROWS`` documents, chosen by a hash of ``key``.
     """
-    telling = docs.select(F.col(key).alias("k"), F.col(text).alias("text")).where(F.col("text").rlike("[0-9]{6}|@|[0-9][.][0-9]"))
-    sample = telling.withColumn("h", F.xxhash64("k", F.lit(1))).orderBy("h", "k").limit(SAMPLE_ROWS).select(F.substring("text", 1, 1 << 20).alias("text"))
-    labelled = sample.mapInArrow(_near_windows, "part string").toArrow().column("part").to_pylist()
+    rows = docs.select(F.col(key).alias("k"), F.col(text).alias("text"))
+    chosen = rows.select("k").orderBy(F.xxhash64("k", F.lit(1)), "k").limit(SAMPLE_ROWS)  # keys alone are sorted and broadcast
+    labelled = rows.join(F.broadcast(chosen.distinct()), "k", "left_semi").select("text").where("text is not null").mapInArrow(_near_windows, "part string").toArrow().column("part").to_pylist()
     tagger = docs.sparkSession.sparkContext.broadcast(trained_tagger(sorted(labelled)[:: max(1, len(labelled) // 8000)]).p)
     kept = [c for c in docs.columns if c not in (text, spans)]
     schema = T.StructType([*[docs.schema[c] for c in kept], T.StructField(spans, T.DataType.fromDDL(SPANS))])

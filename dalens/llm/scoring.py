@@ -99,8 +99,9 @@ def scored(docs: DataFrame, held_out: str, vocabulary_json: str, key: str = "doc
     subwords = words.where("subword").groupBy("word").agg(F.sum("n").alias("n")).toPandas()  # at most the vocabulary
     tool = encoder(vocabulary_json)
     end = tool.special[end_token]
-    sample = rows.where("not held").select("id", "text").orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS)
-    classes, model = _trained([r["text"] for r in sample.select("text").collect()], tool, end)
+    chosen = rows.where("not held").select("id").orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS)  # ids alone are sorted and broadcast
+    sample = rows.where("not held").join(F.broadcast(chosen.distinct()), "id", "left_semi").select("id", "text").toArrow().sort_by([("id", "ascending"), ("text", "ascending")])
+    classes, model = _trained(sample.column("text").to_pylist(), tool, end)
     counts = np.zeros(len(tool.tokens))
     counts[subwords["word"]] = subwords["n"]
     counts[end] += rows.where("not held").count()
