@@ -8,7 +8,7 @@ postings but asks for more shared shingles before a pair is compared, which pays
 its rare shingles are common ones.
 
 Groups of copies never become all their pairs.  First each node is compared with the
-least node under the same prefix shingle; links found join into components.  Only pairs
+least and the greatest node under the same prefix shingle; links found join into components.  Only pairs
 that still lie in different components are then generated, with the full rule, so no
 link that could join two components is missed.
 """
@@ -28,7 +28,7 @@ from dalens.llm.components import components
 from dalens.llm.words import SPACES, mixed, words_of
 from dalens.session import materialize
 
-COUNT_BITS = 20
+COUNT_BITS = 21
 COUNT_PARTS = 64
 MOST_SHARED = 8  # longest prefix: asks for this many shared shingles
 COMPARE_COST = 50  # of comparing two sets, in postings read
@@ -76,7 +76,7 @@ def _measured(size: int):
                 counts += np.bincount((np.concatenate(waiting) >> np.uint64(64 - COUNT_BITS)).astype(np.int64), minlength=len(counts))
             rows = len(sizes)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.nulls(rows, pa.int32()), pa.nulls(rows, pa.binary())], names=["id", "n", "node", "part", "counts"])
-        parts = [x.tobytes() for x in np.split(counts, COUNT_PARTS)]
+        parts = [x.tobytes() for x in np.split(counts.astype(np.uint32), COUNT_PARTS)]
         none = pa.nulls(COUNT_PARTS, pa.int64())
         yield pa.RecordBatch.from_arrays([none, none, none, pa.array(range(COUNT_PARTS), pa.int32()), pa.array(parts, pa.binary())], names=["id", "n", "node", "part", "counts"])
 
@@ -84,7 +84,7 @@ def _measured(size: int):
 
 
 def _summed(table: pd.DataFrame) -> pd.DataFrame:
-    total = sum(np.frombuffer(x, dtype=np.int64) for x in table["counts"])
+    total = sum(np.frombuffer(x, dtype=np.uint32).astype(np.int64) for x in table["counts"])
     return pd.DataFrame({"part": table["part"][:1], "counts": [total.tobytes()]})
 
 
@@ -122,16 +122,16 @@ def _posted(shared, size: int, percent: int):
                 want = chosen_prefix(np.maximum(held[rare] - usual, 0) + CHANCE, slack)
                 rare = rare[: slack + want]
                 tokens.append(keys[rare])
-                level = np.ones(len(rare), dtype=np.int16)
+                level = np.ones(len(rare), dtype=np.int64)
                 level[slack + 1 :] = np.arange(2, want + 1)
-                rules.append(level * 16 + want)
+                rules.append(len(keys) << 8 | level << 4 | want)
                 nodes.append(node)
             lengths = [len(t) for t in tokens]
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(np.concatenate([*tokens, np.zeros(0, np.uint64)]).view(np.int64)),
                     pa.array(np.repeat(np.array(nodes, dtype=np.int64), lengths)),
-                    pa.array(np.concatenate([*rules, np.zeros(0, np.int16)]).astype(np.int16)),
+                    pa.array(np.concatenate([*rules, np.zeros(0, np.int64)])),
                 ],
                 names=["token", "node", "rule"],
             )
@@ -180,31 +180,36 @@ def near_duplicate_classes(docs: DataFrame, size: int = 5, percent: int = 80, ke
     made = materialize(docs.mapInArrow(_measured(size), "id long, n long, node long, part int, counts binary"), "neardup")
     measured = made.where("part is null").select("id", "n", "node")
     parts = made.where("part is not null").select("part", "counts").groupBy("part").applyInPandas(_summed, "part int, counts binary").toPandas()
-    counts = spark.sparkContext.broadcast(b"".join(parts.sort_values("part")["counts"]))  # 8 MB at any input size
+    counts = spark.sparkContext.broadcast(b"".join(parts.sort_values("part")["counts"]))  # 16 MB at any input size
     named = docs.where("id is not null")
-    posted = materialize(named.select("text").mapInArrow(_posted(counts, size, percent), "token long, node long, rule short"), "neardup")
+    posted = materialize(named.select("text").mapInArrow(_posted(counts, size, percent), "token long, node long, rule long"), "neardup")
 
     # Prefix shingles of one node only, by far the most, can link nothing.
-    common = posted.groupBy("token").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first <> last").select("token", "first")
-    shared = materialize(posted.join(common, "token").withColumns({"level": F.expr("rule div 16"), "asked": F.expr("rule % 16")}).drop("rule"), "neardup")
+    common = posted.groupBy("token").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first <> last")
+    shared = materialize(posted.join(common, "token").withColumns({"n": F.expr("rule >> 8"), "level": F.expr("rule >> 4 & 15"), "asked": F.expr("rule & 15")}).drop("rule"), "neardup")
     # This step only saves work for the next, so half the shared shingles asked for will do.
-    stars = shared.where("node <> first").groupBy(F.col("first").alias("a"), F.col("node").alias("b")).agg(F.count(F.lit(1)).alias("held"), F.max("asked").alias("asked")).where("2 * held >= asked").select("a", "b")
+    ends = shared.select("node", "asked", F.explode(F.array("first", "last")).alias("end")).where("node <> end")
+    stars = ends.groupBy(F.least("end", "node").alias("a"), F.greatest("end", "node").alias("b")).agg(F.count(F.lit(1)).alias("held"), F.max("asked").alias("asked")).where("2 * held >= asked").select("a", "b")
     rooted = components(_linked(stars, named, measured, size, percent))
 
-    placed = materialize(shared.drop("first").join(rooted, "node", "left").withColumn("root", F.coalesce("root", "node")), "neardup")
+    placed = materialize(shared.drop("first", "last").join(rooted, "node", "left").withColumn("root", F.coalesce("root", "node")), "neardup")
     held = placed.groupBy("token", "root").count()
     largest = held.groupBy("token").agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count(F.lit(1)).alias("roots")).where("roots > 1").select("token", "main")
     open_ = placed.join(largest, "token")
     # Of two nodes in different components, at least one lies outside the token's largest.
-    left = open_.where("root <> main").select("token", F.struct("node", "level", "asked", "root").alias("l"))
-    right = open_.select("token", F.struct("node", "level", "asked", "root").alias("r"), "main")
+    left = open_.where("root <> main").select("token", F.struct("node", "n", "level", "asked", "root").alias("l"))
+    right = open_.select("token", F.struct("node", "n", "level", "asked", "root").alias("r"), "main")
     wanted = F.least("l.asked", "r.asked")
+    # Shared shingles outside either prefix all lie behind the prefix that ends first.  It leaves
+    # ceil(percent * n) - wanted shingles, so the prefixes must share what is then still needed.
+    needed = F.ceil((percent * (F.col("l.n") + F.col("r.n"))) / F.lit(100 + percent))
+    most_after = F.ceil(percent * F.greatest("l.n", "r.n") / F.lit(100))
     pairs = (
         left.join(right, "token")
         .where((F.col("l.root") != F.col("r.root")) & ((F.col("r.root") == F.col("main")) | (F.col("l.node") < F.col("r.node"))))
-        .where(F.greatest("l.level", "r.level") <= wanted)
+        .where((F.greatest("l.level", "r.level") <= wanted) & (100 * F.least("l.n", "r.n") >= percent * F.greatest("l.n", "r.n")))
         .groupBy(F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b"))
-        .agg(F.count(F.lit(1)).alias("shared"), F.min(wanted).alias("wanted"))
+        .agg(F.count(F.lit(1)).alias("shared"), F.min(wanted + needed - most_after).alias("wanted"))
         .where("shared >= wanted")
         .select("a", "b")
     )
