@@ -66,10 +66,10 @@ def _feature_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(lists, pa.list_(pa.int32()))], names=["rating", "features"])
 
 
-def fit(ratings: np.ndarray, owner: np.ndarray, feature: np.ndarray, grades: int, rounds: int = 6, penalty: float = 0.1, rate: float = 0.3, least_texts: int = 5) -> Grader:
+def fit(ratings: np.ndarray, owner: np.ndarray, feature: np.ndarray, grades: int, rounds: int = 20, penalty: float = 0.4, rate: float = 0.3, least_texts: int = 5) -> Grader:
     """Learn weights and thresholds from rated texts (``owner``, ``feature``: the texts' features, by text).
 
-    Features of fewer than ``least_texts`` texts get no weight.  Few texts are read more often.
+    Features of fewer than ``least_texts`` texts get no weight.
     """
     common = np.flatnonzero(np.bincount(feature, minlength=1 << BITS) >= least_texts)
     place = np.full(1 << BITS, -1)
@@ -86,7 +86,7 @@ def fit(ratings: np.ndarray, owner: np.ndarray, feature: np.ndarray, grades: int
     random = np.random.default_rng(11)
     chunks = np.array_split(np.arange(texts), max(1, texts // 128))
     logistic = lambda x: 1 / (1 + np.exp(np.clip(-x, -40, 40)))
-    for _ in range(max(rounds, 60_000 // texts)):
+    for _ in range(rounds):
         for i in random.permutation(len(chunks)):
             rows = chunks[i]
             if not len(rows):
