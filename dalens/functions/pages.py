@@ -8,7 +8,7 @@ per-page facts ever leave the task that read a body.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from dalens.schemas import RAW_RECORD
@@ -52,13 +52,21 @@ def parse_body(body: Column) -> Column:
     The parser stops after the first complete value, so the body is parsed
     wrapped in brackets: text left over after the value then either breaks
     the array (``{...}}``, ``{...} junk``) or adds a second element
-    (``{...},{...}``), and only a single-element array is accepted.
+    (``{...},{...}``), and only a single-element array is accepted.  Text that
+    closes the bracket by itself (``{...}] junk``) breaks the body as an
+    object's member, so that must parse too.
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit("\n]")))
     single = F.try_variant_get(wrapped, "$[0]", "variant").isNotNull() & F.try_variant_get(
         wrapped, "$[1]", "variant"
     ).isNull()
-    return F.when(single, F.try_variant_get(wrapped, "$[0]", "variant"))
+    member = F.try_parse_json(F.concat(F.lit('{"x":'), body, F.lit("\n}")))
+    return F.when(single & member.isNotNull(), F.try_variant_get(wrapped, "$[0]", "variant"))
+
+
+def accept_repeated_members(spark: SparkSession) -> None:
+    """Let the session read JSON objects that repeat a member, which the JSON standard allows; the last one counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def application_list(parsed: Column) -> Column:

@@ -10,8 +10,9 @@ from dalens.streaming import streams
 
 
 def _stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    # As a pattern, the path may name one file or a folder of part files.
     schema = tables.read_table(spark, folder, name).schema
-    return streams.parquet_stream(spark, folder, schema, file_glob=f"{name}.parquet", max_files_per_trigger=1)
+    return streams.parquet_stream(spark, f"{folder.rstrip('/')}/{name}.parque[t]", schema)
 
 
 def stream_page_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -203,7 +203,6 @@ def profile_coverage(raw: DataFrame, cutoff: str = MANDATE_DATE) -> DataFrame:
 
 def category_fanout_profile(raw: DataFrame) -> DataFrame:
     """Records per category-list length (0 for a null or empty list), with null lists counted."""
-    listed = F.coalesce(F.size("DevelopmentType"), F.lit(0))
     listed = F.when(F.col("DevelopmentType").isNull(), F.lit(0)).otherwise(F.size("DevelopmentType"))
     return raw.groupBy(listed.cast("int").alias("categories")).agg(
         F.count(F.lit(1)).alias("records"),

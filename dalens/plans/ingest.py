@@ -8,12 +8,11 @@ or empty run leaves the previous table readable.  Replacements go through a
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dalens.plans.versions import VersionedTable
-from dalens.session import materialize
+from dalens.session import materialize, read_if_present
 from dalens.schemas import RAW_FIELDS
 from dalens.sources import pages as S
 
@@ -22,10 +21,8 @@ RECORD_COLUMNS = ["run_id", "page_number", "position", *RAW_FIELDS]
 
 def archived_runs(spark: SparkSession, archive_root: str) -> DataFrame | None:
     """Run ids already in the archive, or None when the archive is empty."""
-    try:
-        return spark.read.parquet(archive_root).select("run_id").distinct()
-    except AnalysisException:
-        return None
+    found = read_if_present(spark, archive_root, text_columns=["run_id"])
+    return None if found is None else found.select("run_id").distinct()
 
 
 def land_raw_pages(page_files: DataFrame, archive_root: str) -> None:
@@ -44,9 +41,19 @@ def land_raw_pages(page_files: DataFrame, archive_root: str) -> None:
     rows.write.mode("append").partitionBy("run_id").parquet(archive_root)
 
 
+def is_archived(page_files: DataFrame, archive_root: str) -> bool:
+    """True when the archive already holds exactly these files, as after a load that stopped half-way."""
+    if read_if_present(page_files.sparkSession, archive_root) is None:
+        return False
+    marks = lambda rows: rows.select("run_id", "file_name", F.sha2("body", 256).alias("mark"))
+    runs = page_files.select("run_id").distinct()
+    held = marks(read_archive(page_files.sparkSession, archive_root).join(runs, "run_id", "left_semi"))
+    return not held.isEmpty() and held.exceptAll(marks(page_files)).isEmpty() and marks(page_files).exceptAll(held).isEmpty()
+
+
 def read_archive(spark: SparkSession, archive_root: str) -> DataFrame:
     """The archived pages: run_id, file_name, body."""
-    return spark.read.parquet(archive_root).select("run_id", "file_name", "body")
+    return read_if_present(spark, archive_root, text_columns=["run_id"]).select("run_id", "file_name", "body")
 
 
 def replace_raw_table(records: DataFrame, outcome, raw_table: VersionedTable, note: str = "") -> bool:
@@ -72,7 +79,8 @@ def ingest_run(
     """
     one_run = runs.where(F.col("run_id") == F.lit(run_id))
     files = page_files.where(F.col("run_id") == F.lit(run_id))
-    land_raw_pages(files, archive_root)
+    if not is_archived(files, archive_root):
+        land_raw_pages(files, archive_root)
     reads = S.page_reads(files, one_run)
     outcome = S.run_outcomes(reads).first()
     empty = page_files.sparkSession.createDataFrame([], S.page_records(files, reads).select(*RECORD_COLUMNS).schema)
@@ -86,7 +94,7 @@ def apply_runs(page_files: DataFrame, runs: DataFrame, raw_table: VersionedTable
 
     Each successful run with records would replace the table whole, so after
     a batch of runs only the latest such run matters: it alone is loaded.
-    Runs already processed (recorded in ``progress``) are not read again, so
+    Runs already loaded (recorded in ``progress``) are not read again, so
     a job stopped half-way resumes where it left off and gives the same table.
     """
     spark = runs.sparkSession
@@ -95,11 +103,14 @@ def apply_runs(page_files: DataFrame, runs: DataFrame, raw_table: VersionedTable
     reads = materialize(S.page_reads(page_files, pending), "page-reads")
     outcomes = S.run_outcomes(reads).cache()
     try:
-        processed = outcomes.select("run_id", "started_at", "loaded")
+        # A failed run may still gain its missing pages, so only loaded runs count as processed.
+        processed = outcomes.where("loaded").select("run_id", "started_at", "loaded")
         history = processed if done is None else done.unionByName(processed)
-        latest = history.where("loaded").orderBy(F.desc("started_at"), F.desc("run_id")).limit(1).collect()
-        pending_ids = {r["run_id"] for r in outcomes.where("loaded").select("run_id").collect()}
-        if latest and latest[0]["run_id"] in pending_ids:
+        marked = processed.withColumn("new", F.lit(True))
+        if done is not None:
+            marked = marked.unionByName(done.where("loaded").withColumn("new", F.lit(False)))
+        latest = marked.orderBy(F.desc("started_at"), F.desc("run_id")).limit(1).collect()
+        if latest and latest[0]["new"]:
             winner = latest[0]["run_id"]
             one = pending.where(F.col("run_id") == F.lit(winner))
             files = page_files.where(F.col("run_id") == F.lit(winner))
@@ -110,3 +121,10 @@ def apply_runs(page_files: DataFrame, runs: DataFrame, raw_table: VersionedTable
     finally:
         outcomes.unpersist()
     return raw_table.read()
+
+
+def newest_run_loaded(runs: DataFrame, progress: VersionedTable) -> bool:
+    """True when the most recently started run is among the loaded ones."""
+    newest = runs.select("run_id", "started_at").orderBy(F.desc("started_at"), F.desc("run_id")).limit(1)
+    done = progress.read()
+    return done is not None and not newest.join(done.where("loaded").select("run_id"), "run_id", "left_semi").isEmpty()

@@ -11,7 +11,9 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -47,3 +49,19 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     path = scratch_folder(df.sparkSession, purpose)
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def read_if_present(spark: SparkSession, path: str, text_columns: list[str] | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing was written there yet.
+
+    Only a missing path counts as "nothing"; an unreadable table fails.  Partition
+    columns named in ``text_columns`` stay text even if all their values look like numbers.
+    """
+    try:
+        found = spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    schema = T.StructType([T.StructField(f.name, T.StringType()) if f.name in (text_columns or []) else f for f in found.schema])
+    return spark.read.schema(schema).parquet(path)

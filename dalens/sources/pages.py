@@ -73,6 +73,7 @@ def candidate_pages(page_files: DataFrame, runs: DataFrame) -> DataFrame:
 
 def file_facts(page_files: DataFrame, runs: DataFrame) -> DataFrame:
     """One narrow row per candidate file: verdict, reported totals and record count."""
+    P.accept_repeated_members(page_files.sparkSession)
     parsed = P.parse_body(F.col("body"))
     apps = P.application_list(parsed)
     return candidate_pages(page_files, runs).select(
@@ -166,6 +167,7 @@ def page_records(page_files: DataFrame, pages: DataFrame) -> DataFrame:
     position (0-based within the page), record (the element as JSON text) and
     the typed fields.
     """
+    P.accept_repeated_members(page_files.sparkSession)
     chosen = pages.select("run_id", "page_number", "file_name")
     bodies = spread_for_parsing(page_files.select("file_name", "body")).join(chosen, "file_name", "inner")
     elements = bodies.select(

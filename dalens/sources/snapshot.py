@@ -36,7 +36,13 @@ def plain_decimal(col: Column) -> Column:
     """A double as plain decimal text: the shortest digits that read back as the same double."""
     text = col.cast("decimal(38,18)").cast("string")
     trimmed = F.regexp_replace(F.regexp_replace(text, "0+$", ""), r"\.$", "")
-    return F.when(col.isNull(), F.lit(None)).otherwise(trimmed)
+    return F.when(col == 0, F.lit("0")).when(col.isNotNull(), trimmed)
+
+
+def timestamp_text(col: Column) -> Column:
+    """``YYYY-MM-DD HH:MM:SS``, with three more digits when there is a fraction."""
+    whole = F.date_format(col, "yyyy-MM-dd HH:mm:ss")
+    return F.when(F.date_format(col, "SSS") == "000", whole).otherwise(F.date_format(col, "yyyy-MM-dd HH:mm:ss.SSS"))
 
 
 def _mart_text(mart: DataFrame, keys: list[str]) -> DataFrame:
@@ -45,7 +51,7 @@ def _mart_text(mart: DataFrame, keys: list[str]) -> DataFrame:
         F.col("application_count").cast("string").alias("application_count"),
         plain_decimal(F.col("total_development_cost")).alias("total_development_cost"),
         plain_decimal(F.col("average_development_cost")).alias("average_development_cost"),
-        F.col("latest_source_updated_at").cast("string").alias("latest_source_updated_at"),
+        timestamp_text(F.col("latest_source_updated_at")).alias("latest_source_updated_at"),
     )
 
 
@@ -55,7 +61,7 @@ def write_ordered_csv(df: DataFrame, order: list[Column], path: str, mode: str =
     ``mode`` is Spark's save mode; versioned snapshots pass ``errorifexists``
     since each version folder is new.
     """
-    df.orderBy(*order).coalesce(1).write.mode(mode).options(**CSV_OPTIONS).csv(path)
+    df.repartition(1).sortWithinPartitions(*order).write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
 def write_council_csv(mart: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -76,8 +82,8 @@ def write_metadata_csv(metadata: DataFrame, path: str, mode: str = "overwrite")
         "application_last_updated_from",
         "total_applications",
         "distinct_councils",
-        F.col("date_last_updated_min").cast("string").alias("date_last_updated_min"),
-        F.col("date_last_updated_max").cast("string").alias("date_last_updated_max"),
+        timestamp_text(F.col("date_last_updated_min")).alias("date_last_updated_min"),
+        timestamp_text(F.col("date_last_updated_max")).alias("date_last_updated_max"),
     )
     text.coalesce(1).write.mode(mode).options(**CSV_OPTIONS).csv(path)
 

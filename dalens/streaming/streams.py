@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dalens.functions import pages as P
-from dalens.operators import history, staging
+from dalens.operators import history, marts, staging
 from dalens.plans.refresh import CurrentState, refresh
 from dalens.plans.versions import VersionedTable
 from dalens.schemas import COUNCIL_MART_KEYS
+from dalens.session import read_if_present
 from dalens.sources import pages as S
 
 
@@ -42,10 +42,8 @@ def _run(stream: DataFrame, process, checkpoint: str, output_mode: str = "append
 
 
 def _read_batches(spark: SparkSession, root: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(root).drop("batch")
-    except AnalysisException:
-        return None
+    found = read_if_present(spark, root, text_columns=["run_id"])
+    return None if found is None else found.drop("batch")
 
 
 # Council activity -------------------------------------------------------
@@ -81,7 +79,10 @@ def council_activity(raw_stream: DataFrame, root: str) -> DataFrame:
         )
 
     _run(running, publish, f"{root}/checkpoint", output_mode="complete")
-    return output.read()
+    current = output.read()
+    if current is None:
+        return marts.mart_activity_by_council(staging.stg_applications(spark.createDataFrame([], raw_stream.schema)))
+    return current
 
 
 # Page verdicts ----------------------------------------------------------
@@ -160,14 +161,14 @@ def merge_loaded_runs(spark: SparkSession, facts_root: str, records_root: str, r
     loaded = S.run_outcomes(reads).where("loaded").select("run_id", "started_at")
     previous = state.read()
     pending = loaded if previous is None else loaded.join(previous[2], "run_id", "left_anti")
-    new_runs = [r["run_id"] for r in pending.select("run_id").collect()]
-    if not new_runs:
+    new_runs = pending.select("run_id")
+    if new_runs.isEmpty():
         return
     records = _read_batches(spark, records_root)
     if records is None:
         return
-    records = records.where(F.col("run_id").isin(new_runs))
-    pages = reads.where(F.col("verdict") == F.lit(P.OK)).where(F.col("run_id").isin(new_runs))
+    records = records.join(new_runs, "run_id", "left_semi")
+    pages = reads.where(F.col("verdict") == F.lit(P.OK)).join(new_runs, "run_id", "left_semi")
     kept = records.join(
         pages.select("run_id", "page_number", "file_name"), ["run_id", "page_number", "file_name"], "left_semi"
     ).dropDuplicates(["run_id", "page_number", "position"])
