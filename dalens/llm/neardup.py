@@ -8,9 +8,10 @@ postings but asks for more shared shingles before a pair is compared, which pays
 its rare shingles are common ones.
 
 Groups of copies never become all their pairs.  First each node is compared with the
-least and the greatest node under the same prefix shingle; links found join into components.  Only pairs
-that still lie in different components are then generated, with the full rule, so no
-link that could join two components is missed.
+least and the greatest node under the same prefix shingle; links found join into
+components.  Then nodes in different components are compared, first within small slices
+of the nodes under a shingle, at last within all of them, so no link that could join two
+components is missed.
 """
 
 from __future__ import annotations
@@ -31,7 +32,8 @@ from dalens.session import materialize
 COUNT_BITS = 21
 COUNT_PARTS = 64
 MOST_SHARED = 8  # longest prefix: asks for this many shared shingles
-COMPARE_COST = 50  # of comparing two sets, in postings read
+COMPARE_COST = 2  # of comparing two sets, in postings read
+FIRST_SLICE, SLICE_GROWTH = 64, 16  # nodes compared with each other in the first round, and its growth by round
 CHANCE = 0.2  # other documents behind any shingle, by mere chance
 
 
@@ -122,9 +124,7 @@ def _posted(shared, size: int, percent: int):
                 want = chosen_prefix(np.maximum(held[rare] - usual, 0) + CHANCE, slack)
                 rare = rare[: slack + want]
                 tokens.append(keys[rare])
-                level = np.ones(len(rare), dtype=np.int64)
-                level[slack + 1 :] = np.arange(2, want + 1)
-                rules.append(len(keys) << 8 | level << 4 | want)
+                rules.append(len(keys) << 34 | np.arange(1, len(rare) + 1) << 4 | want)
                 nodes.append(node)
             lengths = [len(t) for t in tokens]
             yield pa.RecordBatch.from_arrays(
@@ -165,6 +165,37 @@ def _linked(pairs: DataFrame, docs: DataFrame, measured: DataFrame, size: int, p
     return materialize(both.where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b"), "neardup")
 
 
+def _open_pairs(placed: DataFrame, within: int, percent: int) -> DataFrame:
+    """Pairs ``a, b`` that may link and lie in different components, among slices of at most about ``within`` nodes.
+
+    A shingle's nodes fall into a power of two of slices by their keys, so two nodes that
+    share several shingles mostly meet under all of them.
+    """
+    slices = F.pow(F.lit(2), F.greatest(F.lit(0), F.ceil(F.log2(F.col("nodes") / within)))).cast("long")
+    placed = placed.withColumn("slice", F.pmod("node", slices))
+    place = ["token", "slice"]
+    held = placed.groupBy(*place, "root").count()
+    largest = held.groupBy(*place).agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count(F.lit(1)).alias("roots")).where("roots > 1").select(*place, "main")
+    open_ = placed.join(largest, place)
+    # Of two nodes in different components, at least one lies outside the slice's largest.
+    left = open_.where("root <> main").select(*place, F.struct("node", "n", "position", "asked", "root").alias("l"))
+    right = open_.select(*place, F.struct("node", "n", "position", "asked", "root").alias("r"), "main")
+    wanted = F.least("l.asked", "r.asked")
+    # A pair that must share `needed` shingles has `wanted` of them among the first n - needed + wanted
+    # of both sets.  For sets of like size that is far less than the prefix kept for any partner.
+    needed = F.ceil((percent * (F.col("l.n") + F.col("r.n"))) / F.lit(100 + percent))
+    early = (F.col("l.position") + needed <= F.col("l.n") + wanted) & (F.col("r.position") + needed <= F.col("r.n") + wanted)
+    return (
+        left.join(right, place)
+        .where((F.col("l.root") != F.col("r.root")) & ((F.col("r.root") == F.col("main")) | (F.col("l.node") < F.col("r.node"))))
+        .where(early & (100 * F.least("l.n", "r.n") >= percent * F.greatest("l.n", "r.n")))
+        .groupBy(F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b"))
+        .agg(F.count(F.lit(1)).alias("shared"), F.min(wanted).alias("wanted"))
+        .where("shared >= wanted")
+        .select("a", "b")
+    )
+
+
 def near_duplicate_classes(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``<key>, n_shingles, component_id`` for every row of ``docs``.
 
@@ -185,36 +216,24 @@ def near_duplicate_classes(docs: DataFrame, size: int = 5, percent: int = 80, ke
     posted = materialize(named.select("text").mapInArrow(_posted(counts, size, percent), "token long, node long, rule long"), "neardup")
 
     # Prefix shingles of one node only, by far the most, can link nothing.
-    common = posted.groupBy("token").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first <> last")
-    shared = materialize(posted.join(common, "token").withColumns({"n": F.expr("rule >> 8"), "level": F.expr("rule >> 4 & 15"), "asked": F.expr("rule & 15")}).drop("rule"), "neardup")
+    common = posted.groupBy("token").agg(F.min("node").alias("first"), F.max("node").alias("last"), F.count(F.lit(1)).alias("nodes")).where("first <> last")
+    shared = materialize(posted.join(common, "token").withColumns({"n": F.expr("rule >> 34"), "position": F.expr("rule >> 4 & 1073741823"), "asked": F.expr("rule & 15")}).drop("rule"), "neardup")
     # This step only saves work for the next, so half the shared shingles asked for will do.
     ends = shared.select("node", "asked", F.explode(F.array("first", "last")).alias("end")).where("node <> end")
     stars = ends.groupBy(F.least("end", "node").alias("a"), F.greatest("end", "node").alias("b")).agg(F.count(F.lit(1)).alias("held"), F.max("asked").alias("asked")).where("2 * held >= asked").select("a", "b")
+    shared = shared.drop("first", "last")
     rooted = components(_linked(stars, named, measured, size, percent))
 
-    placed = materialize(shared.drop("first", "last").join(rooted, "node", "left").withColumn("root", F.coalesce("root", "node")), "neardup")
-    held = placed.groupBy("token", "root").count()
-    largest = held.groupBy("token").agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count(F.lit(1)).alias("roots")).where("roots > 1").select("token", "main")
-    open_ = placed.join(largest, "token")
-    # Of two nodes in different components, at least one lies outside the token's largest.
-    left = open_.where("root <> main").select("token", F.struct("node", "n", "level", "asked", "root").alias("l"))
-    right = open_.select("token", F.struct("node", "n", "level", "asked", "root").alias("r"), "main")
-    wanted = F.least("l.asked", "r.asked")
-    # Shared shingles outside either prefix all lie behind the prefix that ends first.  It leaves
-    # ceil(percent * n) - wanted shingles, so the prefixes must share what is then still needed.
-    needed = F.ceil((percent * (F.col("l.n") + F.col("r.n"))) / F.lit(100 + percent))
-    most_after = F.ceil(percent * F.greatest("l.n", "r.n") / F.lit(100))
-    pairs = (
-        left.join(right, "token")
-        .where((F.col("l.root") != F.col("r.root")) & ((F.col("r.root") == F.col("main")) | (F.col("l.node") < F.col("r.node"))))
-        .where((F.greatest("l.level", "r.level") <= wanted) & (100 * F.least("l.n", "r.n") >= percent * F.greatest("l.n", "r.n")))
-        .groupBy(F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b"))
-        .agg(F.count(F.lit(1)).alias("shared"), F.min(wanted + needed - most_after).alias("wanted"))
-        .where("shared >= wanted")
-        .select("a", "b")
-    )
-    more = _linked(pairs, named, measured, size, percent)
-    rooted = components(rooted.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
+    # Slices of each shingle's nodes first, ever larger ones next, and at last whole: what links
+    # in a slice joins components, so the later and larger rounds have few pairs left to compare.
+    most, within = shared.agg(F.max("nodes")).first()[0] or 0, FIRST_SLICE
+    while True:
+        placed = materialize(shared.join(rooted, "node", "left").withColumn("root", F.coalesce("root", "node")), "neardup")
+        more = _linked(_open_pairs(placed, within, percent), named, measured, size, percent)
+        rooted = components(rooted.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
+        if within >= most:
+            break
+        within *= SLICE_GROWTH
     classed = measured.join(rooted, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = classed.where("n > 0").groupBy("root").agg(F.min("id").alias("least"))
     return classed.join(least, "root", "left").select(F.col("id").alias(key), F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("least")).otherwise(F.col("id")).alias("component_id"))

@@ -182,10 +182,10 @@ def test_benchmark_passages_are_cut(spark):
     assert found[5, 11].text == ". end" and found[5, 0].text == ""
 
 
-def test_near_duplicate_classes_match_all_pairs(docs, texts):
+def classes_by_all_pairs(texts):
+    """Shingle count and least linked position of every text, by comparing each with each."""
     sets = []
     for text in texts:
-        words = (text or "").lower().split(" ") if text and text.strip() else []
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
         sets.append({tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set())
     root = list(range(len(texts)))
@@ -200,8 +200,28 @@ def test_near_duplicate_classes_match_all_pairs(docs, texts):
             if a and b and 100 * len(a & b) >= 80 * len(a | b):
                 low, high = sorted((top(i), top(j)))
                 root[high] = low
+    return {i: (len(s), top(i)) for i, s in enumerate(sets)}
+
+
+def test_near_duplicate_classes_match_all_pairs(docs, texts):
+    rows = neardup.near_duplicate_classes(docs).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == classes_by_all_pairs(texts)
+
+
+def test_near_duplicate_classes_of_one_large_group(spark):
+    """Copies of one text with few to many changed words, more than one round compares at once."""
+    rng = random.Random(9)
+    base, texts = sentence(rng, 100).split(), []
+    for i in range(5 * neardup.FIRST_SLICE):
+        words = base[: rng.randint(80, 100)]
+        for at in rng.sample(range(len(words)), rng.randint(0, 5)):
+            words[at] = f"changed{rng.randrange(50)}"
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    expected = classes_by_all_pairs(texts)
+    assert 1 < len({root for _, root in expected.values()}) < len(texts)
     rows = neardup.near_duplicate_classes(docs).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(s), top(i)) for i, s in enumerate(sets)}
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == expected
 
 
 def test_nearest_vectors_match_all_products(spark):
