@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 LONG_WORD = 64  # parts; longer words take the heap
-CACHED_CHUNKS = 800_000  # white-space separated chunks kept by a Python worker
+CACHED_CHUNKS = 400_000  # white-space separated chunks kept by a Python worker
 _NONE = np.int32(2**31 - 1)
 
 
@@ -217,7 +217,7 @@ def encoder(vocabulary_json: str) -> WordPairEncoder:
     return _encoders[key]
 
 
-def slices(batch: pa.RecordBatch, column: str, size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, size: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Consecutive rows of a batch with about ``size`` bytes of text each."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     first = 0
