@@ -11,9 +11,11 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from dalens.llm import boilerplate, bpe, decontaminate, grading, neardup, personal, scoring, shards, tokenfiles, vectors
 from dalens.llm.fmindex import FMIndex
 from dalens.llm.rangecoder import packed, unpacked
+from dalens.session import materialize
 
 SYLLABLES = "ka lo mi ren tu vas po shi dor el na qui zu bra".split()
 ODD_TEXTS = [None, "", "   ", "one", "Straße ΑΣ it's 12%% é <|endoftext|>x", "a\x1cb c\n\nd", "z" * 300, "word " * 3000]
@@ -248,6 +250,25 @@ def test_boilerplate_lines_leave_their_site_only(spark):
     assert len(got) == len(rows)
 
 
+def test_copies_filling_a_third_of_a_source_keep_one_full_text(spark):
+    """Lines of copies and near copies are their text, while a notice on many different pages goes."""
+    rng = random.Random(11)
+    copied, altered = ([sentence(rng, 25) for _ in range(5)] for _ in range(2))
+    texts = ["\n".join(copied)] * 30
+    for _ in range(30):
+        lines = [line.split() for line in altered]
+        rng.choice(lines)[rng.randrange(25)] = f"changed{rng.randrange(10**6)}"
+        texts.append("\n".join(" ".join(line) for line in lines))
+    near = set(texts[30:])
+    texts += ["a notice\n" + "\n".join(sentence(rng, 25) for _ in range(3)) for _ in range(120)]
+    docs = spark.createDataFrame([(i, t, "site") for i, t in enumerate(texts)], "doc_id long, text string, source string").repartition(3)
+    cleaned = materialize(corpus_pipeline.without_repeated_lines(spark, docs, ""), "test")
+    kept = [r.text for r in corpus_pipeline.one_of_each_class(spark, cleaned, "").collect()]
+    assert kept.count("\n".join(copied)) == 1
+    assert len(near.intersection(kept)) == 1
+    assert len(kept) == 122 and not any("a notice" in t for t in kept)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, site string")
     other = spark.createDataFrame([], "item_id long, text string")
