@@ -14,26 +14,37 @@ CLASSES = 128
 ALONE = 40  # most frequent subwords, each a class of its own
 WIDTH = 16
 NEW, SEEN = 24, 32
+MOST = 30  # bound of a match between two subwords, before exp
 _ALLOWED = np.arange(SEEN)[None, :] <= np.arange(NEW)[:, None] + SEEN - NEW
 
 
-def subword_classes(ids: np.ndarray, vocabulary: int) -> np.ndarray:
-    """Class of every subword, by frequency and by the frequent subwords around it in ``ids``."""
-    counts = np.bincount(ids, minlength=vocabulary)
-    common = np.argsort(-counts, kind="stable")[:96]
+def neighbour_cells(ids: np.ndarray, common: np.ndarray, vocabulary: int) -> np.ndarray:
+    """How often each subword has each ``common`` one before it, then after it: one row per subword, flattened."""
     place = np.full(vocabulary, -1)
-    place[common] = np.arange(96)
-    table = np.zeros((vocabulary, 192), dtype=np.float32)
-    for shift, base in ((1, 0), (-1, 96)):
-        near = place[np.roll(ids, shift)]
+    place[common] = np.arange(len(common))
+    table = np.zeros((vocabulary, 2, len(common)), dtype=np.int64)
+    for side, (own, near) in enumerate(((ids[1:], ids[:-1]), (ids[:-1], ids[1:]))):
+        near = place[near]
         some = near >= 0
-        table[:, base : base + 96] = np.bincount(ids[some] * 96 + near[some], minlength=vocabulary * 96).reshape(-1, 96)
+        table[:, side] = np.bincount(own[some] * len(common) + near[some], minlength=vocabulary * len(common)).reshape(vocabulary, -1)
+    return table.ravel()
+
+
+def subword_classes(counts: np.ndarray, common: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Class of every subword, by its count and by the ``common`` subwords around it.
+
+    ``table`` has the neighbour counts, one row per subword.  Subwords that never occur
+    join the class with the most subwords, so every class is one that occurs.
+    """
     seen = np.flatnonzero(counts)
+    classes = np.full(len(counts), ALONE)
+    if not len(seen):
+        return classes
     usual = table.sum(axis=0) + 1
-    points = np.sqrt(table[seen] / np.maximum(counts[seen, None], 3)) / np.sqrt(usual / usual.sum()) ** 0.5
-    points /= np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1e-9)
+    points = np.sqrt(table[seen] / np.maximum(counts[seen, None], 3).astype(np.float32)) / np.sqrt(usual / usual.sum()) ** 0.5
+    points = (points / np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1e-9)).astype(np.float32)
     weight = counts[seen].astype(np.float64)
-    rest = CLASSES - ALONE - 1
+    rest = CLASSES - ALONE
     random = np.random.default_rng(2)
     centres = points[random.choice(len(seen), rest, p=weight / weight.sum())]
     for _ in range(12):
@@ -43,9 +54,10 @@ def subword_classes(ids: np.ndarray, vocabulary: int) -> np.ndarray:
             if own.any():
                 centres[c] = np.average(points[own], axis=0, weights=weight[own])
         centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-9)
-    classes = np.full(vocabulary, CLASSES - 1)
+    classes[:] = ALONE + np.bincount(nearest).argmax()
     classes[seen] = ALONE + nearest
-    classes[common[:ALONE]] = np.arange(ALONE)
+    alone = common[:ALONE]
+    classes[alone] = np.arange(len(alone))
     return classes
 
 
@@ -77,25 +89,28 @@ class Attention:
         e = p["e"][seen]
         last = e[:, SEEN - NEW :]
         q, k, v = last @ p["q"], e @ p["k"], e @ p["v"]
-        weight = np.exp(np.clip(q @ k.transpose(0, 2, 1) + p["r"], -30, 30)) * _ALLOWED
+        match = q @ k.transpose(0, 2, 1)
+        weight = np.exp(np.clip(match, -MOST, MOST) + p["r"]) * _ALLOWED
         weight /= weight.sum(axis=2, keepdims=True)
         mixed = weight @ v
-        h = np.concatenate([mixed, last], axis=2)
-        z = h @ p["u"] + p["b"]
-        z = np.exp(z - z.max(axis=2, keepdims=True))
-        z /= z.sum(axis=2, keepdims=True)
-        rows, columns = np.indices(wanted.shape)
+        h = np.concatenate([mixed, last], axis=2).reshape(-1, 2 * WIDTH)
+        z = (h @ p["u"] + p["b"]).reshape(*wanted.shape, CLASSES)
+        np.exp(np.clip(z, -80, 80, out=z), out=z)
+        sums = z.sum(axis=2)
+        place = np.arange(wanted.size) * CLASSES + wanted.ravel()
         total = counted.sum()
-        loss = -(np.log(z[rows, columns, wanted] + 1e-12) * counted).sum() / total
-        z[rows, columns, wanted] -= 1
-        z *= (counted / total)[:, :, None]
-        g = {"u": h.reshape(-1, 2 * WIDTH).T @ z.reshape(-1, CLASSES), "b": z.sum(axis=(0, 1))}
-        dh = z @ p["u"].T
+        loss = -(np.log(z.ravel()[place].reshape(wanted.shape) / sums + 1e-12) * counted).sum() / total
+        z *= (counted / total / sums)[:, :, None]
+        z.reshape(-1)[place] -= counted.ravel() / total
+        flat_z = z.reshape(-1, CLASSES)
+        g = {"u": h.T @ flat_z, "b": flat_z.sum(axis=0)}
+        dh = (flat_z @ p["u"].T).reshape(*wanted.shape, 2 * WIDTH)
         dmixed, dlast = dh[:, :, :WIDTH], dh[:, :, WIDTH:]
         dweight = dmixed @ v.transpose(0, 2, 1)
         dv = weight.transpose(0, 2, 1) @ dmixed
         ds = weight * (dweight - (dweight * weight).sum(axis=2, keepdims=True))
         g["r"] = ds.sum(axis=0)
+        ds *= np.abs(match) < MOST
         dq, dk = ds @ k, ds.transpose(0, 2, 1) @ q
         flat = lambda x: x.reshape(-1, WIDTH)
         g["q"], g["k"], g["v"] = flat(last).T @ flat(dq), flat(e).T @ flat(dk), flat(e).T @ flat(dv)
@@ -106,28 +121,32 @@ class Attention:
         g["e"] = one.T @ flat(de)
         return float(loss), g
 
-    def train(self, classes: np.ndarray, bounds: np.ndarray, steps: int = 700, batch: int = 96) -> float:
-        """Adam over random windows; returns the mean loss of the last steps."""
+    def train(self, classes: np.ndarray, bounds: np.ndarray, start: float = 0, stop: float = 1, least: int = 700, batch: int = 96) -> int:
+        """Adam over all windows of the texts, again and again up to ``least`` steps; returns the number of windows.
+
+        ``start`` and ``stop`` tell which part of the whole training this is; the rate falls along it.
+        """
         seen, first, end = windows(classes, bounds)
-        random, losses = np.random.default_rng(9), []
+        random = np.random.default_rng(9)
+        steps = max(least, -(-len(seen) // batch))
+        order = np.concatenate([random.permutation(len(seen)) for _ in range(-(-steps * batch // len(seen)))])
         m = {n: np.zeros_like(x) for n, x in self.p.items()}
         s = {n: np.zeros_like(x) for n, x in self.p.items()}
         for i in range(1, steps + 1):
-            pick = random.integers(0, len(seen), batch)
+            pick = order[(i - 1) * batch : i * batch]
             at = first[pick][:, None] + np.arange(NEW)
-            loss, gradients = self.step(seen[pick], classes[np.minimum(at, len(classes) - 1)], (at < end[pick][:, None]).astype(np.float32))
-            losses.append(loss)
-            rate = 0.01 * min(1, i / 30) * (1 - 0.9 * i / steps)
+            _, gradients = self.step(seen[pick], classes[np.minimum(at, len(classes) - 1)], (at < end[pick][:, None]).astype(np.float32))
+            rate = 0.01 * min(1, i / 30) * (1 - 0.9 * (start + (stop - start) * i / steps))
             for n, g in gradients.items():
                 m[n] = 0.9 * m[n] + 0.1 * g
                 s[n] = 0.98 * s[n] + 0.02 * g * g
                 self.p[n] -= (rate * (m[n] / (1 - 0.9**i)) / (np.sqrt(s[n] / (1 - 0.98**i)) + 1e-8)).astype(np.float32)
-        return float(np.mean(losses[-50:]))
+        return len(seen)
 
     def scores(self, classes: np.ndarray, bounds: np.ndarray, batch: int = 128) -> np.ndarray:
         """Natural log of P(class | before) for every subword of the texts."""
         p, out = self.p, np.zeros(len(classes), dtype=np.float32)
-        pairs = np.exp((p["e"] @ p["q"]) @ (p["e"] @ p["k"]).T).ravel()  # weight of each class for each asking class
+        pairs = np.exp(np.clip((p["e"] @ p["q"]) @ (p["e"] @ p["k"]).T, -MOST, MOST)).ravel()  # weight of each class for each asking class
         value = np.hstack([p["e"] @ p["v"], np.ones((CLASSES + 1, 1), np.float32)])  # the last column sums the weights
         near = np.exp(p["r"]) * _ALLOWED
         direct, ones = p["e"] @ p["u"][WIDTH:] + p["b"], np.ones(CLASSES, np.float32)
@@ -140,6 +159,7 @@ class Attention:
             mixed = np.matmul(weight, value[x]).reshape(-1, WIDTH + 1)
             z = (mixed[:, :WIDTH] / mixed[:, WIDTH:]) @ p["u"][:WIDTH]
             z += direct[last.ravel()]
+            np.clip(z, -80, 80, out=z)
             at = (first[i : i + batch, None] + np.arange(NEW)).ravel()
             ok = np.flatnonzero(at < np.repeat(end[i : i + batch], NEW))
             at = at[ok]

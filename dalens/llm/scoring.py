@@ -4,25 +4,32 @@ Documents are dealt into blocks.  Each block gives its distinct words with their
 training documents; the counts are summed over the whole corpus, and every block gets back
 the totals of its own words.  So what moves is one row per block and distinct word, not one
 per word of text, and no vocabulary has to fit into one place.  The same counts tell how
-often each subword occurs in the training corpus.  Only the attention layer is trained on
-a bounded sample.
+often each subword occurs in the training corpus.
+
+The attention layer learns from every training document too.  Their subwords are stored
+once, in pieces dealt to rounds.  In a round each piece trains its own copy of the weights,
+and the mean of the copies starts the next round.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dalens.llm.attention import CLASSES, Attention, subword_classes
-from dalens.llm.bpe import WordPairEncoder, encoder, slices
+from dalens.llm.attention import CLASSES, Attention, neighbour_cells, subword_classes
+from dalens.llm.bpe import encoder, slices
 from dalens.llm.words import SPACES, words_of
 from dalens.session import materialize
 
 BLOCK_ROWS = 8000
-SAMPLE_ROWS = 1500
+ROUNDS = 8
+LEAST_STEPS = 88  # of a piece in a round
+COMMON = 96  # most frequent subwords, which tell the classes of those beside them
 _END = np.uint64(0)  # stands for the end of a text among the word keys
 
 
@@ -66,13 +73,64 @@ def _block_counts(shared) -> object:
     return run
 
 
-def _trained(texts: list[str], tool: WordPairEncoder, end: int) -> tuple[np.ndarray, Attention]:
-    """Subword classes and an attention layer learned from a sample of texts."""
-    ids = [np.append(np.frombuffer(x, np.int32), end) for x in tool.encode(texts)] or [np.array([end])]
-    flat, bounds = np.concatenate(ids), np.concatenate([[0], np.cumsum([len(x) for x in ids])])
-    classes = subword_classes(flat, len(tool.tokens))
+def _piece(vocabulary, end: int) -> object:
+    """Subword ids of a piece's texts in one row, each text with its end."""
+
+    def run(table: pa.Table) -> pa.Table:
+        tool = encoder(vocabulary.value)
+        ids = []
+        for batch in table.sort_by([("id", "ascending"), ("text", "ascending")]).select(["text"]).combine_chunks().to_batches():
+            for part in slices(batch, "text", 4 << 20):
+                ids.extend(np.append(np.frombuffer(x, np.int32), np.int32(end)) for x in tool.encode(part.column(0).to_pylist()))
+        one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), pa.array(values, pa.int32()))
+        return pa.table({"round": table.column("round")[:1], "ids": one(np.concatenate(ids)), "sizes": one(np.array([len(x) for x in ids], np.int32))})
+
+    return run
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ids and text bounds of every piece."""
+    for batch in batches:
+        for ids, sizes in zip(batch.column("ids"), batch.column("sizes")):
+            yield ids.values.to_numpy(), np.concatenate([[0], np.cumsum(sizes.values.to_numpy())])
+
+
+def _trained(pieces: DataFrame, counts: np.ndarray) -> tuple[np.ndarray, Attention]:
+    """Subword classes and an attention layer learned from all pieces."""
+    context = pieces.sparkSession.sparkContext
+    common = np.argsort(-counts, kind="stable")[:COMMON]
+
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0
+        for ids, _ in _rows(batches):
+            total = total + neighbour_cells(ids, common, len(counts))
+        cells = np.flatnonzero(total)
+        if len(cells):
+            yield pa.RecordBatch.from_pydict({"cell": cells, "n": total[cells]})
+
+    found = pieces.select("ids", "sizes").mapInArrow(neighbours, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    table = np.zeros(len(counts) * 2 * COMMON, dtype=np.float32)
+    table[found.column("cell").to_numpy()] = found.column("n").to_numpy()
+    classes = subword_classes(counts, common, table.reshape(len(counts), -1))
+
     model = Attention()
-    model.train(classes[flat], bounds)
+    for i in range(ROUNDS):
+        learned = context.broadcast((classes, model.p))
+
+        def train(batches: Iterator[pa.RecordBatch], i: int = i, learned=learned) -> Iterator[pa.RecordBatch]:
+            own, weights = learned.value
+            for ids, bounds in _rows(batches):
+                copy = Attention()
+                copy.p = {n: x.copy() for n, x in weights.items()}
+                seen = copy.train(own[ids], bounds, i / ROUNDS, (i + 1) / ROUNDS, LEAST_STEPS)
+                flat = np.concatenate([x.ravel() for x in copy.p.values()]).astype(np.float64)
+                yield pa.RecordBatch.from_pydict({"place": np.arange(len(flat)), "total": flat * seen, "seen": np.full(len(flat), seen)})
+
+        copies = pieces.where(F.col("round") == i).select("ids", "sizes").mapInArrow(train, "place long, total double, seen long")
+        mean = copies.groupBy("place").agg((F.sum("total") / F.sum("seen")).alias("mean")).toArrow().sort_by("place").column("mean").to_numpy()
+        if len(mean):
+            cuts = np.cumsum([x.size for x in model.p.values()])[:-1]
+            model.p = {n: part.reshape(x.shape).astype(np.float32) for (n, x), part in zip(model.p.items(), np.split(mean, cuts))}
     return classes, model
 
 
@@ -99,12 +157,13 @@ def scored(docs: DataFrame, held_out: str, vocabulary_json: str, key: str = "doc
     subwords = words.where("subword").groupBy("word").agg(F.sum("n").alias("n")).toPandas()  # at most the vocabulary
     tool = encoder(vocabulary_json)
     end = tool.special[end_token]
-    chosen = rows.where("not held").select("id").orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS)  # ids alone are sorted and broadcast
-    sample = rows.where("not held").join(F.broadcast(chosen.distinct()), "id", "left_semi").select("id", "text").toArrow().sort_by([("id", "ascending"), ("text", "ascending")])
-    classes, model = _trained(sample.column("text").to_pylist(), tool, end)
     counts = np.zeros(len(tool.tokens))
     counts[subwords["word"]] = subwords["n"]
     counts[end] += rows.where("not held").count()
+    turn = F.pmod(F.xxhash64("id", F.lit(ROUNDS)), F.lit(ROUNDS)).cast("int")
+    texts = dealt.where("not held").select("id", "text", "block", turn.alias("round"))
+    pieces = materialize(texts.groupBy("block", "round").applyInArrow(_piece(vocabulary, end), "round int, ids array<int>, sizes array<int>"), "scoring")
+    classes, model = _trained(pieces, counts)
     inside = np.bincount(classes, counts + 0.1, minlength=CLASSES)
     share = np.log((counts + 0.1) / inside[classes]).astype(np.float32)
     learned = context.broadcast((classes, share, model.p, end, tokens, distinct))

@@ -118,6 +118,18 @@ def test_scores_beat_chance_and_baseline_is_exact(docs, texts):
         assert row.score < 0
 
 
+def test_scores_learn_from_every_training_text(spark):
+    """Two topics of equal size and form, told by the sign of a hash of the id, score alike on held-out texts."""
+    rng = random.Random(12)
+    topics = ["red blue green white black brown".split(), "north south east west left right".split()]
+    ids = spark.range(4000).selectExpr("id", "cast(xxhash64(id) > 0 as int) as topic").collect()
+    rows = [(r.id, " ".join(rng.choices(topics[r.topic], k=12)), r.id % 10 == 0, r.topic) for r in ids]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held boolean, topic int")
+    found = scoring.scored(docs, "held", bpe.vocabulary()).where("held").join(docs.select("doc_id", "topic"), "doc_id")
+    means = {r.topic: r.mean for r in found.groupBy("topic").agg({"score": "mean"}).toDF("topic", "mean").collect()}
+    assert means[1] == pytest.approx(means[0], rel=0.15)
+
+
 def test_attention_ignores_what_follows():
     from dalens.llm.attention import CLASSES, Attention
 
