@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dalens.llm import boilerplate, bpe, decontaminate, grading, neardup, personal, scoring, shards, tokenfiles, vectors
+from dalens.llm import boilerplate, bpe, chat, decontaminate, grading, neardup, personal, repeats, scoring, shards, tokenfiles, vectors
 from dalens.session import scratch_folder
 from dalens.sources.tables import read_table
 
@@ -113,3 +113,35 @@ def packed_tokens(spark: SparkSession, folder: str) -> DataFrame:
     target = scratch_folder(spark, "tokens")
     tokenfiles.write_tokens(documents(spark, folder), target, bpe.vocabulary(), end_id=1)
     return tokenfiles.ids_checksum(tokenfiles.read_tokens(spark, target)).withColumnRenamed("key", "doc_id")
+
+
+def conversation_digests(rows: DataFrame) -> DataFrame:
+    """Turns and learned text of every conversation, as digests of what its formatted text gives back."""
+    read = chat.read_back(chat.formatted(chat.conversations(rows)))
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(said, 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
+def repeat_digests(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document, the one with the greatest exponent, and digests of runs and collapsed text."""
+    found = repeats.without_repeats(docs.select("doc_id", "text"))
+    more = lambda best, run: run["length"] * best["period"] > best["length"] * run["period"]
+    best = F.aggregate("runs", F.get("runs", F.lit(0)), lambda best, run: F.when(more(best, run), run).otherwise(best))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("best", best).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.start",
+        "best.length",
+        "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )

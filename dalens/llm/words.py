@@ -1,7 +1,7 @@
 """Words of Arrow text columns as 64-bit keys, found for whole blocks of text at once.
 
-A word is a maximal run of bytes that are not separators; A-Z count as a-z.  Its
-key is a polynomial hash modulo 2**64 over random byte values, taken as a
+A word is a maximal run of bytes that are not separators; A-Z count as a-z unless asked
+otherwise.  Its key is a polynomial hash modulo 2**64 over random byte values, taken as a
 difference of running sums, so no Python object is made for a word.  Two different
 words share a key with a chance of about 2**-60.
 """
@@ -20,7 +20,8 @@ _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
 _fold = np.arange(256, dtype=np.uint8)
 _fold[65:91] += 32
-_BYTE_VALUES = np.random.default_rng(20240611).integers(1, 1 << 63, 256, dtype=np.uint64)[_fold]
+_EXACT_VALUES = np.random.default_rng(20240611).integers(1, 1 << 63, 256, dtype=np.uint64)
+_BYTE_VALUES = _EXACT_VALUES[_fold]
 
 #: Bytes that end a word: ASCII white space only.
 SPACES = np.zeros(256, dtype=bool)
@@ -81,7 +82,7 @@ def text_buffers(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.nda
     return offsets, np.frombuffer(data, dtype=np.uint8) if data is not None else np.zeros(0, np.uint8)
 
 
-def words_of(column: pa.Array | pa.ChunkedArray, separators: np.ndarray, block_bytes: int = BLOCK_BYTES) -> Iterator[Words]:
+def words_of(column: pa.Array | pa.ChunkedArray, separators: np.ndarray, block_bytes: int = BLOCK_BYTES, exact_case: bool = False) -> Iterator[Words]:
     """Words of a text column, in blocks of whole texts of about ``block_bytes``; one longer text is a block of its own."""
     offsets, data = text_buffers(column)
     first, texts = 0, len(offsets) - 1
@@ -89,11 +90,11 @@ def words_of(column: pa.Array | pa.ChunkedArray, separators: np.ndarray, block_b
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + block_bytes, side="right")) - 1)
         last = min(last, texts)
         at = offsets[first : last + 1] - offsets[first]
-        yield _words(data[offsets[first] : offsets[last]], at, separators, first)
+        yield _words(data[offsets[first] : offsets[last]], at, separators, first, _EXACT_VALUES if exact_case else _BYTE_VALUES)
         first = last
 
 
-def _words(data: np.ndarray, at: np.ndarray, separators: np.ndarray, first: int) -> Words:
+def _words(data: np.ndarray, at: np.ndarray, separators: np.ndarray, first: int, values: np.ndarray) -> Words:
     size = len(data)
     inside = np.zeros(size + 1, dtype=bool)
     np.logical_not(separators[data], out=inside[:size])
@@ -105,6 +106,6 @@ def _words(data: np.ndarray, at: np.ndarray, separators: np.ndarray, first: int)
     stop = np.flatnonzero(before & (~inside | edge))
     power, inverse = _grown(size + 1)
     sums = np.zeros(size + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * power[:size], out=sums[1:])
+    np.cumsum(values[data] * power[:size], out=sums[1:])
     keys = mixed((sums[stop] - sums[start]) * inverse[start])
     return Words(first, len(at) - 1, np.searchsorted(start, at), keys, start, stop, data, at, sums)
