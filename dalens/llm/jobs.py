@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dalens.llm import boilerplate, bpe, chat, decontaminate, grading, neardup, personal, repeats, scoring, shards, tokenfiles, vectors
+from dalens.llm import boilerplate, bpe, chat, decontaminate, grading, neardup, personal, phrases, repeats, scoring, shards, tokenfiles, vectors
 from dalens.session import scratch_folder
 from dalens.sources.tables import read_table
 
@@ -145,3 +145,8 @@ def repeat_digests(docs: DataFrame) -> DataFrame:
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
         F.sha2("text", 256).alias("collapsed_sha256"),
     )
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stand together most of all."""
+    return phrases.collocations(read_table(spark, folder, "documents").select("lang", "text"))
