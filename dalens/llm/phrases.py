@@ -29,7 +29,7 @@ from dalens.session import materialize, scratch_folder
 
 LONGEST = 4
 SHARDS = 3
-MAP_BITS = 26  # the bitmap takes 8 MB
+MAP_BITS = 25  # the bitmap takes 4 MB
 BLOCK_BYTES = 2 << 20
 SALTS = 256  # parts in which the best phrases of a language are sought first
 
@@ -49,10 +49,10 @@ def _held(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def _phrases(words: Words, salts: np.ndarray, now: np.ndarray | None, before: np.ndarray | None) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+def _phrases(words: Words, salts: np.ndarray, now: np.ndarray, before: np.ndarray | None) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """``size, place, key, head, tail`` of all occurrences that count at this step.
 
-    ``now`` and ``before`` are the bitmaps of this step and of the shard's last scan, if any.
+    ``now`` is the bitmap of this step, ``before`` that of the shard's last scan, if there was one.
     """
     text = np.repeat(np.arange(words.texts), np.diff(words.bounds))
     piece = np.cumsum(PIECE_ENDS[words.data])[words.start] + text
@@ -60,7 +60,7 @@ def _phrases(words: Words, salts: np.ndarray, now: np.ndarray | None, before: np
     if before is None:
         yield 1, np.arange(len(single)), single, single, single
     active = np.ones(len(single), dtype=bool)
-    for size in range(2, LONGEST + 1) if now is not None else ():
+    for size in range(2, LONGEST + 1):
         total = max(0, len(single) - size + 1)
         head, tail = shorter[:total], shorter[1 : total + 1]
         keys = mixed(head * np.uint64(3) + single[size - 1 :][:total] + np.uint64(size))
@@ -126,14 +126,17 @@ def frequent_phrases(docs: DataFrame, least: int, lang: str = "lang", text: str
     rows = docs.select(F.coalesce(lang, F.lit("und")).alias("lang"), F.coalesce(text, F.lit("")).alias("text"))
     rows.withColumn("shard", F.monotonically_increasing_id() % shards).write.partitionBy("shard").parquet(folder)
     stored = spark.read.schema("lang string, text string, shard int").parquet(folder)
-    maps: list[bytes | None] = [None]
-    counted: list[DataFrame] = []
+    none = bytes(1 << MAP_BITS - 3)
+    maps, counted = [none], []
+    sent = [spark.sparkContext.broadcast(none)]
     while len(maps) <= shards or maps[-1] != maps[-1 - shards]:
         step = len(counted)
-        shared = [None if bits is None else spark.sparkContext.broadcast(bits) for bits in (maps[step], maps[step - shards] or bytes(1 << MAP_BITS - 3) if step >= shards else None)]
-        found = stored.where(F.col("shard") == step % shards).select("lang", "text").mapInArrow(_scan(*shared), _COUNTED)
+        found = stored.where(F.col("shard") == step % shards).select("lang", "text").mapInArrow(_scan(sent[-1], sent[0] if step >= shards else None), _COUNTED)
         counted.append(materialize(found.groupBy(*_PHRASE).agg(F.sum("n").alias("n")), "phrases"))
         maps.append(_reached(counted, least))
+        sent.append(spark.sparkContext.broadcast(maps[-1]))
+        if step >= shards:  # no later step looks back that far
+            sent.pop(0).destroy()
     total = reduce(DataFrame.union, counted)
     words = total.where("size = 1").groupBy("lang").agg(F.sum("n").alias("n"))
     return materialize(total.groupBy(*_PHRASE).agg(F.sum("n").alias("a")).where(F.col("a") >= least), "phrases"), words
