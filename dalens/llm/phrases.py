@@ -9,7 +9,8 @@ side, and a few rounds do for what length after length would need a round each.
 Which phrases are active is told by a bitmap of fixed size over the keys of all phrases that
 have reached the threshold.  Keys that share a bit make a phrase active too early, never too
 late, and it is still counted for exactly one round: at each step a phrase counts if it is
-active now and was not yet when the shard was last scanned.  On a corpus whose frequent
+active now and was not yet when the shard was last scanned.  Counts carry nothing but keys; the
+words behind the frequent ones are looked up in one last scan.  On a corpus whose frequent
 phrases fill the bitmap, more rare phrases are counted than needed, with the same result.
 """
 
@@ -28,7 +29,7 @@ from dalens.llm.words import Words, mixed, words_of
 from dalens.session import materialize, scratch_folder
 
 LONGEST = 4
-SHARDS = 3
+SHARDS = 2
 MAP_BITS = 25  # the bitmap takes 4 MB
 BLOCK_BYTES = 2 << 20
 SALTS = 256  # parts in which the best phrases of a language are sought first
@@ -40,8 +41,9 @@ PIECE_ENDS[[*b".,;:!?", *range(10, 14)]] = True
 WORD_ENDS = PIECE_ENDS.copy()
 WORD_ENDS[[9, 32]] = True
 
-_COUNTED = "key long, head long, tail long, size int, lang string, word string, n long"
 _PHRASE = ["key", "head", "tail", "size", "lang", "word"]
+_COUNTED = "key long, n long, since int"
+_DESCRIBED = "key long, head long, tail long, size int, lang string, word string, n long"
 
 
 def _held(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -49,68 +51,95 @@ def _held(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def _phrases(words: Words, salts: np.ndarray, now: np.ndarray, before: np.ndarray | None) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """``size, place, key, head, tail`` of all occurrences that count at this step.
-
-    ``now`` is the bitmap of this step, ``before`` that of the shard's last scan, if there was one.
-    """
+def _phrases(words: Words, salts: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """``size, places, keys, heads, tails`` of all phrases of each size; a place is that of the first word."""
     text = np.repeat(np.arange(words.texts), np.diff(words.bounds))
     piece = np.cumsum(PIECE_ENDS[words.data])[words.start] + text
     single = shorter = mixed(words.keys + salts[text])
-    if before is None:
-        yield 1, np.arange(len(single)), single, single, single
-    active = np.ones(len(single), dtype=bool)
+    yield 1, np.arange(len(single)), single, single, single
     for size in range(2, LONGEST + 1):
         total = max(0, len(single) - size + 1)
         head, tail = shorter[:total], shorter[1 : total + 1]
-        keys = mixed(head * np.uint64(3) + single[size - 1 :][:total] + np.uint64(size))
-        known = _held(now, shorter) & active[: len(shorter)]  # longer phrases are active only if their parts are
-        active = known[:total] & known[1 : total + 1] & (piece[:total] == piece[size - 1 :][:total])
-        new = active if before is None else active & ~(_held(before, head) & _held(before, tail))
-        at = np.flatnonzero(new)
-        yield size, at, keys[at], head[at], tail[at]
-        shorter = keys
+        shorter = mixed(head * np.uint64(3) + single[size - 1 :][:total] + np.uint64(size))
+        at = np.flatnonzero(piece[:total] == piece[size - 1 :][:total])
+        yield size, at, shorter[at], head[at], tail[at]
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Words, np.ndarray, pa.Array]]:
+    """Blocks of words with a key and the name of each text's language."""
+    for batch in batches:
+        names = batch.column("lang").dictionary_encode()
+        salt = np.array([int.from_bytes(hashlib.blake2b(n.encode(), digest_size=8).digest()) for n in names.dictionary.to_pylist()], dtype=np.uint64)
+        for words in words_of(batch.column("text"), WORD_ENDS, BLOCK_BYTES):
+            own = names.slice(words.first, words.texts)
+            yield words, salt[own.indices.to_numpy()], own
+
+
+def _scan(step: int, shards: int, shared: list):
+    """Counts of the phrases that are active at this step, with the step since which they are.
+
+    ``shared`` holds the bitmaps of this step and of the ones before it, back to the shard's last scan.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        maps = [np.frombuffer(bits.value, dtype=np.uint8) for bits in reversed(shared)]
+        for words, salts, _ in _blocks(batches):
+            for size, _, keys, head, tail in _phrases(words, salts):
+                since = np.zeros(len(keys), dtype=np.int32)
+                if size > 1:
+                    for age, bits in enumerate(maps):
+                        both = _held(bits, head) & _held(bits, tail)
+                        if age == shards:  # counted when the shard was last scanned
+                            both = ~both
+                        else:
+                            since = np.where(both, step - age, since)
+                        if age in (0, shards):
+                            keys, head, tail, since = keys[both], head[both], tail[both], since[both]
+                elif step >= shards:
+                    continue
+                keys, first, counts = np.unique(keys, return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts), pa.array(since[first])], names=["key", "n", "since"])
+
+    return run
 
 
-def _scan(now, before):
-    """Counts of the active phrases of a shard; one row per phrase and block of text."""
+def _describe(shared):
+    """Parts of every phrase in the bitmap, once per task, and the number of words of each language (``size`` 0)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        maps = [None if shared is None else np.frombuffer(shared.value, dtype=np.uint8) for shared in (now, before)]
-        for batch in batches:
-            names = batch.column("lang").dictionary_encode()
-            salt = np.array([int.from_bytes(hashlib.blake2b(n.encode(), digest_size=8).digest()) for n in names.dictionary.to_pylist()], dtype=np.uint64)
-            kinds = names.indices.to_numpy()
-            for words in words_of(batch.column("text"), WORD_ENDS, BLOCK_BYTES):
-                own = kinds[words.first : words.first + words.texts]
-                for size, at, keys, head, tail in _phrases(words, salt[own], *maps):
-                    keys, first, counts = np.unique(keys, return_index=True, return_counts=True)
-                    none = pa.nulls(len(keys), pa.int64())
-                    columns = [pa.array(keys.view(np.int64)), none, none, pa.array(np.full(len(keys), size, np.int32)), pa.nulls(len(keys), pa.string()), pa.nulls(len(keys), pa.string()), pa.array(counts)]
-                    if size > 1:
-                        columns[1:3] = pa.array(head[first].view(np.int64)), pa.array(tail[first].view(np.int64))
-                    else:
-                        raw = words.data.tobytes().lower()  # of bytes, this changes A-Z alone
-                        place = at[first]
-                        found = [raw[a:b] for a, b in zip(words.start[place].tolist(), words.stop[place].tolist())]
-                        text = np.searchsorted(words.bounds, place, side="right") - 1
-                        columns[4:6] = names.dictionary.take(pa.array(own[text])), pa.array(found, pa.binary()).cast(pa.string())
-                    yield pa.RecordBatch.from_arrays(columns, names=[*_PHRASE, "n"])
+        bits, known = np.frombuffer(shared.value, dtype=np.uint8), np.zeros(0, dtype=np.uint64)
+        for words, salts, names in _blocks(batches):
+            total = np.bincount(names.indices.to_numpy(), np.diff(words.bounds), len(names.dictionary)).astype(np.int64)
+            none = pa.nulls(len(total), pa.int64())
+            yield pa.RecordBatch.from_arrays([none, none, none, pa.array(np.zeros(len(total), np.int32)), names.dictionary, pa.nulls(len(total), pa.string()), pa.array(total)], names=[*_PHRASE, "n"])
+            for size, at, keys, head, tail in _phrases(words, salts):
+                keys, first = np.unique(keys, return_index=True)
+                new = _held(bits, keys)
+                new[new] = ~np.isin(keys[new], known, assume_unique=True)
+                keys, first = keys[new], first[new]
+                known = np.concatenate([known, keys])
+                none = pa.nulls(len(keys), pa.int64())
+                columns = [pa.array(keys.view(np.int64)), none, none, pa.array(np.full(len(keys), size, np.int32)), pa.nulls(len(keys), pa.string()), pa.nulls(len(keys), pa.string()), none]
+                if size > 1:
+                    columns[1:3] = pa.array(head[first].view(np.int64)), pa.array(tail[first].view(np.int64))
+                else:
+                    raw, place = words.data.tobytes().lower(), at[first]  # of bytes, this changes A-Z alone
+                    found = [raw[a:b] for a, b in zip(words.start[place].tolist(), words.stop[place].tolist())]
+                    text = np.searchsorted(words.bounds, place, side="right") - 1
+                    columns[4:6] = names.dictionary.take(names.indices.take(pa.array(text))), pa.array(found, pa.binary()).cast(pa.string())
+                yield pa.RecordBatch.from_arrays(columns, names=[*_PHRASE, "n"])
 
     return run
 
 
-def _reached(counted: list[DataFrame], least: int) -> bytes:
-    """Bitmap of the phrases, short of the longest, that have reached ``least`` in all scans so far."""
-    rows = reduce(DataFrame.union, [c.where(F.col("size") < LONGEST).select("key", "n") for c in counted])
+def _bitmap(often: DataFrame, old: bytes) -> bytes:
+    """``old`` with the bits of more phrases set."""
     bit = F.shiftrightunsigned("key", 64 - MAP_BITS) + 1
-    often = rows.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     # Dealt by part first, so that each part of the bitmap is made once and not in every task.
     placed = often.select(F.bitmap_bucket_number(bit).alias("part"), F.bitmap_bit_position(bit).alias("place")).repartition("part")
-    parts = placed.groupBy("part").agg(F.bitmap_construct_agg("place").alias("bits"))
-    whole = np.zeros(1 << MAP_BITS - 3, dtype=np.uint8)
-    for part, bits in parts.collect():  # as many bytes as the bitmap has, at any input size
-        whole[(part - 1) * len(bits) : part * len(bits)] = np.frombuffer(bits, dtype=np.uint8)
+    whole = np.frombuffer(old, dtype=np.uint8).copy()
+    for part, bits in placed.groupBy("part").agg(F.bitmap_construct_agg("place")).collect():  # never more bytes than the bitmap has
+        whole[(part - 1) * len(bits) : part * len(bits)] |= np.frombuffer(bits, dtype=np.uint8)
     return whole.tobytes()
 
 
@@ -124,22 +153,26 @@ def frequent_phrases(docs: DataFrame, least: int, lang: str = "lang", text: str
     spark = docs.sparkSession
     folder = scratch_folder(spark, "phrases")
     rows = docs.select(F.coalesce(lang, F.lit("und")).alias("lang"), F.coalesce(text, F.lit("")).alias("text"))
-    rows.withColumn("shard", F.monotonically_increasing_id() % shards).write.partitionBy("shard").parquet(folder)
+    rows.withColumn("shard", F.monotonically_increasing_id() % shards).write.partitionBy("shard").option("compression", "zstd").parquet(folder)
     stored = spark.read.schema("lang string, text string, shard int").parquet(folder)
-    none = bytes(1 << MAP_BITS - 3)
-    maps, counted = [none], []
-    sent = [spark.sparkContext.broadcast(none)]
+    maps, tables = [bytes(1 << MAP_BITS - 3)], []
+    sent = [spark.sparkContext.broadcast(maps[0])]
     while len(maps) <= shards or maps[-1] != maps[-1 - shards]:
-        step = len(counted)
-        found = stored.where(F.col("shard") == step % shards).select("lang", "text").mapInArrow(_scan(sent[-1], sent[0] if step >= shards else None), _COUNTED)
-        counted.append(materialize(found.groupBy(*_PHRASE).agg(F.sum("n").alias("n")), "phrases"))
-        maps.append(_reached(counted, least))
+        step = len(tables)
+        found = stored.where(F.col("shard") == step % shards).select("lang", "text").mapInArrow(_scan(step, shards, sent), _COUNTED)
+        if tables:  # phrases in the midst of their round bring what was counted before
+            found = found.union(tables[-1].where(F.col("since") > step - shards))
+        counted = found.groupBy("key", "since").agg(F.sum("n").alias("n")).select("key", "n", "since")
+        tables.append(materialize(counted.where((F.col("since") > step + 1 - shards) | (F.col("n") >= least)), "phrases"))
+        maps.append(_bitmap(tables[-1].where(F.col("n") >= least), maps[-1]))
         sent.append(spark.sparkContext.broadcast(maps[-1]))
-        if step >= shards:  # no later step looks back that far
+        if len(sent) > shards + 1:  # no later step looks back that far
             sent.pop(0).destroy()
-    total = reduce(DataFrame.union, counted)
-    words = total.where("size = 1").groupBy("lang").agg(F.sum("n").alias("n"))
-    return materialize(total.groupBy(*_PHRASE).agg(F.sum("n").alias("a")).where(F.col("a") >= least), "phrases"), words
+    # A phrase's last count is its whole count, and its highest.
+    totals = reduce(DataFrame.union, [t.where(F.col("n") >= least) for t in tables]).groupBy("key").agg(F.max("n").alias("a"))
+    described = materialize(stored.select("lang", "text").mapInArrow(_describe(sent[-1]), _DESCRIBED).groupBy(*_PHRASE).agg(F.sum("n").alias("n")), "phrases")
+    words = described.where("size = 0").select("lang", "n")
+    return materialize(described.where("size > 0").drop("n").join(totals, "key"), "phrases"), words
 
 
 def _spelled(frequent: DataFrame) -> DataFrame:
