@@ -42,15 +42,24 @@ WORD_ENDS = PIECE_ENDS.copy()
 WORD_ENDS[[9, 32]] = True
 
 _PHRASE = ["key", "head", "tail", "size", "lang", "word"]
-_COUNTED = "key long, n long, since int"
+_COUNTED = "key long, n long, mark long"
 _DESCRIBED = "key long, head long, tail long, size int, lang string, word string, n long"
 
 
+_TURNS = (0, 32)  # a phrase's place is noted under two keys: a chance hit of both is rare
+
+
 def _held(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     at = (keys >> np.uint64(64 - MAP_BITS)).astype(np.int64)
     return (bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
 
 
+def _stamps(words: Words) -> np.ndarray:
+    """31 bits for each text of a block, told from its words."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words.keys)])
+    return mixed(sums[words.bounds[1:]] - sums[words.bounds[:-1]]) >> np.uint64(33)
+
+
 def _phrases(words: Words, salts: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """``size, places, keys, heads, tails`` of all phrases of each size; a place is that of the first word."""
     text = np.repeat(np.arange(words.texts), np.diff(words.bounds))
@@ -76,16 +85,19 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Words, np.ndarr
 
 
 def _scan(step: int, shards: int, shared: list):
-    """Counts of the phrases that are active at this step, with the step since which they are.
+    """Counts of the phrases that are active at this step.
 
+    ``mark`` holds the step since which a phrase is active and, in its low 31 bits, the stamp
+    of a text with the phrase.
     ``shared`` holds the bitmaps of this step and of the ones before it, back to the shard's last scan.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         maps = [np.frombuffer(bits.value, dtype=np.uint8) for bits in reversed(shared)]
         for words, salts, _ in _blocks(batches):
-            for size, _, keys, head, tail in _phrases(words, salts):
-                since = np.zeros(len(keys), dtype=np.int32)
+            stamp = np.repeat(_stamps(words), np.diff(words.bounds)).astype(np.int64)
+            for size, at, keys, head, tail in _phrases(words, salts):
+                since = np.zeros(len(keys), dtype=np.int64)
                 if size > 1:
                     for age, bits in enumerate(maps):
                         both = _held(bits, head) & _held(bits, tail)
@@ -94,30 +106,34 @@ def _scan(step: int, shards: int, shared: list):
                         else:
                             since = np.where(both, step - age, since)
                         if age in (0, shards):
-                            keys, head, tail, since = keys[both], head[both], tail[both], since[both]
+                            at, keys, head, tail, since = at[both], keys[both], head[both], tail[both], since[both]
                 elif step >= shards:
                     continue
                 keys, first, counts = np.unique(keys, return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts), pa.array(since[first])], names=["key", "n", "since"])
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts), pa.array(since[first] << 31 | stamp[at[first]])], names=["key", "n", "mark"])
 
     return run
 
 
-def _describe(shared):
-    """Parts of every phrase in the bitmap, once per task, and the number of words of each language (``size`` 0)."""
+def _describe(often, places):
+    """Parts of every phrase in the bitmap ``often``, and the number of words of each language (``size`` 0).
+
+    A phrase is told only where its text's stamp is the one noted in ``places``, so hardly more than once.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, known = np.frombuffer(shared.value, dtype=np.uint8), np.zeros(0, dtype=np.uint64)
+        bits, noted = (np.frombuffer(shared.value, dtype=np.uint8) for shared in (often, places))
         for words, salts, names in _blocks(batches):
             total = np.bincount(names.indices.to_numpy(), np.diff(words.bounds), len(names.dictionary)).astype(np.int64)
             none = pa.nulls(len(total), pa.int64())
             yield pa.RecordBatch.from_arrays([none, none, none, pa.array(np.zeros(len(total), np.int32)), names.dictionary, pa.nulls(len(total), pa.string()), pa.array(total)], names=[*_PHRASE, "n"])
+            stamp = np.repeat(_stamps(words), np.diff(words.bounds))
             for size, at, keys, head, tail in _phrases(words, salts):
-                keys, first = np.unique(keys, return_index=True)
-                new = _held(bits, keys)
-                new[new] = ~np.isin(keys[new], known, assume_unique=True)
-                keys, first = keys[new], first[new]
-                known = np.concatenate([known, keys])
+                some = np.flatnonzero(_held(bits, keys) & _held(bits, head) & _held(bits, tail))
+                for turn in _TURNS:
+                    some = some[_held(noted, keys[some] << np.uint64(turn) ^ stamp[at[some]] << np.uint64(33))]
+                keys, first = np.unique(keys[some], return_index=True)
+                first = some[first]
                 none = pa.nulls(len(keys), pa.int64())
                 columns = [pa.array(keys.view(np.int64)), none, none, pa.array(np.full(len(keys), size, np.int32)), pa.nulls(len(keys), pa.string()), pa.nulls(len(keys), pa.string()), none]
                 if size > 1:
@@ -155,22 +171,27 @@ def frequent_phrases(docs: DataFrame, least: int, lang: str = "lang", text: str
     rows = docs.select(F.coalesce(lang, F.lit("und")).alias("lang"), F.coalesce(text, F.lit("")).alias("text"))
     rows.withColumn("shard", F.monotonically_increasing_id() % shards).write.partitionBy("shard").option("compression", "zstd").parquet(folder)
     stored = spark.read.schema("lang string, text string, shard int").parquet(folder)
+    since = F.shiftright("mark", 31)
     maps, tables = [bytes(1 << MAP_BITS - 3)], []
     sent = [spark.sparkContext.broadcast(maps[0])]
     while len(maps) <= shards or maps[-1] != maps[-1 - shards]:
         step = len(tables)
         found = stored.where(F.col("shard") == step % shards).select("lang", "text").mapInArrow(_scan(step, shards, sent), _COUNTED)
         if tables:  # phrases in the midst of their round bring what was counted before
-            found = found.union(tables[-1].where(F.col("since") > step - shards))
-        counted = found.groupBy("key", "since").agg(F.sum("n").alias("n")).select("key", "n", "since")
-        tables.append(materialize(counted.where((F.col("since") > step + 1 - shards) | (F.col("n") >= least)), "phrases"))
+            found = found.union(tables[-1].where(since > step - shards))
+        counted = found.groupBy("key").agg(F.sum("n").alias("n"), F.min("mark").alias("mark"))
+        tables.append(materialize(counted.where((since > step + 1 - shards) | (F.col("n") >= least)), "phrases"))
         maps.append(_bitmap(tables[-1].where(F.col("n") >= least), maps[-1]))
         sent.append(spark.sparkContext.broadcast(maps[-1]))
         if len(sent) > shards + 1:  # no later step looks back that far
             sent.pop(0).destroy()
     # A phrase's last count is its whole count, and its highest.
-    totals = reduce(DataFrame.union, [t.where(F.col("n") >= least) for t in tables]).groupBy("key").agg(F.max("n").alias("a"))
-    described = materialize(stored.select("lang", "text").mapInArrow(_describe(sent[-1]), _DESCRIBED).groupBy(*_PHRASE).agg(F.sum("n").alias("n")), "phrases")
+    often = reduce(DataFrame.union, [t.where(F.col("n") >= least) for t in tables])
+    totals = materialize(often.groupBy("key").agg(F.max("n").alias("a"), F.min("mark").alias("mark")), "phrases")
+    places = [F.shiftleft("key", turn).bitwiseXOR(F.shiftleft("mark", 33)) for turn in _TURNS]
+    noted = spark.sparkContext.broadcast(_bitmap(totals.select(F.explode(F.array(*places)).alias("key")), bytes(len(maps[0]))))
+    described = stored.select("lang", "text").mapInArrow(_describe(sent[-1], noted), _DESCRIBED)
+    described = materialize(described.groupBy(*_PHRASE).agg(F.sum("n").alias("n")), "phrases")
     words = described.where("size = 0").select("lang", "n")
     return materialize(described.where("size > 0").drop("n").join(totals, "key"), "phrases"), words
 
