@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dalens.jobs.ingest import RECORDS_SQL
-from dalens.operators import history
+from dalens.operators import history, marts, staging
 from dalens.plans.refresh import CurrentState, refresh
 from dalens.session import materialize, scratch_folder
 from dalens.sources import pages as S
@@ -16,12 +16,23 @@ from dalens.sources import tables
 def _loaded(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """Staged versions of every loaded record, and the loaded runs with their start times."""
     files, runs = tables.page_files(spark, folder), tables.runs(spark, folder)
+    files = S.stored_files(files)
     reads = materialize(S.page_reads(files, runs), "page-reads")
     loaded_runs = S.run_outcomes(reads).where("loaded").select("run_id", "started_at")
     versions = history.staged_versions(S.loaded_records(files, runs, reads), runs)
     return versions, loaded_runs
 
 
+def snapshot_review_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Mart rows that each loaded run adds, removes or changes against the loaded run before it."""
+    files, runs = S.stored_files(tables.page_files(spark, folder)), tables.runs(spark, folder)
+    reads = materialize(S.page_reads(files, runs), "page-reads")
+    records = S.loaded_records(files, runs, reads)
+    apps, cats = staging.stg_applications(records, ["run_id"]), staging.stg_application_categories(records, ["run_id"])
+    loaded_runs = S.run_outcomes(reads).where("loaded").select("run_id", "started_at")
+    return history.mart_changes(loaded_runs, marts.mart_activity_by_council(apps, ["run_id"]), marts.mart_activity_by_category(apps, cats, ["run_id"]))
+
+
 def application_latest_version(spark: SparkSession, folder: str) -> DataFrame:
     """One current row per application: its latest version across loaded runs."""
     versions, _ = _loaded(spark, folder)

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dalens.functions import pages as P
 from dalens.functions.text import strip_ws
+from dalens.operators.inventory import field_inventory
 from dalens.plans import ingest as I
 from dalens.plans.versions import VersionedTable
-from dalens.session import scratch_folder
+from dalens.session import lasting_folder, scratch_folder
 from dalens.sources import pages as S
 from dalens.sources import tables
 
@@ -21,6 +22,12 @@ def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return tables.page_files(spark, folder), tables.runs(spark, folder)
 
 
+def _parsed_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The page files parsed once, for jobs that need both their facts and their records."""
+    files, runs = _inputs(spark, folder)
+    return S.stored_files(files), runs
+
+
 def scan_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every page each run must read, with its body (null when the file is absent)."""
     files, runs = _inputs(spark, folder)
@@ -38,25 +45,21 @@ def validate_pages(spark: SparkSession, folder: str) -> DataFrame:
 def page_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Per ok page read: its records, the running total of the run, and the totals reported."""
     files, runs = _inputs(spark, folder)
-    ok = S.page_reads(files, runs).where(F.col("verdict") == F.lit(P.OK))
-    so_far = Window.partitionBy("run_id").orderBy("page_number").rowsBetween(Window.unboundedPreceding, 0)
-    return ok.select(
-        "run_id",
-        "page_number",
-        "record_count",
-        F.sum("record_count").over(so_far).cast("bigint").alias("records_so_far"),
-        "total_pages",
-        "total_count",
-    )
+    return S.page_manifest(S.page_reads(files, runs))
 
 
 def flatten_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Records of every ok page read, as JSON text in page order, repeats kept."""
-    files, runs = _inputs(spark, folder)
+    files, runs = _parsed_inputs(spark, folder)
     ok = S.page_reads(files, runs).where(F.col("verdict") == F.lit(P.OK))
     return S.page_records(files, ok).select("run_id", "page_number", "position", "record")
 
 
+def landed_field_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field the landed records of each run carry, with its JSON types and how often it is filled."""
+    return field_inventory(flatten_pages(spark, folder))
+
+
 def run_history_report(spark: SparkSession, folder: str) -> DataFrame:
     """One row per run: pages expected and read, where and why it stopped, and records loaded."""
     files, runs = _inputs(spark, folder)
@@ -67,10 +70,11 @@ def run_history_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def bounded_sample(spark: SparkSession, folder: str, n: int = SAMPLE_SIZE) -> DataFrame:
     """The first n records (n clamped to 1..100) of every successful run, in source order."""
-    files, runs = _inputs(spark, folder)
+    files, runs = _parsed_inputs(spark, folder)
     reads = S.page_reads(files, runs)
-    ok_runs = S.run_outcomes(reads).where("run_ok").select("run_id")
-    ok_pages = reads.where(F.col("verdict") == F.lit(P.OK)).join(ok_runs, "run_id", "left_semi")
+    # Only the pages that hold a run's first n records are opened.
+    first = S.page_manifest(reads.where("run_ok")).where(F.col("records_so_far") - F.col("record_count") < max(1, min(SAMPLE_MAX, n)))
+    ok_pages = reads.join(first.select("run_id", "page_number"), ["run_id", "page_number"], "left_semi")
     sample = S.bounded_sample(S.page_records(files, ok_pages), n, SAMPLE_MAX)
     return sample.select("run_id", "page_number", "position", "PlanningPortalApplicationNumber", "DateLastUpdated")
 
@@ -107,13 +111,16 @@ def ingest_run(spark: SparkSession, folder: str, run_id: str | None = None) -> D
     files, runs = _inputs(spark, folder)
     run_id = run_id or latest_run_id(runs)
     root = scratch_folder(spark, "ingest")
-    return I.ingest_run(files, runs, run_id, VersionedTable(spark, f"{root}/raw"), f"{root}/archive")
+    return I.ingest_run(files, runs, run_id, VersionedTable(spark, f"{root}/raw"), f"{root}/archive", VersionedTable(spark, f"{root}/pages"))
 
 
-def raw_table_after_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw table after applying every run in start order; failed or empty runs change nothing."""
+def raw_table_after_runs(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The raw table after applying every run in start order; failed or empty runs change nothing.
+
+    The table lasts in ``root``, by default one folder per source, so a later call only reads new runs.
+    """
     files, runs = _inputs(spark, folder)
-    root = scratch_folder(spark, "raw-table")
+    root = root or lasting_folder(spark, "raw-table", folder)
     table = I.apply_runs(files, runs, VersionedTable(spark, f"{root}/raw"), VersionedTable(spark, f"{root}/progress"))
     if table is None:
         empty = S.page_records(files.limit(0), S.page_reads(files.limit(0), runs.limit(0)))
@@ -123,7 +130,7 @@ def raw_table_after_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_json_inferred(spark: SparkSession, folder: str) -> DataFrame:
     """Records of the current raw table written as JSON lines and read back with an inferred schema."""
-    files, runs = _inputs(spark, folder)
+    files, runs = _parsed_inputs(spark, folder)
     root = scratch_folder(spark, "json-load")
     table = I.apply_runs(files, runs, VersionedTable(spark, f"{root}/raw"), VersionedTable(spark, f"{root}/progress"))
     reads = S.page_reads(files, runs)

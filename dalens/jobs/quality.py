@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dalens.operators import approx, marts, normalize, profiling, quality, staging, timelines
+from dalens.operators import approx, coverage, marts, normalize, profiling, quality, staging, timelines
 from dalens.sources import tables
 
 
@@ -20,6 +20,16 @@ def _models(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     }
 
 
+def monthly_caseload_by_council(spark: SparkSession, folder: str) -> DataFrame:
+    """Applications lodged, decided and still undecided at month end, per council and month."""
+    return coverage.monthly_caseload(tables.applications(spark, folder))
+
+
+def coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches of months since July 2021 without any lodgement, per council."""
+    return coverage.coverage_gaps(tables.applications(spark, folder))
+
+
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """Null counts of every column the data tests require to be filled."""
     return quality.check_not_null(_models(spark, folder))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from dalens.functions.ordering import with_row_order
 from dalens.functions.staging import cents, strict_timestamp_ntz
+from dalens.operators.marts import MART_MEASURES
 
 NUMBER = "PlanningPortalApplicationNumber"
 
@@ -127,3 +128,26 @@ def snapshot_diff(versions: DataFrame, loaded_runs: DataFrame) -> DataFrame:
     return both.select("run_id", "previous_run_id", "application_number", change.alias("change")).where(
         F.col("change").isNotNull()
     )
+
+
+def mart_changes(loaded_runs: DataFrame, council: DataFrame, category: DataFrame) -> DataFrame:
+    """What each loaded run changes in the marts, compared with the loaded run before it.
+
+    ``loaded_runs`` has ``run_id, started_at``; the marts carry a ``run_id`` each.  Every mart row
+    is read once as its run's new value and once as the next run's old one; rows of equal keys,
+    null equal to null, then meet in one grouping.
+    """
+    # One narrow row per loaded run.
+    order = Window.orderBy("started_at", "run_id")
+    runs = loaded_runs.select("run_id", F.lag("run_id").over(order).alias("previous"), F.lead("run_id").over(order).alias("next"))
+    keys = ["mart", "council_name", "development_type", "application_status", "application_type"]
+    none = F.lit(None).cast("string")
+    rows = council.withColumns({"mart": F.lit("council"), "development_type": none}).unionByName(category.withColumns({"mart": F.lit("category"), "application_type": none}))
+    rows = rows.select("run_id", *keys, F.struct(*MART_MEASURES).alias("values")).join(runs, "run_id")
+    none = F.lit(None).cast(rows.schema["values"].dataType)
+    new = rows.where("previous is not null").select("run_id", F.col("previous").alias("previous_run_id"), *keys, none.alias("old"), F.col("values").alias("new"))
+    old = rows.where("next is not null").select(F.col("next").alias("run_id"), F.col("run_id").alias("previous_run_id"), *keys, F.col("values").alias("old"), none.alias("new"))
+    both = new.unionByName(old).groupBy("run_id", "previous_run_id", *keys).agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(~F.col("old").eqNullSafe(F.col("new")), "changed")
+    values = [F.col(f"{side}.{m}").alias(f"{side}_{m}") for m in MART_MEASURES for side in ("old", "new")]
+    return both.withColumn("change", change).where("change is not null").select("run_id", "previous_run_id", *keys, "change", *values)

@@ -4,10 +4,15 @@ Both marts report application counts, the total and average development cost
 over non-null costs (null, not zero, when a group has none) and the latest
 update.  Money is summed in cents as decimals and only then given as doubles,
 so totals are exact and independent of summation order.
+
+With ``by`` (``["run_id"]``, say) one pass builds a mart for each value of those columns,
+which then lead its rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,20 +35,21 @@ def _money_measures(total: Column, costed: Column) -> list[Column]:
     ]
 
 
-def mart_activity_by_council(apps: DataFrame) -> DataFrame:
+def mart_activity_by_council(apps: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per (council, status, type) of staged rows, null keys forming groups.
 
     ``application_count`` counts rows.  Spark aggregates partially on the map
     side, so a council holding a large share of rows is combined before the
     shuffle.
     """
-    agg = apps.groupBy(*COUNCIL_MART_KEYS).agg(
+    agg = apps.groupBy(*by, *COUNCIL_MART_KEYS).agg(
         F.count(F.lit(1)).alias("application_count"),
         F.sum("development_cost").alias("_total"),
         F.count("development_cost").alias("_costed"),
         F.max("date_last_updated").alias("latest_source_updated_at"),
     )
     return agg.select(
+        *by,
         *COUNCIL_MART_KEYS,
         "application_count",
         *_money_measures(F.col("_total"), F.col("_costed")),
@@ -51,7 +57,7 @@ def mart_activity_by_council(apps: DataFrame) -> DataFrame:
     )
 
 
-def mart_activity_by_category(apps: DataFrame, cats: DataFrame) -> DataFrame:
+def mart_activity_by_category(apps: DataFrame, cats: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per (council, category, status) over categories joined to staged rows.
 
     ``application_count`` counts distinct application numbers; cost measures
@@ -68,7 +74,7 @@ def mart_activity_by_category(apps: DataFrame, cats: DataFrame) -> DataFrame:
     number = F.col("application_number")
     records = (
         apps.where(number.isNotNull())
-        .groupBy("application_number", "council_name", "application_status")
+        .groupBy(*by, "application_number", "council_name", "application_status")
         .agg(
             F.sum("development_cost").alias("_cost_sum"),
             F.count("development_cost").alias("_cost_n"),
@@ -77,17 +83,18 @@ def mart_activity_by_category(apps: DataFrame, cats: DataFrame) -> DataFrame:
     )
     listed = (
         cats.where(number.isNotNull())
-        .groupBy("application_number", "development_type")
+        .groupBy(*by, "application_number", "development_type")
         .agg(F.count(F.lit(1)).alias("_listed"))
     )
-    pairs = listed.join(records, "application_number", "inner")
-    agg = pairs.groupBy(*CATEGORY_MART_KEYS).agg(
+    pairs = listed.join(records, [*by, "application_number"], "inner")
+    agg = pairs.groupBy(*by, *CATEGORY_MART_KEYS).agg(
         F.count(F.lit(1)).alias("application_count"),
         F.sum(F.col("_cost_sum") * F.col("_listed")).alias("_total"),
         F.sum(F.col("_cost_n") * F.col("_listed")).alias("_costed"),
         F.max("_latest").alias("latest_source_updated_at"),
     )
     return agg.select(
+        *by,
         *CATEGORY_MART_KEYS,
         "application_count",
         *_money_measures(F.col("_total"), F.col("_costed")),

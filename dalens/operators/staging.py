@@ -7,6 +7,8 @@ nor drops rows: the data tests downstream exist to find what they would hide.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,25 +43,26 @@ def staged_columns(strict: bool = True) -> list[Column]:
     ]
 
 
-def stg_applications(raw: DataFrame) -> DataFrame:
+def stg_applications(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One typed row per raw record, repeats included.
 
     A non-null ``DateLastUpdated`` that is not a timestamp fails the job, as a
-    strict cast would.
+    strict cast would.  Columns named in ``by`` lead the row.
     """
-    return raw.select(*staged_columns())
+    return raw.select(*by, *staged_columns())
 
 
-def stg_application_categories(raw: DataFrame) -> DataFrame:
+def stg_application_categories(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per element of each record's category list.
 
     A null or empty list gives no row; repeated elements and null numbers are
-    kept.  Only two nested columns are read from storage.
+    kept.  Only two nested columns are read from storage.  Columns named in ``by`` lead the row.
     """
     return raw.select(
+        *by,
         F.col("PlanningPortalApplicationNumber").alias("application_number"),
         F.explode("DevelopmentType").alias("_category"),
-    ).select("application_number", F.col("_category.DevelopmentType").alias("development_type"))
+    ).select(*by, "application_number", F.col("_category.DevelopmentType").alias("development_type"))
 
 
 def join_categories_applications(cats: DataFrame, apps: DataFrame) -> DataFrame:

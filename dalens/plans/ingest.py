@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dalens.functions.ordering import broadcast_if_small
 from dalens.plans.versions import VersionedTable
 from dalens.session import materialize, read_if_present
 from dalens.schemas import RAW_FIELDS
@@ -69,26 +70,36 @@ def replace_raw_table(records: DataFrame, outcome, raw_table: VersionedTable, no
 
 
 def ingest_run(
-    page_files: DataFrame, runs: DataFrame, run_id: str, raw_table: VersionedTable, archive_root: str
+    page_files: DataFrame, runs: DataFrame, run_id: str, raw_table: VersionedTable, archive_root: str, page_log: VersionedTable | None = None
 ) -> DataFrame:
     """Archive, validate and load one run; the loaded records, or no rows when the run fails.
 
     Steps: archive the run's bodies untouched; derive its page verdicts and
-    manifest from narrow per-page facts; replace the raw table with the run's
+    manifest, kept in ``page_log`` as its parts ``verdicts`` and ``manifest``; replace the raw table with the run's
     records only if every page read was ok and at least one record exists.
     """
     one_run = runs.where(F.col("run_id") == F.lit(run_id))
     files = page_files.where(F.col("run_id") == F.lit(run_id))
     if not is_archived(files, archive_root):
         land_raw_pages(files, archive_root)
-    reads = S.page_reads(files, one_run)
+    parsed = S.stored_files(files)
+    reads = materialize(S.page_reads(parsed, one_run), "page-reads")
+    if page_log is not None:
+        log_pages(reads, page_log, run_id)
     outcome = S.run_outcomes(reads).first()
-    empty = page_files.sparkSession.createDataFrame([], S.page_records(files, reads).select(*RECORD_COLUMNS).schema)
-    if not replace_raw_table(S.loaded_records(files, one_run, reads), outcome, raw_table, note=run_id):
+    empty = page_files.sparkSession.createDataFrame([], S.page_records(parsed, reads).select(*RECORD_COLUMNS).schema)
+    if not replace_raw_table(S.loaded_records(parsed, one_run, reads), outcome, raw_table, note=run_id):
         return empty
     return raw_table.read()
 
 
+def log_pages(reads: DataFrame, page_log: VersionedTable, note: str = "") -> None:
+    """Keep the verdict of every page read and the manifest of the ok ones, both or neither."""
+    version = page_log.stage(reads.select("run_id", "page_number", "verdict", "run_ok"), part="verdicts")
+    page_log.stage(S.page_manifest(reads), version, "manifest")
+    page_log.commit(version, note)
+
+
 def apply_runs(page_files: DataFrame, runs: DataFrame, raw_table: VersionedTable, progress: VersionedTable) -> DataFrame | None:
     """Bring the raw table up to date with every run, in start order; returns the current table.
 
@@ -100,6 +111,7 @@ def apply_runs(page_files: DataFrame, runs: DataFrame, raw_table: VersionedTable
     spark = runs.sparkSession
     done = progress.read()
     pending = runs if done is None else runs.join(done.select("run_id"), "run_id", "left_anti")
+    page_files = S.stored_files(page_files if done is None else page_files.join(broadcast_if_small(done.select("run_id")), "run_id", "left_anti"))
     reads = materialize(S.page_reads(page_files, pending), "page-reads")
     outcomes = S.run_outcomes(reads).cache()
     try:

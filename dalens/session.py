@@ -8,6 +8,7 @@ no folder configured gets a fresh private folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -39,6 +40,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}/{uuid.uuid4().hex}"
 
 
+def lasting_folder(spark: SparkSession, purpose: str, source: str) -> str:
+    """A folder that stays the same for one purpose and one source of data, so that jobs can resume.
+
+    It lies in the configured ``spark.checkpoint.dir`` itself, which outlives the session.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    root = configured.rstrip("/") if configured else checkpoint_root(spark)
+    return f"{root}/{purpose}/{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once as Parquet under the checkpoint root and read it back.
 

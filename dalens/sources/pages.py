@@ -6,13 +6,13 @@ first page that is not ok (the run fails) or after the first page whose
 number reaches the ``TotalPages`` it reports.  Files past that page, and
 files of other runs, are never read.
 
-The work is split so that page bodies are not shuffled by key:
-``file_facts`` parses every candidate body once to narrow facts (verdict,
-reported totals, record count); the small per-run reading extent is derived
-from those facts; ``page_records`` then re-reads only the pages inside the
-extent and explodes their records where they were read.  The only movement
-of bodies is a round-robin spread of an input read in fewer splits than
-there are cores.
+A body is parsed once, where it is read, and never takes part in a join.
+``parsed_files`` turns each file into narrow facts (verdict, reported totals,
+record count) and, where records are wanted, its record array; jobs that need
+both write them once with ``stored_files``.  The facts give each run's reading
+extent, and ``page_records`` explodes the arrays of the pages inside it.  The
+only movement of bodies is a round-robin spread of an input read in fewer
+splits than there are cores.
 """
 
 from __future__ import annotations
@@ -21,7 +21,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dalens.functions import pages as P
+from dalens.functions.ordering import broadcast_if_small
 from dalens.schemas import RAW_FIELDS
+from dalens.session import materialize
 
 
 def run_plan(runs: DataFrame) -> DataFrame:
@@ -53,40 +55,48 @@ def spread_for_parsing(page_files: DataFrame) -> DataFrame:
     return page_files.repartition(cores)
 
 
-def candidate_pages(page_files: DataFrame, runs: DataFrame) -> DataFrame:
-    """Files a run may read: its own kind of file, numbered within 1..pages_limit."""
-    plan = run_plan(runs).select("run_id", "mode", "pages_limit")
-    files = spread_for_parsing(page_files).select(
-        "run_id",
-        "file_name",
-        P.page_of_file(F.col("file_name"), F.col("page_number")).alias("page_number"),
-        "body",
-    )
-    kind_matches = P.is_sample_file(F.col("file_name")) == (F.col("mode") == F.lit(P.SAMPLE_MODE))
-    # No run reads past the page cap, so files beyond it are dropped before the
-    # join: however many pages a run landed, at most the cap reach it.
-    capped = files.where(F.col("page_number").between(F.lit(1), F.lit(P.PAGE_CAP)))
-    return capped.join(plan, "run_id", "inner").where(
-        kind_matches & F.col("page_number").between(F.lit(1), F.col("pages_limit"))
-    )
+def parsed_files(page_files: DataFrame, with_records: bool = False) -> DataFrame:
+    """One row per file a run could read: its page, verdict, reported totals and record count.
 
-
-def file_facts(page_files: DataFrame, runs: DataFrame) -> DataFrame:
-    """One narrow row per candidate file: verdict, reported totals and record count."""
+    With ``with_records`` the file's records follow as variants.  No run reads past the
+    page cap, so files beyond it are left out before they are parsed.
+    """
     P.accept_repeated_members(page_files.sparkSession)
+    page = P.page_of_file(F.col("file_name"), F.col("page_number"))
+    files = spread_for_parsing(page_files.where(page.between(F.lit(1), F.lit(P.PAGE_CAP))))
     parsed = P.parse_body(F.col("body"))
     apps = P.application_list(parsed)
-    return candidate_pages(page_files, runs).select(
+    return files.select(
         "run_id",
-        "page_number",
+        page.alias("page_number"),
         "file_name",
         P.page_verdict(F.col("body"), parsed, apps).alias("verdict"),
         P.reported_total(parsed, "TotalPages").alias("total_pages"),
         P.reported_total(parsed, "TotalCount").alias("total_count"),
         F.size(apps).cast("bigint").alias("record_count"),
+        *([apps.alias("records")] if with_records else []),
     )
 
 
+def stored_files(page_files: DataFrame) -> DataFrame:
+    """``parsed_files`` with records, written once, so that facts and records come from one parse; stored files stay as they are."""
+    if "records" in page_files.columns:
+        return page_files
+    return materialize(parsed_files(page_files, with_records=True), "parsed-pages")
+
+
+def file_facts(page_files: DataFrame, runs: DataFrame) -> DataFrame:
+    """One narrow row per file a run may read: its own kind of file, numbered within 1..pages_limit.
+
+    ``page_files`` are landed files or the result of ``stored_files``.
+    """
+    parsed = page_files if "verdict" in page_files.columns else parsed_files(page_files)
+    facts = parsed.select("run_id", "page_number", "file_name", "verdict", "total_pages", "total_count", "record_count")
+    kind_matches = P.is_sample_file(F.col("file_name")) == (F.col("mode") == F.lit(P.SAMPLE_MODE))
+    plan = run_plan(runs).select("run_id", "mode", "pages_limit")
+    return facts.join(plan, "run_id").where(kind_matches & (F.col("page_number") <= F.col("pages_limit"))).drop("mode", "pages_limit")
+
+
 def page_facts(facts: DataFrame) -> DataFrame:
     """One row per (run, page) from per-file facts; where two files claim a page, the first by name wins.
 
@@ -150,6 +160,19 @@ def reads_from_facts(facts: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def page_manifest(reads: DataFrame) -> DataFrame:
+    """Per ok page read: its records, the running total of the run, and the totals reported."""
+    so_far = Window.partitionBy("run_id").orderBy("page_number").rowsBetween(Window.unboundedPreceding, 0)
+    return reads.where(F.col("verdict") == F.lit(P.OK)).select(
+        "run_id",
+        "page_number",
+        "record_count",
+        F.sum("record_count").over(so_far).cast("bigint").alias("records_so_far"),
+        "total_pages",
+        "total_count",
+    )
+
+
 def run_outcomes(reads: DataFrame) -> DataFrame:
     """One row per run: limit, extent, failure, record count and whether it loaded."""
     out = reads.groupBy("run_id", "started_at", "pages_limit", "pages_read", "failed_page", "run_ok").agg(
@@ -162,20 +185,15 @@ def run_outcomes(reads: DataFrame) -> DataFrame:
 def page_records(page_files: DataFrame, pages: DataFrame) -> DataFrame:
     """Records of the given pages, one row per Application element.
 
-    ``pages`` names the files to read (run_id, page_number, file_name); it is
-    small, one row per page.  Columns: run_id, page_number, file_name,
-    position (0-based within the page), record (the element as JSON text) and
-    the typed fields.
+    ``page_files`` are landed files or the result of ``stored_files``; ``pages`` names the
+    files to read (run_id, page_number, file_name), one row per page.  Columns: run_id,
+    page_number, file_name, position (0-based within the page), record (the element as
+    JSON text) and the typed fields.
     """
-    P.accept_repeated_members(page_files.sparkSession)
+    stored = page_files if "records" in page_files.columns else parsed_files(page_files, with_records=True)
     chosen = pages.select("run_id", "page_number", "file_name")
-    bodies = spread_for_parsing(page_files.select("file_name", "body")).join(chosen, "file_name", "inner")
-    elements = bodies.select(
-        "run_id",
-        "page_number",
-        "file_name",
-        F.posexplode(P.application_list(P.parse_body(F.col("body")))).alias("position", "_element"),
-    )
+    arrays = stored.where(F.col("record_count") > 0).select("file_name", "records").join(broadcast_if_small(chosen), "file_name")
+    elements = arrays.select("run_id", "page_number", "file_name", F.posexplode("records").alias("position", "_element"))
     return elements.select(
         "run_id",
         "page_number",
@@ -201,7 +219,9 @@ def bounded_sample(records: DataFrame, n: int = 50, max_n: int = 100) -> DataFra
 
 def loaded_records(page_files: DataFrame, runs: DataFrame, reads: DataFrame | None = None) -> DataFrame:
     """Records of every run that read all its pages cleanly and found at least one record."""
-    reads = page_reads(page_files, runs) if reads is None else reads
+    if reads is None:
+        page_files = stored_files(page_files)
+        reads = page_reads(page_files, runs)
     loaded_runs = run_outcomes(reads).where("loaded").select("run_id")
     ok_pages = reads.where(F.col("verdict") == F.lit(P.OK)).join(loaded_runs, "run_id", "left_semi")
     return page_records(page_files, ok_pages)
