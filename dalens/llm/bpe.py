@@ -28,8 +28,11 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from dalens.llm.memory import emptied_after_tasks, tidy
+
 LONG_WORD = 64  # parts; longer words take the heap
-CACHED_CHUNKS = 400_000  # white-space separated chunks kept by a Python worker
+CACHED_BYTES = 24 << 20  # of white-space separated chunks and their ids kept by a Python worker
+ENTRY_BYTES = 200  # of a kept chunk besides its text and ids
 _NONE = np.int32(2**31 - 1)
 
 
@@ -47,7 +50,7 @@ def byte_characters() -> list[str]:
 
 
 class WordPairEncoder:
-    """Encodes and decodes with one vocabulary; keeps what it has encoded, up to a fixed number of chunks."""
+    """Encodes and decodes with one vocabulary; keeps what it has encoded, up to a fixed number of bytes."""
 
     def __init__(self, vocabulary_json: str):
         spec = json.loads(vocabulary_json)
@@ -73,6 +76,7 @@ class WordPairEncoder:
             shown[number] = token
         self.tokens = pa.array(shown)
         self.kept: dict[str, bytes] = {}
+        self.held = 0  # bytes of what is kept
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Merge rank of each pair of parts, or a number above all ranks."""
@@ -158,17 +162,23 @@ class WordPairEncoder:
                 out[pieces[i]] = row.tobytes()
         return out
 
+    def forget(self) -> None:
+        """Keep nothing."""
+        self.kept.clear()
+        self.held = 0
+
     def learn(self, chunks: set[str]) -> None:
         """Encode chunks that are not kept yet."""
         new = list(chunks - self.kept.keys())
-        if len(self.kept) + len(new) > CACHED_CHUNKS:
-            self.kept.clear()
+        if self.held > CACHED_BYTES:
+            self.forget()
             new = list(chunks)
         # One by one: the library lowers each character by itself, without the rule for a final sigma.
         split = [self.pieces.findall(unicodedata.normalize("NFC", c).replace("Σ", "σ").lower()) for c in new]
         ids = self.encode_pieces(list({p for found in split for p in found}))
         for chunk, found in zip(new, split):
             self.kept[chunk] = ids[found[0]] if len(found) == 1 else b"".join([ids[p] for p in found])
+            self.held += ENTRY_BYTES + 4 * len(chunk) + len(self.kept[chunk])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, as the bytes of 32-bit integers."""
@@ -181,7 +191,7 @@ class WordPairEncoder:
             for p, words in zip(parts[i], text):
                 if p not in self.special:
                     waiting.update(words)
-            if len(waiting) > CACHED_CHUNKS // 4 or i == len(chunks) - 1:
+            if ENTRY_BYTES * len(waiting) > CACHED_BYTES or i == len(chunks) - 1:
                 self.learn(waiting)
                 get = self.kept.__getitem__
                 for k in range(ready, i + 1):
@@ -217,7 +227,13 @@ def encoder(vocabulary_json: str) -> WordPairEncoder:
     return _encoders[key]
 
 
-def slices(batch: pa.RecordBatch, column: str, size: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+@emptied_after_tasks
+def _forget_all() -> None:
+    for tool in _encoders.values():
+        tool.forget()
+
+
+def slices(batch: pa.RecordBatch, column: str, size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Consecutive rows of a batch with about ``size`` bytes of text each."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     first = 0
@@ -247,7 +263,7 @@ def encoded_and_decoded(docs: DataFrame, vocabulary_json: str, text: str = "text
                 columns = [*[batch.column(c) for c in kept], lists, *([tool.decode(lists)] if decoded else [])]
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
-    return docs.select(*kept, text).mapInArrow(run, schema)
+    return docs.select(*kept, text).mapInArrow(tidy(run), schema)
 
 
 def id_lists(found: list[bytes]) -> pa.ListArray:

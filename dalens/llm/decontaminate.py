@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dalens.llm.fmindex import FMIndex
+from dalens.llm.memory import tidy
 from dalens.llm.words import PUNCTUATION, Words, words_of
 
 BENCHMARK_BLOCK = 20_000  # items searched in one pass over the documents
@@ -123,9 +124,9 @@ def with_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, text:
     for block in range(blocks):
         part = questions.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toArrow()
         shared = docs.sparkSession.sparkContext.broadcast((part.column("item").combine_chunks(), part.column("text").combine_chunks()))
-        out = out.mapInArrow(_finder(shared, window, text, schema.names), schema)
+        out = out.mapInArrow(tidy(_finder(shared, window, text, schema.names)), schema)
     if cut:
-        out = out.mapInArrow(_cutter(text), schema)
+        out = out.mapInArrow(tidy(_cutter(text)), schema)
     return out
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dalens.llm.memory import tidy
 from dalens.llm.words import SPACES, Words, mixed, words_of
 
 BITS = 19
@@ -164,4 +165,4 @@ def graded(docs: DataFrame, grader: Grader, text: str = "text", expected: str =
             above = model.above(np.concatenate(scores))
             yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in kept], pa.array(above.sum(axis=1)), pa.array(above[:, -1])], names=schema.names)
 
-    return docs.select(*kept).mapInArrow(run, schema)
+    return docs.select(*kept).mapInArrow(tidy(run), schema)

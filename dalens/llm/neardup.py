@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from dalens.functions.ordering import broadcast_if_small
 from dalens.llm.components import components
+from dalens.llm.memory import tidy
 from dalens.llm.words import SPACES, mixed, words_of
 from dalens.session import materialize
 
@@ -159,7 +160,7 @@ def _linked(pairs: DataFrame, docs: DataFrame, measured: DataFrame, size: int, p
     nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     owners = measured.where("n > 0").groupBy("node").agg(F.min("id").alias("id")).join(nodes, "node", "left_semi").select("id").distinct()
     texts = docs.join(broadcast_if_small(materialize(owners, "neardup")), "id", "left_semi").select("text")
-    sets = materialize(texts.mapInArrow(_sets(size), "node long, keys array<long>"), "neardup")
+    sets = materialize(texts.mapInArrow(tidy(_sets(size)), "node long, keys array<long>"), "neardup")
     both = pairs.join(sets.select(F.col("node").alias("a"), F.col("keys").alias("x")), "a").join(sets.select(F.col("node").alias("b"), F.col("keys").alias("y")), "b")
     shared = F.size(F.array_intersect("x", "y"))
     return materialize(both.where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b"), "neardup")
@@ -208,12 +209,12 @@ def near_duplicate_classes(docs: DataFrame, size: int = 5, percent: int = 80, ke
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    made = materialize(docs.mapInArrow(_measured(size), "id long, n long, node long, part int, counts binary"), "neardup")
+    made = materialize(docs.mapInArrow(tidy(_measured(size)), "id long, n long, node long, part int, counts binary"), "neardup")
     measured = made.where("part is null").select("id", "n", "node")
     parts = made.where("part is not null").select("part", "counts").groupBy("part").applyInPandas(_summed, "part int, counts binary").toPandas()
     counts = spark.sparkContext.broadcast(b"".join(parts.sort_values("part")["counts"]))  # 16 MB at any input size
     named = docs.where("id is not null")
-    posted = materialize(named.select("text").mapInArrow(_posted(counts, size, percent), "token long, node long, rule long"), "neardup")
+    posted = materialize(named.select("text").mapInArrow(tidy(_posted(counts, size, percent)), "token long, node long, rule long"), "neardup")
 
     # Prefix shingles of one node only, by far the most, can link nothing.
     common = posted.groupBy("token").agg(F.min("node").alias("first"), F.max("node").alias("last"), F.count(F.lit(1)).alias("nodes")).where("first <> last")

@@ -15,7 +15,7 @@ import zlib
 import numpy as np
 
 BLOCK = 4096
-LANES = 2048  # blocks coded side by side
+LANES = 1024  # blocks coded side by side
 _TOTAL_BITS, _RATE = 15, 4
 # The 64-bit range is refilled above _BOTTOM, which lasts for two digits.
 _TOP, _BOTTOM, _ALL = np.uint64(1 << 48), np.uint64(1 << 32), np.uint64((1 << 64) - 1)

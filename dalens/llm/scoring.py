@@ -26,7 +26,7 @@ from dalens.llm.bpe import encoder, slices
 from dalens.llm.words import SPACES, words_of
 from dalens.session import materialize
 
-BLOCK_ROWS = 8000
+BLOCK_BYTES = 12 << 20  # of texts that one task holds together; a longer text stands alone
 ROUNDS = 8
 LEAST_STEPS = 88  # of a piece in a round
 COMMON = 96  # most frequent subwords, which tell the classes of those beside them
@@ -145,7 +145,7 @@ def scored(docs: DataFrame, held_out: str, vocabulary_json: str, key: str = "doc
     ``held_out`` as true.  Repeated rows are scored, and learned from, one by one.
     """
     rows = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"), F.coalesce(F.col(held_out), F.lit(True)).alias("held"))
-    blocks = rows.count() // BLOCK_ROWS + 1
+    blocks = (rows.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0) // BLOCK_BYTES + 1
     dealt = rows.withColumn("trains", F.when(F.col("held"), 0).otherwise(1)).withColumn("block", F.pmod(F.xxhash64("id", F.octet_length("text")), F.lit(blocks)))
     context = docs.sparkSession.sparkContext
     vocabulary = context.broadcast(vocabulary_json)

@@ -17,10 +17,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from dalens.llm.bpe import CACHED_CHUNKS, slices, spaced
+from dalens.llm.bpe import slices, spaced
+from dalens.llm.memory import emptied_after_tasks, tidy
 from dalens.llm.rangecoder import BLOCK, LANES, packed, unpacked
 
 SEGMENT_IDS = BLOCK * LANES
+CACHED_CHUNKS = 100_000  # kept by a Python worker: some 20 MB
 
 
 class LibraryEncoder:
@@ -51,6 +53,14 @@ class LibraryEncoder:
 
 
 _encoders: dict[int, LibraryEncoder] = {}
+
+
+@emptied_after_tasks
+def _forget_all() -> None:
+    for tool in _encoders.values():
+        tool.kept.clear()
+
+
 _SEGMENT = "part int, segment int, keys array<long>, lengths array<long>, blocks array<binary>, checksums array<long>"
 
 
@@ -92,7 +102,7 @@ def write_tokens(docs: DataFrame, folder: str, vocabulary_json: str, end_id: int
             yield row()
 
     ordered = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).repartitionByRange("key").sortWithinPartitions("key", F.crc32("text"))
-    ordered.withColumn("part", F.spark_partition_id()).mapInArrow(run, _SEGMENT).write.mode("errorifexists").parquet(folder)
+    ordered.withColumn("part", F.spark_partition_id()).mapInArrow(tidy(run), _SEGMENT).write.mode("errorifexists").parquet(folder)
 
 
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,8 +129,8 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
                 for first in range(0, len(ends), 1000):
                     yield table.slice(first, 1000)
 
-    found = stored.select("part", "segment", "keys", "lengths", "blocks", "checksums").mapInArrow(run, "part int, segment int, key long, inner long, ids array<int>")
-    return found.join(F.broadcast(starts), ["part", "segment"]).select("key", (F.col("first") + F.col("inner")).alias("start"), "ids")  # one row per 8 million ids
+    found = stored.select("part", "segment", "keys", "lengths", "blocks", "checksums").mapInArrow(tidy(run), "part int, segment int, key long, inner long, ids array<int>")
+    return found.join(F.broadcast(starts), ["part", "segment"]).select("key", (F.col("first") + F.col("inner")).alias("start"), "ids")  # one row per 4 million ids
 
 
 def ids_checksum(docs: DataFrame) -> DataFrame:

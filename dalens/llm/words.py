@@ -14,6 +14,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+from dalens.llm.memory import emptied_after_tasks
+
 BLOCK_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -53,6 +55,11 @@ class Words(NamedTuple):
         return some, mixed((self.sums[start + size] - self.sums[start]) * _powers[1][start] + np.uint64(size))
 
 
+@emptied_after_tasks
+def _shrink() -> None:
+    _powers[:] = [np.ones(1, dtype=np.uint64), np.ones(1, dtype=np.uint64)]
+
+
 def _grown(size: int) -> tuple[np.ndarray, np.ndarray]:
     if len(_powers[0]) < size:
         for i, base in enumerate((_BASE, _BASE_INVERSE)):
