@@ -23,7 +23,7 @@ from dalens.llm.memory import tidy
 from dalens.llm.words import PUNCTUATION, Words, words_of
 
 BENCHMARK_BLOCK = 20_000  # items searched in one pass over the documents
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 class Phrases:
