@@ -30,6 +30,16 @@ def coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return coverage.coverage_gaps(tables.applications(spark, folder))
 
 
+def cost_band_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Applications per development category and band of cost."""
+    return profiling.cost_bands(tables.applications(spark, folder))
+
+
+def storeys_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Applications per application type and number of storeys."""
+    return profiling.storeys_profile(tables.applications(spark, folder))
+
+
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """Null counts of every column the data tests require to be filled."""
     return quality.check_not_null(_models(spark, folder))

@@ -9,6 +9,7 @@ lists.  Each profile is one aggregation pass over the raw table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Window
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from dalens.functions.dates import date_format_label, parse_calendar_date
 from dalens.functions.ordering import broadcast_if_small
 from dalens.functions.text import is_blank, normal_form
-from dalens.functions.staging import lenient_timestamp_ntz
+from dalens.functions.staging import cents, lenient_timestamp_ntz
 from dalens.operators.timelines import MANDATE_DATE
 
 NUMBER = "PlanningPortalApplicationNumber"
@@ -300,3 +301,24 @@ def first_extract_checklist(raw: DataFrame, enumerations: DataFrame) -> DataFram
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def cost_bands(raw: DataFrame, bounds: Sequence[int] = (0, 10_000, 100_000, 1_000_000, 10_000_000, 100_000_000)) -> DataFrame:
+    """``development_type, cost_band, applications``: records per listed category and band of cost.
+
+    A band is named by its lower bound in dollars, which belongs to it; null costs are ``missing``
+    and those of zero or less ``non_positive``.  A record counts once for each distinct category it
+    lists, and under null if it lists none.
+    """
+    cost = cents(F.col("CostOfDevelopment"))
+    band = F.when(cost.isNull(), "missing").when(cost <= 0, "non_positive")
+    for bound in sorted(bounds, reverse=True):
+        band = band.when(cost >= bound, str(bound))
+    listed = F.array_distinct(F.transform("DevelopmentType", lambda c: c["DevelopmentType"]))
+    return raw.select(F.explode_outer(listed).alias("development_type"), band.alias("cost_band")).groupBy("development_type", "cost_band").agg(F.count(F.lit(1)).alias("applications"))
+
+
+def storeys_profile(raw: DataFrame) -> DataFrame:
+    """``application_type, number_of_storeys, applications, share`` per type and value, nulls included."""
+    counts = raw.groupBy(F.col("ApplicationType").alias("application_type"), F.col("NumberOfStoreys").alias("number_of_storeys")).agg(F.count(F.lit(1)).alias("applications"))
+    return counts.withColumn("share", F.col("applications") / F.sum("applications").over(Window.partitionBy("application_type")))
