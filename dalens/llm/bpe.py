@@ -18,7 +18,6 @@ import heapq
 import json
 import os
 import re
-import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +26,8 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
+from tokenizers import Regex, Tokenizer
+from tokenizers.pre_tokenizers import Split
 
 from dalens.llm.memory import emptied_after_tasks, tidy
 
@@ -56,8 +57,11 @@ class WordPairEncoder:
         spec = json.loads(vocabulary_json)
         model, vocab = spec["model"], spec["model"]["vocab"]
         suffix = model["end_of_word_suffix"]
-        pattern = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
+        split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
+        pattern = split["pattern"]["Regex"]
         self.pieces = regex.compile(pattern)
+        self.normalizer = Tokenizer.from_str(vocabulary_json).normalizer
+        self.splitter = Split(Regex(pattern), split["behavior"].lower(), split["invert"])
         characters = byte_characters()
         self.inner = np.array([vocab[c] for c in characters], dtype=np.int32)
         self.final = np.array([vocab[c + suffix] for c in characters], dtype=np.int32)
@@ -167,14 +171,23 @@ class WordPairEncoder:
         self.kept.clear()
         self.held = 0
 
+    def pieces_of(self, chunk: str) -> list[str]:
+        """The words of a chunk without white space.
+
+        Beyond ASCII the vocabulary's own rules decide, as versions of Unicode differ in
+        what they count as a letter and how they lower it.
+        """
+        if chunk.isascii():
+            return self.pieces.findall(chunk.lower())
+        return [piece for piece, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(chunk))]
+
     def learn(self, chunks: set[str]) -> None:
         """Encode chunks that are not kept yet."""
         new = list(chunks - self.kept.keys())
         if self.held > CACHED_BYTES:
             self.forget()
             new = list(chunks)
-        # One by one: the library lowers each character by itself, without the rule for a final sigma.
-        split = [self.pieces.findall(unicodedata.normalize("NFC", c).replace("Σ", "σ").lower()) for c in new]
+        split = [self.pieces_of(c) for c in new]
         ids = self.encode_pieces(list({p for found in split for p in found}))
         for chunk, found in zip(new, split):
             self.kept[chunk] = ids[found[0]] if len(found) == 1 else b"".join([ids[p] for p in found])

@@ -53,6 +53,14 @@ def test_encoding_matches_library_and_decodes(docs, texts):
         assert row.decoded == library.decode(want, skip_special_tokens=False)
 
 
+def test_encoding_of_every_character_matches_library():
+    vocabulary = bpe.vocabulary()
+    texts = [f"a{chr(c)}B {chr(c)}" for c in range(1, 0x20000) if not 0xD800 <= c < 0xE000]
+    found = bpe.WordPairEncoder(vocabulary).encode(texts)
+    wanted = Tokenizer.from_str(vocabulary).encode_batch(texts, add_special_tokens=False)
+    assert [t for t, ids, want in zip(texts, found, wanted, strict=True) if np.frombuffer(ids, np.int32).tolist() != want.ids] == []
+
+
 def test_packed_files_return_every_id_in_order(docs, texts, tmp_path, spark):
     vocabulary, folder = bpe.vocabulary(), str(tmp_path / "packed")
     tokenfiles.write_tokens(docs, folder, vocabulary, end_id=1)
