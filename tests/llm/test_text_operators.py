@@ -204,12 +204,12 @@ def test_benchmark_passages_are_cut(spark):
     assert found[5, 11].text == ". end" and found[5, 0].text == ""
 
 
-def classes_by_all_pairs(texts):
+def classes_by_all_pairs(texts, size=5, percent=80):
     """Shingle count and least linked position of every text, by comparing each with each."""
     sets = []
     for text in texts:
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-        sets.append({tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set())
+        sets.append({tuple(words[i : i + size]) for i in range(max(1, len(words) - size + 1))} if words else set())
     root = list(range(len(texts)))
 
     def top(i):
@@ -219,15 +219,24 @@ def classes_by_all_pairs(texts):
 
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
-            if a and b and 100 * len(a & b) >= 80 * len(a | b):
+            if a and b and 100 * len(a & b) >= percent * len(a | b):
                 low, high = sorted((top(i), top(j)))
                 root[high] = low
     return {i: (len(s), top(i)) for i, s in enumerate(sets)}
 
 
-def test_near_duplicate_classes_match_all_pairs(docs, texts):
-    rows = neardup.near_duplicate_classes(docs).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == classes_by_all_pairs(texts)
+@pytest.mark.parametrize(("size", "percent"), [(5, 80), (4, 85)])
+def test_near_duplicate_classes_match_all_pairs(docs, texts, size, percent):
+    rows = neardup.near_duplicate_classes(docs, size, percent).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == classes_by_all_pairs(texts, size, percent)
+
+
+def test_marks_never_differ_in_more_bits_than_sets_in_shingles():
+    rng = np.random.default_rng(5)
+    keys = rng.integers(0, 2**63, 400, dtype=np.uint64)
+    for changed in (0, 1, 7, 60, 200):
+        differing = neardup.set_marks(keys[changed:]) ^ neardup.set_marks(keys[: len(keys) - changed])
+        assert sum(int(x).bit_count() for x in differing.view(np.uint64)) <= 2 * changed
 
 
 def test_near_duplicate_classes_of_one_large_group(spark):
