@@ -532,10 +532,10 @@ nodes AS (
   UNION SELECT field_name, code_value FROM da_enumerations WHERE field_name IN {_FIELDS}),
 edges AS (
   SELECT field_name AS field, {_nf('code_value')} AS a, {_nf('maps_to')} AS b
-  FROM da_enumerations WHERE maps_to IS NOT NULL AND field_name IN {_FIELDS}
+  FROM da_enumerations WHERE (field_name, maps_to) IN (SELECT (field, raw_value) FROM nodes)
   UNION
   SELECT field_name, {_nf('maps_to')}, {_nf('code_value')}
-  FROM da_enumerations WHERE maps_to IS NOT NULL AND field_name IN {_FIELDS}),
+  FROM da_enumerations WHERE (field_name, maps_to) IN (SELECT (field, raw_value) FROM nodes)),
 reach(field, src, dst) AS (
   SELECT field, a, a FROM edges
   UNION

@@ -8,6 +8,7 @@ import duckdb
 import pytest
 
 from dalens.jobs import quality as jobs
+from dalens.operators import normalize
 
 WS = "[\\s\\u00a0\\u2000-\\u200b\\u202f\\u205f\\u3000\\ufeff\\x1c-\\x1f\\x85]"
 
@@ -174,7 +175,7 @@ def test_synonym_clusters(spark, data):
     for field, value in nodes:
         union((field, value), (field, "#" + nf(value)))
     for f, c, m in enums:
-        if m is not None and f in fields:
+        if (f, m) in nodes:
             union((f, "#" + nf(c)), (f, "#" + nf(m)))
     members = defaultdict(list)
     for node in nodes:
@@ -190,6 +191,14 @@ def test_synonym_clusters(spark, data):
     assert got == want
 
 
+def test_synonyms_of_no_value_link_nothing(spark):
+    raw = spark.createDataFrame([("aa", None, None)], "ApplicationStatus string, ApplicationType string, DevelopmentType array<struct<DevelopmentType:string>>")
+    codes = [("ApplicationStatus", "aa", "zz"), ("ApplicationStatus", "bb", "zz"), ("ApplicationStatus", "cc", "bb")]
+    enums = spark.createDataFrame(codes, "field_name string, code_value string, maps_to string")
+    got = {r["raw_value"]: r["cluster_value"] for r in normalize.value_synonym_clusters(raw, enums).collect()}
+    assert got == {"aa": "aa", "bb": "bb", "cc": "bb"}
+
+
 def test_estimates_within_bounds(spark, data):
     folder, rows, _ = data
     meta = jobs.approx_snapshot_metadata(spark, folder).first()
