@@ -22,8 +22,8 @@ from dalens.session import materialize
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
-def with_row_order(df: DataFrame, order: Sequence[Column], name: str = "row_order") -> DataFrame:
-    """``df`` plus a 1-based int column ``name`` giving each row's position in ``order``.
+def with_row_order(df: DataFrame, order: Sequence[Column], name: str = "row_order", kind: str = "int") -> DataFrame:
+    """``df`` plus a 1-based column ``name`` of type ``kind`` giving each row's position in ``order``.
 
     ``order`` should be a total order (ties make positions among tied rows
     arbitrary, though still consecutive and unique).
@@ -40,7 +40,7 @@ def with_row_order(df: DataFrame, order: Sequence[Column], name: str = "row_orde
     local = F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), _ROW_BITS)
     return (
         tagged.join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.col("_offset") + local + 1).cast("int"))
+        .withColumn(name, (F.col("_offset") + local + 1).cast(kind))
         .drop("_part", "_mono", "_offset")
     )
 

@@ -275,7 +275,7 @@ def _date_sql(column: str) -> str:
     return _DATE.format(t=_TRIM.format(c=column))
 
 
-_DATED = f"""
+DATED_SQL = f"""
 dated AS (SELECT *, {_date_sql('LodgementDate')} AS lodged, {_date_sql('DeterminationDate')} AS decided,
                  Council.CouncilName AS council_label
           FROM da_applications),
@@ -286,7 +286,7 @@ reasons AS (SELECT *, CASE WHEN lodged IS NULL THEN 'missing_lodgement' WHEN dec
 """
 
 PROFILE_DATE_ORDERING_SQL = f"""
-WITH {_DATED}
+WITH {DATED_SQL}
 SELECT COUNT(*) FILTER (WHERE lodged IS NOT NULL AND decided IS NOT NULL AND decided < lodged) AS decided_before_lodged,
        COUNT(*) FILTER (WHERE lodged IS NULL AND decided IS NOT NULL) AS decision_without_lodgement,
        COUNT(*) FILTER (WHERE lodged IS NOT NULL AND decided IS NULL) AS lodgement_without_decision,
@@ -296,32 +296,32 @@ FROM dated
 """
 
 DECISION_TIMELINE_SQL = f"""
-WITH {_DATED}
+WITH {DATED_SQL}
 SELECT PlanningPortalApplicationNumber AS application_number, lodged AS lodgement_date, decided AS decision_date,
        days AS decision_days
 FROM reasons WHERE reason = 'valid'
 """
 
 TIMELINE_EXCLUSIONS_SQL = f"""
-WITH {_DATED}
+WITH {DATED_SQL}
 SELECT reason, COUNT(*) AS records FROM reasons GROUP BY 1
 """
 
 VOLUME_BY_PERIOD_SQL = f"""
-WITH {_DATED}
+WITH {DATED_SQL}
 SELECT CAST(date_trunc('month', lodged) AS DATE) AS period_start, council_label AS dimension_value, COUNT(*) AS applications
 FROM dated WHERE lodged IS NOT NULL GROUP BY ALL
 """
 
 TIMELINE_BY_DIMENSION_SQL = f"""
-WITH {_DATED}
+WITH {DATED_SQL}
 SELECT council_label AS dimension_value, COUNT(*) AS records, AVG(days) AS mean_days,
        CAST(quantile_cont(days, 0.5) AS DOUBLE) AS median_days
 FROM reasons WHERE reason = 'valid' GROUP BY 1
 """
 
 COUNCIL_TIMELINE_REPORT_SQL = f"""
-WITH {_DATED}
+WITH {DATED_SQL}
 SELECT council_label AS council_name,
        COUNT(*) FILTER (WHERE reason = 'valid') AS valid,
        COUNT(*) FILTER (WHERE reason = 'missing_lodgement') AS missing_lodgement,
@@ -333,14 +333,14 @@ FROM reasons GROUP BY 1
 """
 
 CATEGORY_VOLUME_BY_PERIOD_SQL = f"""
-WITH {_DATED}, listed AS (SELECT lodged, UNNEST(DevelopmentType).DevelopmentType AS category FROM dated
+WITH {DATED_SQL}, listed AS (SELECT lodged, UNNEST(DevelopmentType).DevelopmentType AS category FROM dated
                           WHERE lodged IS NOT NULL)
 SELECT CAST(date_trunc('month', lodged) AS DATE) AS period_start, category AS dimension_value, COUNT(*) AS applications
 FROM listed GROUP BY ALL
 """
 
 DWELLINGS_BY_COUNCIL_MONTH_SQL = f"""
-WITH {_DATED}
+WITH {DATED_SQL}
 SELECT council_label AS council_name, CAST(date_trunc('month', lodged) AS DATE) AS month_start,
        COUNT(*) AS applications, COUNT(NumberOfNewDwellings) AS reporting,
        CAST(SUM(NumberOfNewDwellings) AS BIGINT) AS new_dwellings
@@ -348,14 +348,14 @@ FROM dated WHERE lodged IS NOT NULL GROUP BY ALL
 """
 
 MONTHLY_VOLUME_BY_COUNCIL_SQL = f"""
-WITH {_DATED}
+WITH {DATED_SQL}
 SELECT council_label AS council_name, CAST(date_trunc('month', lodged) AS DATE) AS month_start, COUNT(*) AS applications,
        CAST(date_trunc('month', lodged) AS DATE) < DATE '2021-07-01' AS before_cutoff
 FROM dated WHERE lodged IS NOT NULL GROUP BY ALL
 """
 
 PROFILE_COVERAGE_SQL = f"""
-WITH {_DATED}
+WITH {DATED_SQL}
 SELECT council_label AS council_name, COUNT(*) AS records, MIN(lodged) AS first_lodged, MAX(lodged) AS last_lodged,
        MIN(TRY_CAST(DateLastUpdated AS TIMESTAMP)) AS first_updated, MAX(TRY_CAST(DateLastUpdated AS TIMESTAMP)) AS last_updated,
        COUNT(*) FILTER (WHERE lodged < DATE '2021-07-01') AS lodged_before,

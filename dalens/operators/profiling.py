@@ -62,6 +62,22 @@ def profile_duplicates(raw: DataFrame) -> DataFrame:
     )
 
 
+def repeated_number_causes(raw: DataFrame) -> DataFrame:
+    """Which columns differ between rows that share an application number, and for how many numbers.
+
+    ``differing_columns`` names them in table order, joined by commas; it is empty where all
+    rows of a number are copies.  Columns are compared by a 64-bit hash of their value written
+    as JSON, which tells null, empty and nested nulls apart, so long values stay out of the
+    shuffle and a number on very many rows is combined before it.
+    """
+    others = [c for c in raw.columns if c != NUMBER]
+    written = [F.xxhash64(F.to_json(F.struct(F.col(c)), {"ignoreNullFields": "false"})).alias(c) for c in others]
+    hashed = raw.where(F.col(NUMBER).isNotNull()).select(NUMBER, *written)
+    numbers = hashed.groupBy(NUMBER).agg(F.count(F.lit(1)).alias("_rows"), *[(F.min(c) != F.max(c)).alias(c) for c in others]).where("_rows > 1")
+    differing = F.concat_ws(",", *[F.when(F.col(c), F.lit(c)) for c in others])
+    return numbers.groupBy(differing.alias("differing_columns")).agg(F.count(F.lit(1)).alias("numbers"), F.sum("_rows").alias("row_count"))
+
+
 # Fields the measures and dimensions depend on, with how to read each.
 NULL_RATE_FIELDS = [
     NUMBER,

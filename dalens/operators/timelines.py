@@ -13,7 +13,7 @@ so its memory grows with the range of spans, not with the rows of a group.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dalens.functions.dates import parse_calendar_date
@@ -186,3 +186,66 @@ def dwellings_by_council_month(raw: DataFrame) -> DataFrame:
         F.count(dwellings).alias("reporting"),
         F.sum(dwellings).cast("bigint").alias("new_dwellings"),
     )
+
+
+def decision_time_curve(raw: DataFrame) -> DataFrame:
+    """Share of applications still undecided by days since lodgement, per application type.
+
+    ``raw`` is taken as seen on the day of its latest update; without one there are no rows.
+    A record decided by then has the age of its decision, any other its age on that day, at
+    which it drops out of view undecided.  Each day with decisions multiplies the share by the
+    part of records of at least that age that it left undecided.  Records without lodgement,
+    lodged later or decided before lodgement are left out.
+
+    Records are first counted per type and day, so what is ordered has a row per day at most.
+    """
+    seen = F.lit(raw.agg(F.max(F.col("DateLastUpdated").try_cast("timestamp_ntz")).cast("date")).first()[0]).cast("date")
+    known = with_timeline(raw).where((F.col("lodgement_date") <= seen) & (F.col("timeline_reason") != NEGATIVE))
+    is_decided = F.coalesce(F.col("decision_date") <= seen, F.lit(False))
+    age = F.datediff(F.when(is_decided, F.col("decision_date")).otherwise(seen), "lodgement_date")
+    days = known.groupBy(F.col("ApplicationType").alias("application_type"), age.alias("age_days")).agg(F.count(F.lit(1)).alias("_records"), F.count_if(is_decided).alias("decided"))
+    by_type = Window.partitionBy("application_type")
+    at_risk = days.withColumn("at_risk", F.sum("_records").over(by_type.orderBy(F.desc("age_days")))).where("decided > 0")
+    left = F.product(1 - F.col("decided") / F.col("at_risk")).over(by_type.orderBy("age_days"))
+    return at_risk.select("application_type", "age_days", "at_risk", "decided", left.alias("undecided_share"))
+
+
+def volumes_and_timelines(raw: DataFrame, grain: str = "month", cutoff: str = MANDATE_DATE) -> DataFrame:
+    """Volumes and decision timelines by council, category and lodgement period, with every total.
+
+    A record counts once per distinct category, under null if it lists none, and once in
+    totals over categories.  ``all_councils``, ``all_categories`` and ``all_periods`` tell a
+    total from a group of null values.
+
+    Records are first counted per group and number of days, so totals and exact medians
+    are taken from counts and no group is held whole.
+    """
+    names = F.array_distinct(F.col("DevelopmentType.DevelopmentType"))
+    listed = F.when(F.size(names) > 0, names).otherwise(F.array(F.lit(None).cast("string")))
+    entry = lambda name, total: F.struct(name.alias("development_type"), F.lit(total).alias("all_categories"))
+    entries = F.concat(F.transform(listed, lambda name: entry(name, False)), F.array(entry(F.lit(None).cast("string"), True)))
+    rows = with_timeline(raw).select(
+        F.col("Council.CouncilName").alias("council_name"),
+        period_start(F.col("lodgement_date"), grain).alias("period_start"),
+        F.coalesce(F.col("lodgement_date") < F.lit(cutoff).cast("date"), F.lit(False)).alias("early"),
+        "timeline_reason",
+        F.when(F.col("timeline_reason") == VALID, F.col("decision_days")).alias("days"),
+        F.explode(entries).alias("category"),
+    )
+    keys = ["council_name", "development_type", "period_start", "all_categories"]
+    counted = rows.select("*", "category.*").groupBy(*keys, "early", "timeline_reason", "days").agg(F.count(F.lit(1)).alias("n"))
+    kept = ["development_type", "all_categories"]
+    sets = [[*kept, "council_name", "period_start"], [*kept, "council_name"], [*kept, "period_start"], kept]
+    n = F.col("n")
+    of = lambda condition: F.coalesce(F.sum(F.when(condition, n)), F.lit(0))
+    totals = counted.groupingSets(sets, *keys).agg(
+        F.grouping("council_name").cast("boolean").alias("all_councils"),
+        F.grouping("period_start").cast("boolean").alias("all_periods"),
+        F.sum("n").alias("applications"),
+        of(F.col("early")).alias("lodged_before_cutoff"),
+        *[of(F.col("timeline_reason") == reason).alias(reason) for reason in [VALID, *REASONS]],
+        (F.sum(F.col("days") * n) / F.sum(F.when(F.col("days").isNotNull(), n))).alias("mean_days"),
+        F.percentile("days", F.lit(0.5), n).alias("median_days"),
+    )
+    flags = ["all_councils", "all_categories", "all_periods"]
+    return totals.select(*keys[:3], *flags, "applications", "lodged_before_cutoff", VALID, *REASONS, "mean_days", "median_days")
