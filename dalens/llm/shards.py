@@ -2,7 +2,8 @@
 
 Each group (equal texts, say) is a vector of its measures.  The next group, largest
 first, goes to the shard where the dot product of that vector with the shard's
-residual capacity is highest.
+residual capacity is highest.  Then groups of the fullest shard are moved to an emptier one,
+or swapped with its groups, while that evens out the shards, their first measure above all.
 
 Only a bounded summary is packed in one place.  Groups above a fixed part of a shard's
 capacity are packed by themselves; their number has a bound, as together they cannot
@@ -23,6 +24,8 @@ from dalens.session import materialize
 
 BUNDLES = 8192
 LARGE_PART = 64  # groups above 1/64 of a shard are packed by themselves
+FIRST_MEASURE = 100.0  # weight of the first measure against each other one when shards are evened out
+EVEN = 1e-4  # of a shard's share; a difference in the first measure not worth another move
 SLICES = 256  # of a shard, for numbering its rows in parallel
 
 
@@ -35,7 +38,36 @@ def placed(demands: np.ndarray, shards: int) -> np.ndarray:
     for i in np.argsort(-need.max(axis=1), kind="stable"):
         out[i] = best = int((residual @ need[i]).argmax())
         residual[best] -= need[i]
-    return out
+    return evened(need, out, shards)
+
+
+def evened(need: np.ndarray, shard: np.ndarray, shards: int) -> np.ndarray:
+    """``shard`` after moves and swaps out of the fullest shard, each of which lowers the weighted sum of squared loads.
+
+    ``need`` holds each row's measures as parts of one shard's share.
+    """
+    weight = np.ones(need.shape[1])
+    weight[0] = FIRST_MEASURE
+    load = np.stack([np.bincount(shard, column, shards) for column in need.T], axis=1)
+    nothing = np.zeros((1, need.shape[1]))
+    open_ones = np.arange(shards)  # a shard that no exchange helps, such as one filled by a single row, is left as it is
+    while len(open_ones) > 1 and np.ptp(load[open_ones, 0]) > EVEN:
+        *others, full = open_ones[np.argsort(load[open_ones, 0], kind="stable")]
+        leaving = np.flatnonzero(shard == full)
+        for other in others:
+            coming = np.flatnonzero(shard == other)
+            moved = np.concatenate([need[leaving], nothing])[:, None] - np.concatenate([need[coming], nothing])[None]
+            change = (moved * (moved - (load[full] - load[other]))) @ weight
+            a, b = np.unravel_index(change.argmin(), change.shape)
+            if change[a, b] < -EVEN**2:
+                load[full] -= moved[a, b]
+                load[other] += moved[a, b]
+                shard[leaving[a : a + 1]] = other
+                shard[coming[b : b + 1]] = full
+                break
+        else:
+            open_ones = open_ones[open_ones != full]
+    return shard
 
 
 def in_shards(rows: DataFrame, key: str, group: str, measures: Sequence[str], shards: int) -> DataFrame:
