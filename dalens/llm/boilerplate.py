@@ -7,7 +7,8 @@ counts a line once, however often it repeats it.
 Copies of a text are one page, and so are near copies: their lines are the text itself,
 not boilerplate.  Near copies are told by sketches, the least hash of a text's word
 shingles in each of a few bins.  Only texts with a line that is common among distinct
-texts need one.
+texts need one.  Pages that merely share a long menu have like sketches too; they are told
+from near copies by their other lines, whose pairs of words near copies share as well.
 
 Counts combine on the map side, so a site with a large share of the pages and a line
 on most of them are reduced before any shuffle.  The texts move once, joined to the
@@ -21,7 +22,8 @@ from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
 BINS = 32
-ALIKE = 0.7  # share of equal bins from which two texts are one page
+ALIKE = 0.7  # share of equal bins from which two texts may be one page
+OWN_SHARED = 0.3  # share of word pairs outside common lines from which they are; unrelated prose shares a few in a hundred
 
 
 def _lines(text: Column) -> Column:
@@ -53,6 +55,25 @@ def _near_copies(texts: DataFrame) -> DataFrame:
     return alike.groupBy("site_key", "text_key").agg(F.max_by("first.text_key", F.struct("equal", "first.text_key")).alias("first_key"))
 
 
+def _pairs(words: Column) -> Column:
+    """Hashes of the distinct pairs of neighbours in an array of words."""
+    return F.array_distinct(F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, 2, F.size(words)), lambda a, b: F.xxhash64(a, b)))
+
+
+def _sharing_own_lines(copies: DataFrame, texts: DataFrame, holding: DataFrame) -> DataFrame:
+    """Those of ``copies`` whose lines outside ``holding`` (a text's common lines) are mostly in the other text too."""
+    keys = ["site_key", "text_key"]
+    named = copies.select("site_key", F.explode(F.array("text_key", "first_key")).alias("text_key")).distinct()
+    distinct = texts.join(named, keys, "left_semi").groupBy(*keys).agg(F.first("text").alias("text"))
+    shared = holding.join(copies, keys, "left_semi").groupBy(*keys).agg(F.collect_set("line_key").alias("common"))
+    own = F.filter(_lines(F.col("text")), lambda line: ~F.array_contains("common", F.xxhash64(line)))
+    words = distinct.join(shared, keys, "left").select(*keys, F.split("text", "\\s+").alias("all"), F.split(F.array_join(own, " "), "\\s+").alias("own"))
+    followers = words.select(*keys, _pairs(F.col("own")).alias("own")).join(copies, keys)
+    leaders = words.select("site_key", F.col("text_key").alias("first_key"), _pairs(F.col("all")).alias("all"))
+    found = F.size(F.array_intersect("own", "all")) >= OWN_SHARED * F.size("own")
+    return followers.join(leaders, ["site_key", "first_key"]).where(found).select(*keys, "first_key")
+
+
 def common_lines(pages: DataFrame, site: str, text: str, max_ratio: float, min_pages: int) -> DataFrame:
     """``site_key, line_key`` of lines on more than ``max_ratio`` and at least ``min_pages`` of a site's pages."""
     keyed = _keyed(pages, site, text)
@@ -64,7 +85,8 @@ def common_lines(pages: DataFrame, site: str, text: str, max_ratio: float, min_p
     # then pass that did not before.  So every line on enough texts is counted again.
     maybe = counts.select("site_key", "line_key")
     holding = held.join(maybe, ["site_key", "line_key"], "left_semi")
-    copies = _near_copies(keyed.join(holding.select("site_key", "text_key").distinct(), ["site_key", "text_key"], "left_semi"))
+    texts = keyed.join(holding.select("site_key", "text_key").distinct(), ["site_key", "text_key"], "left_semi")
+    copies = _sharing_own_lines(_near_copies(texts), texts, holding)
     fewer = copies.groupBy("site_key").agg(F.count(F.lit(1)).alias("copies"))
     pages_held = holding.join(copies, ["site_key", "text_key"], "left").select("site_key", "line_key", F.coalesce("first_key", "text_key").alias("page_key"))
     again = pages_held.groupBy("site_key", "line_key").agg(F.count_distinct("page_key").alias("pages"))

@@ -298,6 +298,25 @@ def test_copies_filling_a_third_of_a_source_keep_one_full_text(spark):
     assert len(kept) == 122 and not any("a notice" in t for t in kept)
 
 
+def test_long_menus_leave_pages_with_little_text_of_their_own(spark):
+    rng = random.Random(12)
+    menu = "\n".join(sentence(rng, 30) for _ in range(10))
+    own = [sentence(rng, 40) for _ in range(400)]
+    rows = [(i, f"{menu}\n{text}" if i % 2 else text, "site") for i, text in enumerate(own)]
+    pages = spark.createDataFrame(rows, "doc_id long, text string, site string").repartition(3)
+    assert [r.text for r in boilerplate.without_boilerplate(pages, "site").orderBy("doc_id").collect()] == own
+
+
+def test_shards_differ_by_few_bytes():
+    rng = np.random.default_rng(3)
+    size = rng.lognormal(6, 1, 1000).astype(int) + 16.0
+    need = np.stack([size, size // 5, np.ones(1000)], axis=1)
+    load = np.bincount(shards.placed(need, 40), size, 40)
+    assert np.ptp(load) < 0.001 * load.mean()
+    alone = np.array([[1000.0, 1.0]] + [[10.0, 1.0]] * 90)  # one row above a shard's share
+    assert sorted(np.bincount(shards.placed(alone, 4), alone[:, 0], 4)) == [300, 300, 300, 1000]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, site string")
     other = spark.createDataFrame([], "item_id long, text string")
