@@ -298,6 +298,13 @@ def test_copies_filling_a_third_of_a_source_keep_one_full_text(spark):
     assert len(kept) == 122 and not any("a notice" in t for t in kept)
 
 
+def test_rows_without_id_stay_once_for_each_text(spark):
+    text = sentence(random.Random(13), 20)
+    docs = spark.createDataFrame([(1, text), (2, text), (None, text), (None, text), (None, "other"), (None, None)], "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.one_of_each_class(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(1, text), (None, text), (None, "other"), (None, None)], key=str)
+
+
 def test_long_menus_leave_pages_with_little_text_of_their_own(spark):
     rng = random.Random(12)
     menu = "\n".join(sentence(rng, 30) for _ in range(10))
