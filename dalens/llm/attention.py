@@ -18,16 +18,19 @@ MOST = 30  # bound of a match between two subwords, before exp
 _ALLOWED = np.arange(SEEN)[None, :] <= np.arange(NEW)[:, None] + SEEN - NEW
 
 
-def neighbour_cells(ids: np.ndarray, common: np.ndarray, vocabulary: int) -> np.ndarray:
-    """How often each subword has each ``common`` one before it, then after it: one row per subword, flattened."""
+def add_neighbours(table: np.ndarray, ids: np.ndarray, common: np.ndarray, vocabulary: int) -> None:
+    """Add to ``table`` how often each subword has each ``common`` one before it, then after it.
+
+    ``table`` has one row per subword, flattened.  Only cells that occur are touched, so a
+    piece of text costs memory for itself, not for another table.
+    """
     place = np.full(vocabulary, -1)
     place[common] = np.arange(len(common))
-    table = np.zeros((vocabulary, 2, len(common)), dtype=np.int64)
     for side, (own, near) in enumerate(((ids[1:], ids[:-1]), (ids[:-1], ids[1:]))):
         near = place[near]
         some = near >= 0
-        table[:, side] = np.bincount(own[some] * len(common) + near[some], minlength=vocabulary * len(common)).reshape(vocabulary, -1)
-    return table.ravel()
+        cells, times = np.unique((own[some].astype(np.int64) * 2 + side) * len(common) + near[some], return_counts=True)
+        table[cells] += times
 
 
 def subword_classes(counts: np.ndarray, common: np.ndarray, table: np.ndarray) -> np.ndarray:

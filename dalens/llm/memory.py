@@ -16,6 +16,15 @@ def emptied_after_tasks(clear: Callable[[], None]) -> Callable[[], None]:
     return clear
 
 
+def _give_back() -> None:
+    for clear in _caches:
+        clear()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # of the GNU C library
+    if trim is not None:
+        trim(0)
+
+
 def tidy(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """``run`` for ``mapInArrow``, after which caches are emptied and free memory goes back to the system."""
 
@@ -23,11 +32,24 @@ def tidy(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) ->
         try:
             yield from run(batches)
         finally:
-            for clear in _caches:
-                clear()
-            pa.default_memory_pool().release_unused()
-            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # of the GNU C library
-            if trim is not None:
-                trim(0)
+            _give_back()
 
     return tidied
+
+
+def tidy_group(run: Callable[..., pa.Table]) -> Callable[..., pa.Table]:
+    """``run`` for ``applyInArrow``, with or without a second table; free memory goes back after each group."""
+
+    def one(table: pa.Table) -> pa.Table:
+        try:
+            return run(table)
+        finally:
+            _give_back()
+
+    def two(table: pa.Table, beside: pa.Table) -> pa.Table:
+        try:
+            return run(table, beside)
+        finally:
+            _give_back()
+
+    return one if run.__code__.co_argcount == 1 else two

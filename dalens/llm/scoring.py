@@ -3,27 +3,30 @@
 Documents are dealt into blocks.  Each block gives its distinct words with their counts in
 training documents; the counts are summed over the whole corpus, and every block gets back
 the totals of its own words.  So what moves is one row per block and distinct word, not one
-per word of text, and no vocabulary has to fit into one place.  The same counts tell how
-often each subword occurs in the training corpus.
+per word of text, and no vocabulary has to fit into one place.
 
-The attention layer learns from every training document too.  Their subwords are stored
-once, in pieces dealt to rounds.  In a round each piece trains its own copy of the weights,
-and the mean of the copies starts the next round.
+The attention layer learns from every training document too.  A block also stores the
+subwords of its documents, encoded once for training and scoring, in pieces dealt to
+rounds.  In a round each piece trains its own copy of the weights, and the mean of the
+copies starts the next round.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from dalens.llm.attention import CLASSES, Attention, neighbour_cells, subword_classes
-from dalens.llm.bpe import encoder, slices
-from dalens.llm.words import SPACES, words_of
+from dalens.llm.attention import CLASSES, Attention, add_neighbours, subword_classes
+from dalens.llm.memory import tidy, tidy_group
+from dalens.llm.words import SPACES, text_buffers, words_of
 from dalens.session import materialize
 
 BLOCK_BYTES = 12 << 20  # of texts that one task holds together; a longer text stands alone
@@ -33,59 +36,115 @@ COMMON = 96  # most frequent subwords, which tell the classes of those beside th
 _END = np.uint64(0)  # stands for the end of a text among the word keys
 
 
-def _block_counts(shared) -> object:
-    """Distinct words of a block with their counts in training texts; subword counts ride on null keys."""
+_tools: dict[int, Tokenizer] = {}
 
-    def run(table: pa.Table) -> pa.Table:
-        tool = encoder(shared.value)
-        keys, counts, shown = [np.array([_END])], [np.array([pc.sum(table.column("trains")).as_py() or 0])], []
-        trains = table.column("trains").to_numpy().astype(np.int64)
-        for words in words_of(table.column("text"), SPACES):
-            each = np.repeat(trains[words.first : words.first + words.texts], np.diff(words.bounds))
-            distinct, first, which = np.unique(words.keys, return_index=True, return_inverse=True)
-            keys.append(distinct)
-            counts.append(np.bincount(which, each, minlength=len(distinct)).astype(np.int64))
-            start, stop = words.start[first], words.stop[first]
-            shown.append((words.data, start, stop))
-        every, first, which = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
-        total = np.bincount(which, np.concatenate(counts), minlength=len(every)).astype(np.int64)
-        texts, at = [], np.cumsum([0, 1, *(len(s[1]) for s in shown)])
-        places, used = first[first > 0], total[first > 0]
-        order = np.argsort(places)
-        places, used = places[order], used[order]
-        for i, (data, start, stop) in enumerate(shown):
-            own = places[(places >= at[i + 1]) & (places < at[i + 2])] - at[i + 1]
-            raw = data.tobytes()
-            texts.extend(raw[a:b].decode() for a, b in zip(start[own].tolist(), stop[own].tolist()))
-        subwords = np.zeros(len(tool.tokens), dtype=np.int64)
-        for i in range(0, len(texts), 50_000):
-            found = tool.encode(texts[i : i + 50_000])
-            repeats = np.repeat(used[i : i + 50_000], [len(f) // 4 for f in found])
-            subwords += np.bincount(np.frombuffer(b"".join(found), np.int32), repeats, minlength=len(subwords)).astype(np.int64)
-        some = np.flatnonzero(subwords)
-        return pa.table({
-            "block": pa.array(np.full(len(every) + len(some), table.column("block")[0].as_py()), pa.int64()),
-            "word": pa.array(np.concatenate([every.view(np.int64), some])),
-            "subword": pa.array(np.arange(len(every) + len(some)) >= len(every)),
-            "n": pa.array(np.concatenate([total, subwords[some]])),
-        })
 
-    return run
+def _tokenizer(vocabulary_json: str) -> Tokenizer:
+    """The tokenizer of a vocabulary in this Python process, made once."""
+    name = hash(vocabulary_json)
+    if name not in _tools:
+        tool = Tokenizer.from_str(vocabulary_json)
+        tool.no_truncation()
+        tool.no_padding()
+        _tools[name] = tool
+    return _tools[name]
+
+
+def _in_order(texts: pa.Table) -> pa.Table:
+    """Texts of a block in an order that does not depend on how they arrived."""
+    return texts.sort_by([("id", "ascending"), ("text", "ascending"), ("held", "ascending")])
+
+
+class _Block(NamedTuple):
+    """Words of all texts of a block."""
+
+    keys: np.ndarray
+    start: np.ndarray  # bytes in ``data``
+    stop: np.ndarray
+    bounds: np.ndarray  # bounds[i]..bounds[i+1]: the words of text i
+    data: np.ndarray
+
+
+def _words(column: pa.ChunkedArray) -> _Block:
+    column = pa.chunked_array([column.combine_chunks().cast(pa.large_string())]).combine_chunks()
+    offsets, data = text_buffers(column)
+    parts, sizes = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))], [np.zeros(1, np.int64)]
+    for words in words_of(column, SPACES):
+        parts.append((words.keys, words.start + offsets[words.first], words.stop + offsets[words.first]))
+        sizes.append(np.diff(words.bounds))
+    return _Block(*map(np.concatenate, zip(*parts)), np.cumsum(np.concatenate(sizes)), data)
+
 
+def _subwords(tool: Tokenizer, block: _Block, first: np.ndarray, which: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """Subword ids of all texts, each with its end, and their number in each text.
 
-def _piece(vocabulary, end: int) -> object:
-    """Subword ids of a piece's texts in one row, each text with its end."""
+    Each distinct word is encoded once: no subword spans white space.  ``first`` has a place
+    of each distinct word, ``which`` the distinct word at each place.  Words that may hold a
+    control string are encoded one by one, as its case counts.
+    """
+    marks = np.flatnonzero((block.data[:-1] == ord("<")) & (block.data[1:] == ord("|")))
+    marked = np.unique(np.searchsorted(block.start, marks, side="right") - 1)
+    which = which.copy()
+    which[marked] = len(first) + np.arange(len(marked))
+    places = np.concatenate([first, marked])
+    raw, found, sizes = memoryview(block.data), [], []
+    for i in range(0, len(places), 10_000):
+        own = places[i : i + 10_000]
+        shown = [str(raw[a:b], "utf-8") for a, b in zip(block.start[own].tolist(), block.stop[own].tolist())]
+        ids = [x.ids for x in tool.encode_batch_fast(shown, add_special_tokens=False)]
+        sizes.append(np.fromiter(map(len, ids), np.int64, len(ids)))
+        found.append(np.fromiter(chain.from_iterable(ids), np.int32, int(sizes[-1].sum())))
+    ids, size = np.concatenate([*found, np.array([end], np.int32)]), np.concatenate([*sizes, np.ones(1, np.int64)])
+    texts = len(block.bounds) - 1
+    order = np.insert(which, block.bounds[1:], len(size) - 1)
+    each = size[order]
+    at = np.arange(each.sum()) + np.repeat((np.cumsum(size) - size)[order] - (np.cumsum(each) - each), each)
+    return ids[at], np.add.reduceat(each, block.bounds[:-1] + np.arange(texts))
+
+
+_CODED = "block long, word long, subword boolean, n long, round int, ids array<int>, sizes array<int>, places array<int>"
+
+
+def _coded_block(shared, end: int) -> object:
+    """Counts and subword ids of a block.
+
+    One row for each distinct word, and one for each subword, with its count in training
+    texts; and one row for each round, and for the texts held out, with their subword ids.
+    """
 
     def run(table: pa.Table) -> pa.Table:
-        tool = encoder(vocabulary.value)
-        ids = []
-        for batch in table.sort_by([("id", "ascending"), ("text", "ascending")]).select(["text"]).combine_chunks().to_batches():
-            for part in slices(batch, "text", 4 << 20):
-                ids.extend(np.append(np.frombuffer(x, np.int32), np.int32(end)) for x in tool.encode(part.column(0).to_pylist()))
-        one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), pa.array(values, pa.int32()))
-        return pa.table({"round": table.column("round")[:1], "ids": one(np.concatenate(ids)), "sizes": one(np.array([len(x) for x in ids], np.int32))})
+        number, table = table.column("block")[0].as_py(), _in_order(table)
+        held, turn = table.column("held").to_numpy(), table.column("round").to_numpy()
+        block = _words(table.column("text"))
+        keys, first, which = np.unique(block.keys, return_index=True, return_inverse=True)
+        trains = np.repeat(~held, np.diff(block.bounds))
+        used = np.bincount(which[trains], minlength=len(keys))
+        ids, sizes = _subwords(_tokenizer(shared.value), block, first, which, end)
+        del block, which, first, trains
+        subwords = np.bincount(ids[np.repeat(~held, sizes)])
+        some = np.flatnonzero(subwords)
+        words = np.concatenate([[_END], keys]).view(np.int64)
+        rows = len(words) + len(some)
+        counts = pa.table({
+            "block": pa.array(np.full(rows, number), pa.int64()),
+            "word": pa.array(np.concatenate([words, some])),
+            "subword": pa.array(np.arange(rows) >= len(words)),
+            "n": pa.array(np.concatenate([[np.count_nonzero(~held)], used, subwords[some]]).astype(np.int64)),
+        })
+        group = np.where(held, -1, turn)
+        rounds = np.unique(group)
+        lists = lambda parts: pa.array([x.astype(np.int32) for x in parts], pa.list_(pa.int32()))
+        texts = pa.table({
+            "block": pa.array(np.full(len(rounds), number), pa.int64()),
+            "round": pa.array(rounds, pa.int32()),
+            "ids": lists(ids[np.repeat(group == r, sizes)] for r in rounds),
+            "sizes": lists(sizes[group == r] for r in rounds),
+            "places": lists(np.flatnonzero(group == r) for r in rounds),
+        })
+        names = [part.split()[0] for part in _CODED.split(", ")]
+        return pa.concat_tables([counts, texts], promote_options="default").select(names)
 
-    return run
+    return tidy_group(run)
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -101,14 +160,14 @@ def _trained(pieces: DataFrame, counts: np.ndarray) -> tuple[np.ndarray, Attenti
     common = np.argsort(-counts, kind="stable")[:COMMON]
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = 0
+        total = np.zeros(len(counts) * 2 * COMMON, dtype=np.int64)
         for ids, _ in _rows(batches):
-            total = total + neighbour_cells(ids, common, len(counts))
+            add_neighbours(total, ids, common, len(counts))
         cells = np.flatnonzero(total)
         if len(cells):
             yield pa.RecordBatch.from_pydict({"cell": cells, "n": total[cells]})
 
-    found = pieces.select("ids", "sizes").mapInArrow(neighbours, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    found = pieces.select("ids", "sizes").mapInArrow(tidy(neighbours), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     table = np.zeros(len(counts) * 2 * COMMON, dtype=np.float32)
     table[found.column("cell").to_numpy()] = found.column("n").to_numpy()
     classes = subword_classes(counts, common, table.reshape(len(counts), -1))
@@ -126,7 +185,7 @@ def _trained(pieces: DataFrame, counts: np.ndarray) -> tuple[np.ndarray, Attenti
                 flat = np.concatenate([x.ravel() for x in copy.p.values()]).astype(np.float64)
                 yield pa.RecordBatch.from_pydict({"place": np.arange(len(flat)), "total": flat * seen, "seen": np.full(len(flat), seen)})
 
-        copies = pieces.where(F.col("round") == i).select("ids", "sizes").mapInArrow(train, "place long, total double, seen long")
+        copies = pieces.where(F.col("round") == i).select("ids", "sizes").mapInArrow(tidy(train), "place long, total double, seen long")
         mean = copies.groupBy("place").agg((F.sum("total") / F.sum("seen")).alias("mean")).toArrow().sort_by("place").column("mean").to_numpy()
         if len(mean):
             cuts = np.cumsum([x.size for x in model.p.values()])[:-1]
@@ -146,63 +205,76 @@ def scored(docs: DataFrame, held_out: str, vocabulary_json: str, key: str = "doc
     """
     rows = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"), F.coalesce(F.col(held_out), F.lit(True)).alias("held"))
     blocks = (rows.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0) // BLOCK_BYTES + 1
-    dealt = rows.withColumn("trains", F.when(F.col("held"), 0).otherwise(1)).withColumn("block", F.pmod(F.xxhash64("id", F.octet_length("text")), F.lit(blocks)))
+    turn = F.pmod(F.xxhash64("id", F.lit(ROUNDS)), F.lit(ROUNDS)).cast("int")
+    dealt = rows.withColumn("round", turn).withColumn("block", F.pmod(F.xxhash64("id", F.octet_length("text")), F.lit(blocks)))
     context = docs.sparkSession.sparkContext
     vocabulary = context.broadcast(vocabulary_json)
-    words = materialize(dealt.select("text", "trains", "block").groupBy("block").applyInArrow(_block_counts(vocabulary), "block long, word long, subword boolean, n long"), "scoring")
+    tool = _tokenizer(vocabulary_json)
+    end = tool.token_to_id(end_token)
+    coded = materialize(dealt.groupBy("block").applyInArrow(_coded_block(vocabulary, end), _CODED), "scoring")
 
-    totals = words.where("not subword").groupBy("word").agg(F.sum("n").alias("c"))
+    words = coded.where("not subword").select("block", "word", "n")
+    totals = words.groupBy("word").agg(F.sum("n").alias("c"))
     known = totals.agg(F.sum("c"), F.count_if(F.col("c") > 0)).first()
     tokens, distinct = int(known[0] or 0), int(known[1] or 0)
-    subwords = words.where("subword").groupBy("word").agg(F.sum("n").alias("n")).toPandas()  # at most the vocabulary
-    tool = encoder(vocabulary_json)
-    end = tool.special[end_token]
-    counts = np.zeros(len(tool.tokens))
+    subwords = coded.where("subword").groupBy("word").agg(F.sum("n").alias("n")).toPandas()  # at most the vocabulary
+    counts = np.zeros(max(tool.get_vocab(with_added_tokens=True).values()) + 1)
     counts[subwords["word"]] = subwords["n"]
-    counts[end] += rows.where("not held").count()
-    turn = F.pmod(F.xxhash64("id", F.lit(ROUNDS)), F.lit(ROUNDS)).cast("int")
-    texts = dealt.where("not held").select("id", "text", "block", turn.alias("round"))
-    pieces = materialize(texts.groupBy("block", "round").applyInArrow(_piece(vocabulary, end), "round int, ids array<int>, sizes array<int>"), "scoring")
-    classes, model = _trained(pieces, counts)
+    texts = coded.where("round is not null").select("block", "round", "ids", "sizes", "places")
+    classes, model = _trained(texts.where("round >= 0"), counts)
     inside = np.bincount(classes, counts + 0.1, minlength=CLASSES)
     share = np.log((counts + 0.1) / inside[classes]).astype(np.float32)
-    learned = context.broadcast((classes, share, model.p, end, tokens, distinct))
 
-    seen = words.where("not subword").select("block", "word").join(totals, "word").select("block", "word", "c")
+    scores = texts.select("block", "ids", "sizes", "places").mapInArrow(_text_scores(context.broadcast((classes, share, model.p))), "block long, word long, score double")
+    seen = words.join(totals, "word").select("block", "word", "c", F.lit(None).cast("double").alias("score"))
+    beside = seen.unionByName(scores, allowMissingColumns=True)
     out = "id %s, held boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double" % rows.schema["id"].dataType.simpleString()
-    found = dealt.select("id", "text", "held", "block").groupBy("block").cogroup(seen.groupBy("block")).applyInArrow(_block_scores(vocabulary, learned), out)
+    found = dealt.select("id", "text", "held", "block").groupBy("block").cogroup(beside.groupBy("block")).applyInArrow(_block_scores(tokens, distinct), out)
     return found.withColumnsRenamed({"id": key, "held": held_out})
 
 
-def _block_scores(vocabulary, learned):
-    def run(texts: pa.Table, totals: pa.Table) -> pa.Table:
-        tool = encoder(vocabulary.value)
-        classes, share, weights, end, tokens, distinct = learned.value
+def _text_scores(learned):
+    """Score of every text, with its place in its block as ``word``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classes, share, weights = learned.value
         model = Attention()
         model.p = weights
+        for batch in batches:
+            for i, (ids, bounds) in enumerate(_rows([batch])):
+                each = model.scores(classes[ids], bounds) + share[ids]
+                score = np.add.reduceat(each.astype(np.float64), bounds[:-1]) / np.log(10)
+                places = batch.column("places")[i].values.cast(pa.int64())
+                yield pa.RecordBatch.from_arrays([pa.repeat(batch.column("block")[i], len(places)), places, pa.array(score)], names=["block", "word", "score"])
+
+    return tidy(run)
+
+
+def _block_scores(tokens: int, distinct: int):
+    """Rows of a block, from the totals of its words and the scores of its texts."""
+
+    def run(texts: pa.Table, beside: pa.Table) -> pa.Table:
+        texts = _in_order(texts)
+        scored = beside.filter(pc.is_valid(beside.column("score")))
+        totals = beside.filter(pc.is_valid(beside.column("c")))
         word = totals.column("word").to_numpy().view(np.uint64)
         order = np.argsort(word)
         word, count = word[order], totals.column("c").to_numpy()[order]
         chance = np.log10((count + 0.1) / (tokens + 0.1 * (distinct + 1)))
         ending = int(np.searchsorted(word, _END))
-        sizes, known, base, scores = [], [], [], []
+        sizes, known, base = [], [], []
         for words in words_of(texts.column("text"), SPACES):
             at = np.searchsorted(word, words.keys)
             owner = np.repeat(np.arange(words.texts), np.diff(words.bounds))
             sizes.append(np.diff(words.bounds) + 1)
             known.append(np.bincount(owner, count[at] > 0, minlength=words.texts) + (count[ending] > 0))
             base.append(np.bincount(owner, chance[at], minlength=words.texts) + chance[ending])
-        for batch in texts.select(["text"]).combine_chunks().to_batches():
-            for part in slices(batch, "text", 4 << 20):
-                ids = [np.append(np.frombuffer(x, np.int32), np.int32(end)) for x in tool.encode(part.column(0).to_pylist())]
-                flat, bounds = np.concatenate(ids), np.concatenate([[0], np.cumsum([len(x) for x in ids])])
-                each = model.scores(classes[flat], bounds) + share[flat]
-                scores.append(np.add.reduceat(each.astype(np.float64), bounds[:-1]) / np.log(10))
-        rows = texts.num_rows
+        score = np.zeros(texts.num_rows)
+        score[scored.column("word").to_numpy()] = scored.column("score").to_numpy()
         whole = lambda parts, kind: pa.array(np.concatenate([np.zeros(0), *parts]).astype(kind))
         return pa.table({
             "id": texts.column("id"), "held": texts.column("held"), "n_tokens": whole(sizes, np.int64), "n_known": whole(known, np.int64),
-            "train_tokens": pa.array(np.full(rows, tokens)), "base_score": whole(base, np.float64), "score": whole(scores, np.float64),
+            "train_tokens": pa.array(np.full(texts.num_rows, tokens)), "base_score": whole(base, np.float64), "score": pa.array(score),
         })
 
-    return run
+    return tidy_group(run)

@@ -5,14 +5,17 @@ All texts, ids and personal data here are made up for the tests.
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from dalens.llm import boilerplate, bpe, decontaminate, grading, neardup, personal, scoring, shards, tokenfiles, vectors
+from dalens.llm.attention import add_neighbours
 from dalens.llm.fmindex import FMIndex
 from dalens.llm.rangecoder import packed, unpacked
 from dalens.session import materialize
@@ -138,6 +141,30 @@ def test_scores_learn_from_every_training_text(spark):
     assert means[1] == pytest.approx(means[0], rel=0.15)
 
 
+def test_blocks_encode_like_whole_texts(texts):
+    """Distinct words are encoded once; control strings keep their case."""
+    vocabulary = bpe.vocabulary()
+    shown = [t or "" for t in texts] + ["a<|endoftext|>b <|ENDOFTEXT|>", "<|endoftext|>", "<| x|> <|"]
+    block = scoring._words(pa.chunked_array([shown]))
+    _, first, which = np.unique(block.keys, return_index=True, return_inverse=True)
+    ids, sizes = scoring._subwords(scoring._tokenizer(vocabulary), block, first, which, 7)
+    library = Tokenizer.from_str(vocabulary)
+    expected = [[*library.encode(t, add_special_tokens=False).ids, 7] for t in shown]
+    assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == expected
+
+
+def test_counting_neighbours_takes_no_second_table():
+    ids, common, vocabulary = np.array([5, 1, 5, 2, 9, 1], np.int32), np.array([1, 2]), 50_000
+    table = np.zeros(vocabulary * 2 * len(common), np.int64)
+    tracemalloc.start()
+    add_neighbours(table, ids, common, vocabulary)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    counted = table.reshape(vocabulary, 2, 2)
+    assert counted[5].tolist() == [[1, 0], [1, 1]] and counted[9].tolist() == [[0, 1], [1, 0]] and counted.sum() == 5
+    assert peak < table.nbytes
+
+
 def test_attention_ignores_what_follows():
     from dalens.llm.attention import CLASSES, Attention
 
