@@ -62,6 +62,14 @@ def test_every_row_has_one_fate(cleaned):
     assert marts.read("council").first().application_count == 3
 
 
+def test_only_rows_of_rejected_applications_move(spark):
+    rows = spark.range(20_000).selectExpr("cast(id as string) as application_number")
+    found = clean._at_numbers(rows, rows.where("application_number % 1000 = 7"))
+    assert found.where("application_number % 1000 = 7").count() == 20
+    assert found.count() < 40
+    assert "Exchange hashpartitioning(application_number" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_an_empty_extract_publishes_empty_marts(cleaned):
     kept, quarantine, _, passed, marts = cleaned([])
     assert (kept, quarantine, passed, marts.read("council").collect()) == ([], [], True, [])
