@@ -9,6 +9,7 @@ import pytest
 from dalens.jobs import lifecycle as jobs
 from dalens.operators import profiling, sites, timelines
 from dalens.schemas import RAW_RECORD
+from dalens.session import materialize
 from oracle import assert_matches_sql
 from test_profiles import nf, parse_date
 
@@ -82,6 +83,23 @@ def test_related_through_a_chain_of_addresses(spark):
     assert found == {"P3": ("P1", 3, 1), "P1": ("P1", 3, 2), "P2": ("P1", 3, 3), "P4": ("P4", 1, 1), "P5": ("P5", 1, 1)}
 
 
+def test_linked_groups_shrink_in_every_round(spark, monkeypatch):
+    """A chain in order of its numbers, a star and a pair; the rounds together write few times the links."""
+    chain = [(f"c{i + 1:03}", f"c{i:03}") for i in range(400)]
+    links = chain + [(f"s{i}", "s0") for i in range(1, 50)] + [("z2", "z1")]
+    written = []
+
+    def counted(df, purpose):
+        found = materialize(df, purpose)
+        written.append(found.count())
+        return found
+
+    monkeypatch.setattr(sites, "materialize", counted)
+    found = {r.node: r.label for r in sites.linked_groups(spark.createDataFrame(links, "a string, b string")).collect()}
+    assert found == {n: {"c": "c000", "s": "s0", "z": "z1"}[n[0]] for link in links for n in link}
+    assert sum(written) < 8 * len(links)
+
+
 def test_undecided_share_counts_open_applications(spark):
     day = {"DateLastUpdated": "2024-01-11T00:00:00", "ApplicationType": "DA", "LodgementDate": "2024-01-01"}
     raw = records(spark, {**day, "DeterminationDate": "2024-01-03"}, {**day, "DeterminationDate": "2024-02-01"}, day, {**day, "LodgementDate": "2024-01-10"}, {**day, "DeterminationDate": "2024-01-11"})
