@@ -116,6 +116,17 @@ def test_grades_on_held_out_texts(spark):
     assert grading.fitted_grader(docs, docs.limit(0)).weights.any() == False
 
 
+def test_fitting_grades_holds_few_copies_of_the_features(spark):
+    words = "array_join(transform(sequence(1, 400), i -> 'w' || (i * 7 + id * i) % 5000), ' ')"
+    docs = materialize(spark.range(2000).selectExpr("id as doc_id", f"{words} as text", "cast(id % 3 as int) as rating"), "test")
+    features = sum(len(r.features) for r in docs.select("rating", "text").mapInArrow(grading._feature_lists, "rating int, features array<int>").collect())
+    tracemalloc.start()
+    grading.fitted_grader(docs, docs)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 32 * features
+
+
 def test_scores_beat_chance_and_baseline_is_exact(docs, texts):
     rows = scoring.scored(docs.selectExpr("doc_id", "text", "doc_id % 5 = 0 as held"), "held", bpe.vocabulary()).collect()
     words = [re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) + [None] for t in texts]
