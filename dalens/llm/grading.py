@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dalens.llm.memory import tidy
+from dalens.llm.memory import give_back, tidy
 from dalens.llm.words import SPACES, Words, mixed, words_of
 
 BITS = 19
@@ -123,6 +123,13 @@ def fitted_grader(docs: DataFrame, ratings: DataFrame, key: str = "doc_id", rati
     ``ratings`` holds ``key`` and a whole-number grade from 0; rows with a null in either are
     left out.  Without any rated text every text gets the middle score.
     """
+    try:
+        return _fitted(docs, ratings, key, rating, text, most_rated)
+    finally:
+        give_back()  # the features fill some 100 MB, which the process would keep
+
+
+def _fitted(docs: DataFrame, ratings: DataFrame, key: str, rating: str, text: str, most_rated: int) -> Grader:
     chosen = ratings.select(F.col(key).alias("k"), F.col(rating).cast("int").alias("rating")).where("k is not null and rating >= 0").orderBy(F.xxhash64("k"), "k", "rating").limit(most_rated)
     rated = docs.select(F.col(key).alias("k"), F.col(text).alias("text")).join(F.broadcast(chosen), "k")  # at most most_rated rows
     found = rated.select("rating", "text").mapInArrow(_feature_lists, "rating int, features array<int>").toArrow()

@@ -1,4 +1,4 @@
-"""Memory of Python workers, which Spark keeps for later tasks, given back when a task ends."""
+"""Memory of Python processes that live on, given back after a task or a large step."""
 
 from __future__ import annotations
 
@@ -16,7 +16,8 @@ def emptied_after_tasks(clear: Callable[[], None]) -> Callable[[], None]:
     return clear
 
 
-def _give_back() -> None:
+def give_back() -> None:
+    """Empty caches, and return free memory of this process to the system."""
     for clear in _caches:
         clear()
     pa.default_memory_pool().release_unused()
@@ -32,7 +33,7 @@ def tidy(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) ->
         try:
             yield from run(batches)
         finally:
-            _give_back()
+            give_back()
 
     return tidied
 
@@ -44,12 +45,12 @@ def tidy_group(run: Callable[..., pa.Table]) -> Callable[..., pa.Table]:
         try:
             return run(table)
         finally:
-            _give_back()
+            give_back()
 
     def two(table: pa.Table, beside: pa.Table) -> pa.Table:
         try:
             return run(table, beside)
         finally:
-            _give_back()
+            give_back()
 
     return one if run.__code__.co_argcount == 1 else two

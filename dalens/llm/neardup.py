@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from dalens.functions.ordering import broadcast_if_small
 from dalens.llm.components import components
-from dalens.llm.memory import tidy
+from dalens.llm.memory import give_back, tidy
 from dalens.llm.words import SPACES, mixed, words_of
 from dalens.session import materialize
 
@@ -232,6 +232,8 @@ def near_duplicate_classes(docs: DataFrame, size: int = 5, percent: int = 80, ke
     measured = made.where("part is null").select("id", "n", "node")
     parts = made.where("part is not null").select("part", "counts").groupBy("part").applyInPandas(_summed, "part int, counts binary").toPandas()
     counts = spark.sparkContext.broadcast(b"".join(parts.sort_values("part")["counts"]))  # 16 MB at any input size
+    del parts
+    give_back()
     named = docs.where("id is not null")
     posted = materialize(named.select("text").mapInArrow(tidy(_posted(counts, size, percent)), "token long, node long, rule long"), "neardup")
 

@@ -14,7 +14,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from dalens.llm import boilerplate, bpe, decontaminate, grading, neardup, personal, scoring, shards, tokenfiles, vectors
+from dalens.llm import boilerplate, bpe, decontaminate, grading, memory, neardup, personal, scoring, shards, tokenfiles, vectors
 from dalens.llm.attention import add_neighbours
 from dalens.llm.fmindex import FMIndex
 from dalens.llm.rangecoder import packed, unpacked
@@ -98,6 +98,15 @@ def test_shards_balance_and_keep_groups(spark):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def test_fitting_gives_memory_back(spark, monkeypatch):
+    told = []
+    monkeypatch.setattr(memory, "_caches", [lambda: told.append("emptied")])
+    rows = [(i, f"text {i % 2}", i % 2) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, rating int")
+    grading.fitted_grader(docs, docs)
+    assert told == ["emptied"]
+
+
 def test_grades_on_held_out_texts(spark):
     rng = random.Random(3)
     rows = []
