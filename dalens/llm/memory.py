@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import ctypes
+import os
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -26,6 +27,11 @@ def give_back() -> None:
         trim(0)
 
 
+def one_thread_a_task() -> None:
+    """Keep the ``tokenizers`` library from starting threads in this worker: each would hold memory of its own."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+
+
 def tidy(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """``run`` for ``mapInArrow``, after which caches are emptied and free memory goes back to the system."""
 

@@ -1,9 +1,9 @@
 """A range coder for token ids whose blocks are coded side by side.
 
-Ids are cut into blocks of ``BLOCK`` that share nothing: models and coder start anew in
-each, and each has a checksum.  Three predictions drive the coder: the id that last
-followed the two ids before (order 2), the one that last followed the id before (order 1),
-and adaptive frequencies of the id's four hexadecimal digits (order 0).  Which of them is
+Ids are cut into blocks of ``BLOCK`` that share only a table of how often each id occurs,
+kept as block 0: predictions and coder start anew in each, and each has a checksum.  Three
+predictions drive the coder: the id that last followed the two ids before (order 2), the
+one that last followed the id before (order 1), and the table (order 0).  Which of them is
 right is itself coded with adaptive chances, mixed by how reliable the two contexts have
 been so far.  One numpy step codes one id of every block.
 """
@@ -16,23 +16,33 @@ import numpy as np
 
 BLOCK = 4096
 LANES = 1024  # blocks coded side by side
-_TOTAL_BITS, _RATE = 15, 4
-# The 64-bit range is refilled above _BOTTOM, which lasts for two digits.
+_TOTAL_BITS, _RATE = 13, 4
+_TABLE_BITS = 19
+# The 64-bit range is refilled above _BOTTOM, which lasts for one choice and one id of the table.
 _TOP, _BOTTOM, _ALL = np.uint64(1 << 48), np.uint64(1 << 32), np.uint64((1 << 64) - 1)
 _WORD, _ONE = np.uint64(16), np.uint64(1)
 _CONTEXTS = 1024
-# Rows of digit chances: 16 states of trust, then one row per id prefix (the longest prefixes share 512), then a spare.
-_DIGITS = (16, 17, 33, 289)
-_SPARE = 289 + 512
+_SPARE = 16  # row of chances for finished blocks, after 16 states of trust
 _LAST = np.uint64((1 << _TOTAL_BITS) - 1)
+_LAST_PLACE = np.uint64((1 << _TABLE_BITS) - 1)
 _START = (np.arange(16) << _TOTAL_BITS - 4).astype(np.int16)
 _TOWARDS = np.array([[i if i <= s else (1 << _TOTAL_BITS) - 16 + i for i in range(16)] for s in range(16)], dtype=np.int16)
 
 
+def _shares(ids: np.ndarray) -> np.ndarray:
+    """Share of each id in ``1 << _TABLE_BITS`` places, at least one for every id that occurs."""
+    counts = np.bincount(ids, minlength=1 << 16)
+    sizes = counts * ((1 << _TABLE_BITS) - np.count_nonzero(counts)) // max(1, len(ids)) + (counts > 0)
+    sizes[sizes.argmax()] += (1 << _TABLE_BITS) - sizes.sum()
+    return sizes.astype("<u4")
+
+
 class _Lanes:
-    """Models and coder state of blocks side by side; with ``words`` it decodes them."""
+    """Predictions and coder state of blocks side by side; with ``words`` it decodes them."""
 
-    def __init__(self, lanes: int, words: np.ndarray | None = None, at: np.ndarray | None = None):
+    def __init__(self, lanes: int, shares: np.ndarray, words: np.ndarray | None = None, at: np.ndarray | None = None):
+        self.size = shares.astype(np.uint64)
+        self.start = np.cumsum(self.size) - self.size
         self.chances = np.tile(_START, (lanes * (_SPARE + 1), 1))
         self.base = np.arange(lanes) * (_SPARE + 1)
         self.lanes = np.arange(lanes)
@@ -44,13 +54,14 @@ class _Lanes:
         self.words, self.at = words, at
         self.out: list[tuple[np.ndarray, np.ndarray]] = []
         if words is not None:
+            self.placed = np.repeat(np.arange(1 << 16, dtype=np.uint16), shares)
             self.code = np.zeros(lanes, np.uint64)
             for _ in range(4):
                 self.code = self.code << _WORD | words[self.at]
                 self.at = self.at + 1
 
-    def digit(self, row: np.ndarray, digit: np.ndarray | None, used: np.ndarray | None) -> np.ndarray:
-        """Code one of 16 digits in the lanes that use it (all, without ``used``)."""
+    def choice(self, row: np.ndarray, digit: np.ndarray | None, used: np.ndarray | None) -> np.ndarray:
+        """Code one of up to 16 choices in the lanes that use it (all, without ``used``)."""
         row = self.base + (row if used is None else np.where(used, row, _SPARE))
         chances = self.chances.take(row, axis=0, mode="clip")
         part = self.range >> np.uint64(_TOTAL_BITS)
@@ -76,15 +87,24 @@ class _Lanes:
             self.range = np.where(used, part * size.astype(np.uint64), self.range)
         return digit
 
+    def listed(self, value: np.ndarray | None, used: np.ndarray) -> np.ndarray:
+        """Code one id by the table in the lanes that use it."""
+        part = self.range >> np.uint64(_TABLE_BITS)
+        if value is None:
+            value = self.placed.take(np.minimum((self.code - self.low) // part, _LAST_PLACE).astype(np.int64)).astype(np.int64)
+        self.low += part * self.start.take(value) * used
+        self.range = np.where(used, part * self.size.take(value), self.range)
+        return value
+
     def settle(self) -> None:
         """Move settled 16-bit words out of the state (or, in decoding, new ones in)."""
-        while True:
-            same = (self.low ^ (self.low + (self.range - _ONE))) < _TOP
-            go = np.flatnonzero(same | (self.range < _BOTTOM))
-            if not len(go):
-                return
+        go = self.lanes
+        while len(go):
             low, size = self.low[go], self.range[go]
-            size = np.where(same[go], size, (~low + _ONE) & (_BOTTOM - _ONE))
+            same = (low ^ (low + (size - _ONE))) < _TOP
+            some = np.flatnonzero(same | (size < _BOTTOM))
+            go, low, size, same = go[some], low[some], size[some], same[some]
+            size = np.where(same, size, (~low + _ONE) & (_BOTTOM - _ONE))
             if self.words is None:
                 self.out.append((go.astype(np.uint16), (low >> np.uint64(48)).astype(np.uint16)))
             else:
@@ -99,14 +119,10 @@ class _Lanes:
         guess = [n[s] for n, s in zip(self.next, slots)]
         trust = [t[s] for t, s in zip(self.trust, slots)]
         kind = None if value is None else np.where(value == guess[1], 0, np.where(value == guess[0], 1, 2))
-        kind = self.digit(trust[0].astype(np.int64) + 4 * trust[1], kind, used)
-        spelled, prefix = (kind == 2 if used is None else used & (kind == 2)), np.zeros(len(one), np.int64)
-        for i, first in enumerate(_DIGITS):
-            row = first + (prefix if i < 3 else (prefix * 0x9E37 >> 3 & 511))
-            prefix = prefix << 4 | self.digit(row, None if value is None else value >> 12 - 4 * i & 15, spelled)
-            if i != 1:
-                self.settle()
-        found = np.where(kind == 0, guess[1], np.where(kind == 1, guess[0], prefix)) if value is None else value
+        kind = self.choice(trust[0].astype(np.int64) + 4 * trust[1], kind, used)
+        plain = self.listed(value, kind == 2 if used is None else used & (kind == 2))
+        self.settle()
+        found = np.where(kind == 0, guess[1], np.where(kind == 1, guess[0], plain)) if value is None else value
         for i in range(2):
             right = found == guess[i]
             self.trust[i][slots[i]] = np.where(right, np.minimum(trust[i] + 1, 3), trust[i] >> 1)
@@ -116,18 +132,19 @@ class _Lanes:
 
 
 def packed(ids: np.ndarray) -> tuple[list[bytes], list[int]]:
-    """Blocks of ``ids`` (below 65,536) in coded form, and the checksum of each block's ids."""
-    blocks, sums = [], []
+    """The table and the blocks of ``ids`` (below 65,536) in coded form, and a checksum of each."""
+    shares = _shares(ids)
+    blocks, sums = [zlib.compress(shares.tobytes())], [zlib.crc32(shares)]
     for first in range(0, len(ids), BLOCK * LANES):
         part = ids[first : first + BLOCK * LANES]
         lanes = -(-len(part) // BLOCK)
         sizes = np.minimum(len(part) - np.arange(lanes) * BLOCK, BLOCK)
-        table = np.zeros(lanes * BLOCK, np.int64)
+        table = np.zeros(lanes * BLOCK, np.uint16)
         table[: len(part)] = part
         table = np.ascontiguousarray(table.reshape(lanes, BLOCK).T)
-        coder = _Lanes(lanes)
+        coder = _Lanes(lanes, shares)
         for step in range(int(sizes.max())):
-            coder.id(table[step], sizes > step if step >= sizes[-1] else None)
+            coder.id(table[step].astype(np.int64), sizes > step if step >= sizes[-1] else None)
         for shift in (48, 32, 16, 0):
             coder.out.append((np.arange(lanes, dtype=np.uint16), (coder.low >> np.uint64(shift)).astype(np.uint16)))
         lane, word = (np.concatenate(x) for x in zip(*coder.out))
@@ -138,17 +155,27 @@ def packed(ids: np.ndarray) -> tuple[list[bytes], list[int]]:
     return blocks, sums
 
 
+def _read_shares(block: bytes, known: int) -> np.ndarray:
+    try:
+        raw = zlib.decompress(block)
+    except zlib.error:
+        raw = b""
+    if not raw or zlib.crc32(raw) != known:
+        raise ValueError("block 0 is damaged")
+    return np.frombuffer(raw, "<u4")
+
+
 def unpacked(blocks: list[bytes], sums: list[int], total: int) -> np.ndarray:
     """The ids of coded blocks, ``total`` in all; raises ValueError for a damaged block."""
-    out = []
-    for first in range(0, len(blocks), LANES):
+    shares, out = _read_shares(blocks[0], sums[0]), []
+    for first in range(1, len(blocks), LANES):
         part = blocks[first : first + LANES]
-        count = min(total - first * BLOCK, len(part) * BLOCK)
+        count = min(total - (first - 1) * BLOCK, len(part) * BLOCK)
         sizes = np.minimum(count - np.arange(len(part)) * BLOCK, BLOCK)
         lengths = np.array([len(b) // 2 for b in part])
-        words = np.concatenate([np.frombuffer(b"".join(part), "<u2").astype(np.uint64), np.zeros(BLOCK * 8, np.uint64)])
-        coder = _Lanes(len(part), words, np.cumsum(lengths) - lengths)
-        table = np.zeros((BLOCK, len(part)), np.int64)
+        words = np.frombuffer(b"".join([*part, bytes(BLOCK * 16)]), "<u2")
+        coder = _Lanes(len(part), shares, words, np.cumsum(lengths) - lengths)
+        table = np.zeros((BLOCK, len(part)), np.uint16)
         for step in range(int(sizes.max())):
             # A damaged block may ask for words past the end; its checksum tells.
             np.minimum(coder.at, len(words) - 9, out=coder.at)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from dalens.llm.bpe import slices, spaced
-from dalens.llm.memory import emptied_after_tasks, tidy
+from dalens.llm.memory import emptied_after_tasks, one_thread_a_task, tidy
 from dalens.llm.rangecoder import BLOCK, LANES, packed, unpacked
 
 SEGMENT_IDS = BLOCK * LANES
@@ -75,6 +75,7 @@ def write_tokens(docs: DataFrame, folder: str, vocabulary_json: str, end_id: int
     end = np.uint16(end_id).tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        one_thread_a_task()
         name = hash(shared.value)
         if name not in _encoders:
             _encoders[name] = LibraryEncoder(shared.value)

@@ -83,6 +83,20 @@ def test_range_coder_finds_damage():
         unpacked(blocks, sums, len(ids))
 
 
+def test_range_coder_needs_little_memory():
+    ids = np.random.default_rng(2).zipf(1.3, 400_000) % 65536
+    tracemalloc.start()
+    try:
+        blocks, sums = packed(ids)
+        coding = tracemalloc.get_traced_memory()[1]
+        tracemalloc.reset_peak()
+        assert (unpacked(blocks, sums, len(ids)) == ids).all()
+        reading = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert max(coding, reading) < 33 * len(ids), (coding / len(ids), reading / len(ids))
+
+
 def test_shards_balance_and_keep_groups(spark):
     rng = random.Random(2)
     rows = [(i, 7 if i % 3 == 0 else rng.randrange(10**6), rng.randint(1, 900)) for i in range(3000)] + [(5, None, None)]
