@@ -25,11 +25,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from dalens.llm.attention import CLASSES, Attention, add_neighbours, subword_classes
-from dalens.llm.memory import tidy, tidy_group
+from dalens.llm.memory import one_thread_a_task, tidy, tidy_group
 from dalens.llm.words import SPACES, text_buffers, words_of
 from dalens.session import materialize
 
 BLOCK_BYTES = 12 << 20  # of texts that one task holds together; a longer text stands alone
+PLACED_WORDS = 100_000  # whose subwords are put in place at once
 ROUNDS = 8
 LEAST_STEPS = 88  # of a piece in a round
 COMMON = 96  # most frequent subwords, which tell the classes of those beside them
@@ -97,9 +98,14 @@ def _subwords(tool: Tokenizer, block: _Block, first: np.ndarray, which: np.ndarr
     ids, size = np.concatenate([*found, np.array([end], np.int32)]), np.concatenate([*sizes, np.ones(1, np.int64)])
     texts = len(block.bounds) - 1
     order = np.insert(which, block.bounds[1:], len(size) - 1)
-    each = size[order]
-    at = np.arange(each.sum()) + np.repeat((np.cumsum(size) - size)[order] - (np.cumsum(each) - each), each)
-    return ids[at], np.add.reduceat(each, block.bounds[:-1] + np.arange(texts))
+    each, begin = size[order], np.cumsum(size) - size
+    out, done = np.empty(each.sum(), np.int32), 0
+    for i in range(0, len(order), PLACED_WORDS):
+        own, some = order[i : i + PLACED_WORDS], each[i : i + PLACED_WORDS]
+        total = int(some.sum())
+        out[done : done + total] = ids[np.arange(total) + np.repeat(begin[own] - (np.cumsum(some) - some), some)]
+        done += total
+    return out, np.add.reduceat(each, block.bounds[:-1] + np.arange(texts))
 
 
 _CODED = "block long, word long, subword boolean, n long, round int, ids array<int>, sizes array<int>, places array<int>"
@@ -119,6 +125,7 @@ def _coded_block(shared, end: int) -> object:
         keys, first, which = np.unique(block.keys, return_index=True, return_inverse=True)
         trains = np.repeat(~held, np.diff(block.bounds))
         used = np.bincount(which[trains], minlength=len(keys))
+        one_thread_a_task()
         ids, sizes = _subwords(_tokenizer(shared.value), block, first, which, end)
         del block, which, first, trains
         subwords = np.bincount(ids[np.repeat(~held, sizes)])

@@ -97,6 +97,21 @@ def test_range_coder_needs_little_memory():
     assert max(coding, reading) < 33 * len(ids), (coding / len(ids), reading / len(ids))
 
 
+def test_placing_subwords_needs_little_memory():
+    """Ids of many repeated words are put in place bit by bit."""
+    block = scoring._words(pa.chunked_array([["made up " + "the word " * 2000] * 200]))
+    _, first, which = np.unique(block.keys, return_index=True, return_inverse=True)
+    tool = Tokenizer.from_str(bpe.vocabulary())
+    tracemalloc.start()
+    try:
+        ids, sizes = scoring._subwords(tool, block, first, which, 0)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert ids[: sizes[0]].tolist() == tool.encode("made up " + "the word " * 2000, add_special_tokens=False).ids + [0]
+    assert most < 40 * len(ids)
+
+
 def test_shards_balance_and_keep_groups(spark):
     rng = random.Random(2)
     rows = [(i, 7 if i % 3 == 0 else rng.randrange(10**6), rng.randint(1, 900)) for i in range(3000)] + [(5, None, None)]
