@@ -23,7 +23,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from tokenizers import Regex, Tokenizer
@@ -32,8 +31,9 @@ from tokenizers.pre_tokenizers import Split
 from dalens.llm.memory import emptied_after_tasks, tidy
 
 LONG_WORD = 64  # parts; longer words take the heap
-CACHED_BYTES = 24 << 20  # of white-space separated chunks and their ids kept by a Python worker
-ENTRY_BYTES = 200  # of a kept chunk besides its text and ids
+CACHED_BYTES = 96 << 20  # of pieces and their ids kept by a Python worker
+LEARNED = 100_000  # pieces encoded at once
+ENTRY_BYTES = 200  # of a kept piece besides its text and ids
 _NONE = np.int32(2**31 - 1)
 
 
@@ -50,18 +50,86 @@ def byte_characters() -> list[str]:
     return [chr(b) if b in shown else chr(next(hidden)) for b in range(256)]
 
 
-class WordPairEncoder:
-    """Encodes and decodes with one vocabulary; keeps what it has encoded, up to a fixed number of bytes."""
+# Latin letters and usual punctuation: all versions of Unicode agree on them, and NFC leaves them as they are.
+_rare = re.compile("[^\x00-\u012f\u0131-\u017f\u2010-\u2027\u2030-\u205e\u20ac]")
+_CLASSES = {r"\p{L}": "a-zA-Zªµº\xc0-\xd6\xd8-\xf6\xf8-\u017f", r"\p{N}": "0-9²³¹¼½¾", r"\s": "\t-\r \x85\xa0"}
+
+
+class PieceEncoder:
+    """Encodes texts by their pieces, the words of a vocabulary's rules; keeps ids of pieces, up to a fixed number of bytes.
+
+    Subclasses encode distinct pieces in ``encode_pieces``.
+    """
+
+    kind: type = np.int32  # of the ids
+
+    def __init__(self, spec: dict):
+        split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
+        pattern = split["pattern"]["Regex"]
+        self.normalizer = Tokenizer.from_str(json.dumps(spec)).normalizer
+        self.splitter = Split(Regex(pattern), split["behavior"].lower(), split["invert"])
+        for name, characters in _CLASSES.items():  # the rules have these names inside brackets only
+            pattern = pattern.replace(name, characters)
+        self.pieces = re.compile(pattern)
+        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        self.cut = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
+        self.forget()
+
+    def encode_pieces(self, pieces: list[str]) -> dict[str, bytes]:
+        """Ids of distinct pieces, as the bytes of integers."""
+        raise NotImplementedError
+
+    def forget(self) -> None:
+        """Keep nothing."""
+        self.kept: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}  # kept before ``kept`` was begun; what is used again moves over
+        self.held = 0  # bytes of what is in ``kept``
+
+    def pieces_of(self, text: str) -> list[str]:
+        """The pieces of a text.
+
+        With rarer characters the vocabulary's own rules decide, as versions of Unicode
+        differ in what they count as a letter and how they lower it.
+        """
+        if text.isascii() or not _rare.search(text):
+            return self.pieces.findall(text.lower())
+        return [piece for piece, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(text))]
+
+    def learn(self, pieces: set[str]) -> None:
+        """Have the ids of all ``pieces`` in ``kept``, encoding those that are not known yet."""
+        if self.held > CACHED_BYTES // 2:
+            self.older, self.kept, self.held = self.kept, {}, 0
+        new = pieces - self.kept.keys()
+        found = {piece: self.older[piece] for piece in new & self.older.keys()}
+        found |= self.encode_pieces(list(new - found.keys()))
+        self.kept |= found
+        self.held += ENTRY_BYTES * len(found) + sum(map(len, found)) + sum(map(len, found.values()))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text, as the bytes of integers."""
+        out, waiting, split = [], set(), []
+        for i, text in enumerate(texts):
+            parts = self.cut.split(text) if self.cut and "<|" in text else [text]
+            split.append([self.special[p] if p in self.special else self.pieces_of(p) for p in parts])
+            for part in split[-1]:
+                if isinstance(part, list):
+                    waiting.update(part)
+            if len(waiting) > LEARNED or i == len(texts) - 1:
+                self.learn(waiting)
+                get = self.kept.__getitem__
+                out.extend(b"".join([b"".join(map(get, p)) if isinstance(p, list) else self.kind(p).tobytes() for p in own]) for own in split)
+                waiting, split = set(), []
+        return out
+
+
+class WordPairEncoder(PieceEncoder):
+    """Encodes and decodes with one vocabulary."""
 
     def __init__(self, vocabulary_json: str):
         spec = json.loads(vocabulary_json)
+        super().__init__(spec)
         model, vocab = spec["model"], spec["model"]["vocab"]
         suffix = model["end_of_word_suffix"]
-        split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
-        pattern = split["pattern"]["Regex"]
-        self.pieces = regex.compile(pattern)
-        self.normalizer = Tokenizer.from_str(vocabulary_json).normalizer
-        self.splitter = Split(Regex(pattern), split["behavior"].lower(), split["invert"])
         characters = byte_characters()
         self.inner = np.array([vocab[c] for c in characters], dtype=np.int32)
         self.final = np.array([vocab[c + suffix] for c in characters], dtype=np.int32)
@@ -72,15 +140,11 @@ class WordPairEncoder:
         pairs = left << 32 | right
         order = np.argsort(pairs, kind="stable")
         self.pairs, self.ranks, self.made = pairs[order], order.astype(np.int32), made
-        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.cut = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         names = sorted({**vocab, **self.special}.items(), key=lambda x: x[1])
         shown = [""] * (names[-1][1] + 1)
         for token, number in names:
             shown[number] = token
         self.tokens = pa.array(shown)
-        self.kept: dict[str, bytes] = {}
-        self.held = 0  # bytes of what is kept
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Merge rank of each pair of parts, or a number above all ranks."""
@@ -166,77 +230,46 @@ class WordPairEncoder:
                 out[pieces[i]] = row.tobytes()
         return out
 
-    def forget(self) -> None:
-        """Keep nothing."""
-        self.kept.clear()
-        self.held = 0
-
-    def pieces_of(self, chunk: str) -> list[str]:
-        """The words of a chunk without white space.
-
-        Beyond ASCII the vocabulary's own rules decide, as versions of Unicode differ in
-        what they count as a letter and how they lower it.
-        """
-        if chunk.isascii():
-            return self.pieces.findall(chunk.lower())
-        return [piece for piece, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(chunk))]
-
-    def learn(self, chunks: set[str]) -> None:
-        """Encode chunks that are not kept yet."""
-        new = list(chunks - self.kept.keys())
-        if self.held > CACHED_BYTES:
-            self.forget()
-            new = list(chunks)
-        split = [self.pieces_of(c) for c in new]
-        ids = self.encode_pieces(list({p for found in split for p in found}))
-        for chunk, found in zip(new, split):
-            self.kept[chunk] = ids[found[0]] if len(found) == 1 else b"".join([ids[p] for p in found])
-            self.held += ENTRY_BYTES + 4 * len(chunk) + len(self.kept[chunk])
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text, as the bytes of 32-bit integers."""
-        parts = [self.cut.split(t) if self.cut and "<|" in t else [t] for t in texts]
-        # Splitting at white space never changes a piece: no piece holds white space.
-        chunks = [[spaced(p) for p in text] for text in parts]
-        out, waiting, size = [], set(), 0
-        ready = 0
-        for i, text in enumerate(chunks):
-            for p, words in zip(parts[i], text):
-                if p not in self.special:
-                    waiting.update(words)
-            if ENTRY_BYTES * len(waiting) > CACHED_BYTES or i == len(chunks) - 1:
-                self.learn(waiting)
-                get = self.kept.__getitem__
-                for k in range(ready, i + 1):
-                    out.append(b"".join([np.int32(self.special[p]).tobytes() if p in self.special else b"".join(map(get, words)) for p, words in zip(parts[k], chunks[k])]))
-                    chunks[k] = []
-                waiting, ready = set(), i + 1
-        return out
-
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """Token strings of each list of ids, joined by one space."""
         return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, self.tokens.take(ids.values)), " ")
 
 
-_odd_spaces = re.compile("[\x1c-\x1f]")
-_white = regex.compile(r"\s+")
+class LibraryEncoder(PieceEncoder):
+    """Has the ``tokenizers`` library encode each distinct piece; ids are 16-bit integers."""
 
+    kind = np.uint16
 
-def spaced(text: str) -> list[str]:
-    """Chunks between white space; the control characters 1C to 1F are not white space here."""
-    if _odd_spaces.search(text):
-        return [c for c in _white.split(text) if c]
-    return text.split()
+    def __init__(self, vocabulary_json: str):
+        spec = json.loads(vocabulary_json)
+        super().__init__(spec)
+        suffix = spec["model"]["end_of_word_suffix"]
+        self.last = np.zeros(1 << 16, dtype=bool)  # ids that end a piece
+        self.last[[i for token, i in spec["model"]["vocab"].items() if token.endswith(suffix)]] = True
+        shown_bytes = [p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "ByteLevel"]
+        between = {"type": "CharDelimiterSplit", "delimiter": " "}
+        plain = {"truncation": None, "padding": None, "normalizer": None, "added_tokens": [], "pre_tokenizer": {"type": "Sequence", "pretokenizers": [between, *shown_bytes]}}
+        self.tokenizer = Tokenizer.from_str(json.dumps(spec | plain))  # of pieces with a space between them
+
+    def encode_pieces(self, pieces: list[str]) -> dict[str, bytes]:
+        out = {}
+        for i in range(0, len(pieces), 1000):
+            own = pieces[i : i + 1000]
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(own)], add_special_tokens=False)[0].ids, dtype=np.uint16)
+            ends, raw, start = (2 * np.flatnonzero(self.last[ids]) + 2).tolist(), ids.tobytes(), 0
+            for piece, end in zip(own, ends, strict=True):
+                out[piece], start = raw[start:end], end
+        return out
 
 
-_encoders: dict[int, WordPairEncoder] = {}
+_encoders: dict[tuple[type, int], PieceEncoder] = {}
 
 
-def encoder(vocabulary_json: str) -> WordPairEncoder:
+def encoder(vocabulary_json: str, kind: type[PieceEncoder] = WordPairEncoder) -> PieceEncoder:
     """The encoder of a vocabulary in this Python process, made once."""
-    key = hash(vocabulary_json)
+    key = kind, hash(vocabulary_json)
     if key not in _encoders:
-        _encoders[key] = WordPairEncoder(vocabulary_json)
+        _encoders[key] = kind(vocabulary_json)
     return _encoders[key]
 
 

@@ -15,51 +15,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from dalens.llm.bpe import slices, spaced
-from dalens.llm.memory import emptied_after_tasks, one_thread_a_task, tidy
+from dalens.llm.bpe import LibraryEncoder, encoder, slices
+from dalens.llm.memory import one_thread_a_task, tidy
 from dalens.llm.rangecoder import BLOCK, LANES, packed, unpacked
 
 SEGMENT_IDS = BLOCK * LANES
-CACHED_CHUNKS = 100_000  # kept by a Python worker: some 20 MB
-
-
-class LibraryEncoder:
-    """Ids as the ``tokenizers`` library gives them, asked once for each chunk between white space.
-
-    This holds for vocabularies that drop white space, so that no token spans two chunks.
-    """
-
-    def __init__(self, vocabulary_json: str):
-        self.tokenizer = Tokenizer.from_str(vocabulary_json)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.kept: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text, as the bytes of 16-bit integers."""
-        chunks = [spaced(t) for t in texts]
-        new = list({c for words in chunks for c in words} - self.kept.keys())
-        if len(self.kept) + len(new) > CACHED_CHUNKS:
-            self.kept.clear()
-            new = list({c for words in chunks for c in words})
-        for i in range(0, len(new), 10_000):
-            part = new[i : i + 10_000]
-            for chunk, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.kept[chunk] = np.array(found.ids, dtype=np.uint16).tobytes()
-        get = self.kept.__getitem__
-        return [b"".join(map(get, words)) for words in chunks]
-
-
-_encoders: dict[int, LibraryEncoder] = {}
-
-
-@emptied_after_tasks
-def _forget_all() -> None:
-    for tool in _encoders.values():
-        tool.kept.clear()
-
 
 _SEGMENT = "part int, segment int, keys array<long>, lengths array<long>, blocks array<binary>, checksums array<long>"
 
@@ -76,10 +37,7 @@ def write_tokens(docs: DataFrame, folder: str, vocabulary_json: str, end_id: int
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         one_thread_a_task()
-        name = hash(shared.value)
-        if name not in _encoders:
-            _encoders[name] = LibraryEncoder(shared.value)
-        tool, segment, part = _encoders[name], 0, 0
+        tool, segment, part = encoder(shared.value, LibraryEncoder), 0, 0
         keys, ids, held = [], [], 0
 
         def row() -> pa.RecordBatch:

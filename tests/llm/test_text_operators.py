@@ -64,6 +64,27 @@ def test_encoding_of_every_character_matches_library():
     assert [t for t, ids, want in zip(texts, found, wanted, strict=True) if np.frombuffer(ids, np.int32).tolist() != want.ids] == []
 
 
+@pytest.mark.parametrize("kind", [bpe.WordPairEncoder, bpe.LibraryEncoder])
+def test_usual_words_are_encoded_once(kind, monkeypatch):
+    """Also when more words pass by than are kept."""
+    monkeypatch.setattr(bpe, "CACHED_BYTES", 100 * bpe.ENTRY_BYTES)
+    tool, seen = kind(bpe.vocabulary()), Counter()
+    encode = tool.encode_pieces
+    monkeypatch.setattr(tool, "encode_pieces", lambda pieces: seen.update(pieces) or encode(pieces))
+    syllable = lambda i: SYLLABLES[i % 13] + SYLLABLES[i // 13 % 13] + SYLLABLES[i // 169]
+    for i in range(0, 1000, 20):
+        tool.encode(["Usual, words été: " + " ".join(map(syllable, range(i, i + 20)))])
+    assert len(seen) > 900 and {seen[w] for w in ("usual", "words", ",", "été", ":")} == {1}
+
+
+def test_library_encoding_of_every_character():
+    vocabulary = bpe.vocabulary()
+    texts = [f"a{chr(c)}B {chr(c)}" for c in range(1, 0x20000) if not 0xD800 <= c < 0xE000]
+    wanted = Tokenizer.from_str(vocabulary).encode_batch(texts, add_special_tokens=False)
+    found = bpe.LibraryEncoder(vocabulary).encode(texts)
+    assert [t for t, ids, want in zip(texts, found, wanted, strict=True) if np.frombuffer(ids, np.uint16).tolist() != want.ids] == []
+
+
 def test_packed_files_return_every_id_in_order(docs, texts, tmp_path, spark):
     vocabulary, folder = bpe.vocabulary(), str(tmp_path / "packed")
     tokenfiles.write_tokens(docs, folder, vocabulary, end_id=1)
