@@ -236,15 +236,15 @@ class WordPairEncoder(PieceEncoder):
 
 
 class LibraryEncoder(PieceEncoder):
-    """Has the ``tokenizers`` library encode each distinct piece; ids are 16-bit integers."""
-
-    kind = np.uint16
+    """Has the ``tokenizers`` library encode each distinct piece; ids are 16-bit integers if the vocabulary allows."""
 
     def __init__(self, vocabulary_json: str):
         spec = json.loads(vocabulary_json)
         super().__init__(spec)
         suffix = spec["model"]["end_of_word_suffix"]
-        self.last = np.zeros(1 << 16, dtype=bool)  # ids that end a piece
+        most = max([*spec["model"]["vocab"].values(), *self.special.values()])
+        self.kind = np.uint16 if most < 1 << 16 else np.int32
+        self.last = np.zeros(most + 1, dtype=bool)  # ids that end a piece
         self.last[[i for token, i in spec["model"]["vocab"].items() if token.endswith(suffix)]] = True
         shown_bytes = [p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "ByteLevel"]
         between = {"type": "CharDelimiterSplit", "delimiter": " "}
@@ -255,8 +255,8 @@ class LibraryEncoder(PieceEncoder):
         out = {}
         for i in range(0, len(pieces), 1000):
             own = pieces[i : i + 1000]
-            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(own)], add_special_tokens=False)[0].ids, dtype=np.uint16)
-            ends, raw, start = (2 * np.flatnonzero(self.last[ids]) + 2).tolist(), ids.tobytes(), 0
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(own)], add_special_tokens=False)[0].ids, dtype=self.kind)
+            ends, raw, start = ((np.flatnonzero(self.last[ids]) + 1) * ids.itemsize).tolist(), ids.tobytes(), 0
             for piece, end in zip(own, ends, strict=True):
                 out[piece], start = raw[start:end], end
         return out

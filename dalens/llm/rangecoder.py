@@ -23,10 +23,12 @@ _TOP, _BOTTOM, _ALL = np.uint64(1 << 48), np.uint64(1 << 32), np.uint64((1 << 64
 _WORD, _ONE = np.uint64(16), np.uint64(1)
 _CONTEXTS = 1024
 _SPARE = 16  # row of chances for finished blocks, after 16 states of trust
+_TRUST = np.array([0, 0, 1, 1, 1, 2, 3, 3], dtype=np.int8)  # after a wrong guess, then after a right one
 _LAST = np.uint64((1 << _TOTAL_BITS) - 1)
 _LAST_PLACE = np.uint64((1 << _TABLE_BITS) - 1)
-_START = (np.arange(16) << _TOTAL_BITS - 4).astype(np.int16)
-_TOWARDS = np.array([[i if i <= s else (1 << _TOTAL_BITS) - 16 + i for i in range(16)] for s in range(16)], dtype=np.int16)
+# Where the chance of each of the three predictions starts, and where the last ends.
+_START = np.array([0, 1 << 11, 1 << 12, 1 << _TOTAL_BITS], dtype=np.int16)
+_TOWARDS = np.array([[0, *(i if i <= right else (1 << _TOTAL_BITS) - 16 * (3 - i) for i in (1, 2)), 1 << _TOTAL_BITS] for right in range(3)], dtype=np.int16)
 
 
 def _shares(ids: np.ndarray) -> np.ndarray:
@@ -45,10 +47,11 @@ class _Lanes:
         self.start = np.cumsum(self.size) - self.size
         self.chances = np.tile(_START, (lanes * (_SPARE + 1), 1))
         self.base = np.arange(lanes) * (_SPARE + 1)
+        self.first = np.arange(lanes) * _CONTEXTS
         self.lanes = np.arange(lanes)
         self.low = np.zeros(lanes, np.uint64)
         self.range = np.full(lanes, _ALL)
-        self.next = [np.zeros(lanes * _CONTEXTS, np.int64) for _ in range(2)]
+        self.next = [np.zeros(lanes * _CONTEXTS, np.uint16) for _ in range(2)]
         self.trust = [np.zeros(lanes * _CONTEXTS, np.int8) for _ in range(2)]
         self.before = [np.zeros(lanes, np.int64) for _ in range(2)]
         self.words, self.at = words, at
@@ -61,19 +64,18 @@ class _Lanes:
                 self.at = self.at + 1
 
     def choice(self, row: np.ndarray, digit: np.ndarray | None, used: np.ndarray | None) -> np.ndarray:
-        """Code one of up to 16 choices in the lanes that use it (all, without ``used``)."""
+        """Code one of the predictions in the lanes that use it (all, without ``used``)."""
         row = self.base + (row if used is None else np.where(used, row, _SPARE))
         chances = self.chances.take(row, axis=0, mode="clip")
         part = self.range >> np.uint64(_TOTAL_BITS)
         if digit is None:
             value = np.minimum((self.code - self.low) // part, _LAST).astype(np.int16)
-            halves = np.bitwise_count((chances <= value[:, None]).view(np.uint64))  # 16 truth values are 16 bytes
-            digit = (halves[:, 0] + halves[:, 1]).astype(np.int64) - 1
+            digit = np.bitwise_count((chances <= value[:, None]).view(np.uint32))[:, 0].astype(np.int64) - 1  # a byte for each truth value
             if used is not None:
                 digit *= used
-        place = self.lanes * 16 + digit
+        place = self.lanes * 4 + digit
         start = chances.take(place, mode="clip").astype(np.int64)
-        size = np.where(digit == 15, 1 << _TOTAL_BITS, chances.take(place + 1, mode="clip").astype(np.int64)) - start
+        size = chances.take(place + 1).astype(np.int64) - start
         change = _TOWARDS.take(digit, axis=0, mode="clip")
         change -= chances
         change >>= _RATE
@@ -98,26 +100,28 @@ class _Lanes:
 
     def settle(self) -> None:
         """Move settled 16-bit words out of the state (or, in decoding, new ones in)."""
-        go = self.lanes
-        while len(go):
-            low, size = self.low[go], self.range[go]
+        go, low, size = self.lanes, self.low, self.range
+        while True:
             same = (low ^ (low + (size - _ONE))) < _TOP
             some = np.flatnonzero(same | (size < _BOTTOM))
-            go, low, size, same = go[some], low[some], size[some], same[some]
+            if not len(some):
+                break
+            go, low, size, same = go.take(some), low.take(some), size.take(some), same.take(some)
             size = np.where(same, size, (~low + _ONE) & (_BOTTOM - _ONE))
             if self.words is None:
                 self.out.append((go.astype(np.uint16), (low >> np.uint64(48)).astype(np.uint16)))
             else:
                 self.code[go] = (self.code[go] << _WORD) | self.words[self.at[go]]
                 self.at[go] += 1
-            self.low[go], self.range[go] = low << _WORD, size << _WORD
+            low, size = low << _WORD, size << _WORD
+            self.low[go], self.range[go] = low, size
 
     def id(self, value: np.ndarray | None, used: np.ndarray | None) -> np.ndarray:
         """Code one id in the lanes that still have one."""
         one, two = self.before
-        slots = [self.lanes * _CONTEXTS + (one * 0x9E3779B1 >> 12 & _CONTEXTS - 1), self.lanes * _CONTEXTS + ((one * 0x85EBCA6B ^ two * 0xC2B2AE35) >> 12 & _CONTEXTS - 1)]
-        guess = [n[s] for n, s in zip(self.next, slots)]
-        trust = [t[s] for t, s in zip(self.trust, slots)]
+        slots = [self.first + (one * 0x9E3779B1 >> 12 & _CONTEXTS - 1), self.first + ((one * 0x85EBCA6B ^ two * 0xC2B2AE35) >> 12 & _CONTEXTS - 1)]
+        guess = [n.take(s, mode="clip").astype(np.int64) for n, s in zip(self.next, slots)]
+        trust = [t.take(s, mode="clip") for t, s in zip(self.trust, slots)]
         kind = None if value is None else np.where(value == guess[1], 0, np.where(value == guess[0], 1, 2))
         kind = self.choice(trust[0].astype(np.int64) + 4 * trust[1], kind, used)
         plain = self.listed(value, kind == 2 if used is None else used & (kind == 2))
@@ -125,7 +129,7 @@ class _Lanes:
         found = np.where(kind == 0, guess[1], np.where(kind == 1, guess[0], plain)) if value is None else value
         for i in range(2):
             right = found == guess[i]
-            self.trust[i][slots[i]] = np.where(right, np.minimum(trust[i] + 1, 3), trust[i] >> 1)
+            self.trust[i][slots[i]] = _TRUST.take(trust[i] + 4 * right)
             self.next[i][slots[i]] = found
         self.before = [found, one]
         return found
