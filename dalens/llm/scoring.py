@@ -20,7 +20,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -29,7 +29,7 @@ from dalens.llm.memory import one_thread_a_task, tidy, tidy_group
 from dalens.llm.words import SPACES, text_buffers, words_of
 from dalens.session import materialize
 
-BLOCK_BYTES = 12 << 20  # of texts that one task holds together; a longer text stands alone
+BLOCK_BYTES = 6 << 20  # of texts that one task holds together; a longer text stands alone
 PLACED_WORDS = 100_000  # whose subwords are put in place at once
 ROUNDS = 8
 LEAST_STEPS = 88  # of a piece in a round
@@ -220,9 +220,10 @@ def scored(docs: DataFrame, held_out: str, vocabulary_json: str, key: str = "doc
     end = tool.token_to_id(end_token)
     coded = materialize(dealt.groupBy("block").applyInArrow(_coded_block(vocabulary, end), _CODED), "scoring")
 
-    words = coded.where("not subword").select("block", "word", "n")
-    totals = words.groupBy("word").agg(F.sum("n").alias("c"))
-    known = totals.agg(F.sum("c"), F.count_if(F.col("c") > 0)).first()
+    everywhere = Window.partitionBy("word")  # a row for each block at most
+    totals = F.sum("n").over(everywhere).alias("c"), F.min("block").over(everywhere).alias("least")
+    words = materialize(coded.where("not subword").select("block", "word", "n", *totals), "scoring")
+    known = words.agg(F.sum("n"), F.count_if((F.col("block") == F.col("least")) & (F.col("c") > 0))).first()
     tokens, distinct = int(known[0] or 0), int(known[1] or 0)
     subwords = coded.where("subword").groupBy("word").agg(F.sum("n").alias("n")).toPandas()  # at most the vocabulary
     counts = np.zeros(max(tool.get_vocab(with_added_tokens=True).values()) + 1)
@@ -233,7 +234,7 @@ def scored(docs: DataFrame, held_out: str, vocabulary_json: str, key: str = "doc
     share = np.log((counts + 0.1) / inside[classes]).astype(np.float32)
 
     scores = texts.select("block", "ids", "sizes", "places").mapInArrow(_text_scores(context.broadcast((classes, share, model.p))), "block long, word long, score double")
-    seen = words.join(totals, "word").select("block", "word", "c", F.lit(None).cast("double").alias("score"))
+    seen = words.select("block", "word", "c", F.lit(None).cast("double").alias("score"))
     beside = seen.unionByName(scores, allowMissingColumns=True)
     out = "id %s, held boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double" % rows.schema["id"].dataType.simpleString()
     found = dealt.select("id", "text", "held", "block").groupBy("block").cogroup(beside.groupBy("block")).applyInArrow(_block_scores(tokens, distinct), out)

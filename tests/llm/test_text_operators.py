@@ -7,6 +7,7 @@ import random
 import re
 import tracemalloc
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -133,6 +134,20 @@ def test_placing_subwords_needs_little_memory():
     assert most < 40 * len(ids)
 
 
+def test_a_full_block_of_texts_needs_little_memory():
+    rows = scoring.BLOCK_BYTES // 6000
+    number = np.arange(rows)
+    texts = pa.table({"id": number, "text": ["made up " + "the word " * 665] * rows, "held": number % 10 == 0, "round": (number % 8).astype(np.int32), "block": number * 0})
+    coded = scoring._coded_block(SimpleNamespace(value=bpe.vocabulary()), 0)
+    tracemalloc.start()
+    try:
+        coded(texts)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert most < 130 << 20
+
+
 def test_shards_balance_and_keep_groups(spark):
     rng = random.Random(2)
     rows = [(i, 7 if i % 3 == 0 else rng.randrange(10**6), rng.randint(1, 900)) for i in range(3000)] + [(5, None, None)]
