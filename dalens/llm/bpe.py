@@ -251,14 +251,20 @@ class LibraryEncoder(PieceEncoder):
         plain = {"truncation": None, "padding": None, "normalizer": None, "added_tokens": [], "pre_tokenizer": {"type": "Sequence", "pretokenizers": [between, *shown_bytes]}}
         self.tokenizer = Tokenizer.from_str(json.dumps(spec | plain))  # of pieces with a space between them
 
-    def encode_pieces(self, pieces: list[str]) -> dict[str, bytes]:
-        out = {}
+    def coded(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all pieces, and where those of each end."""
+        found = [np.zeros(0, self.kind)]
         for i in range(0, len(pieces), 1000):
-            own = pieces[i : i + 1000]
-            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(own)], add_special_tokens=False)[0].ids, dtype=self.kind)
-            ends, raw, start = ((np.flatnonzero(self.last[ids]) + 1) * ids.itemsize).tolist(), ids.tobytes(), 0
-            for piece, end in zip(own, ends, strict=True):
-                out[piece], start = raw[start:end], end
+            text = " ".join(pieces[i : i + 1000])
+            found.append(np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=self.kind))
+        ids = np.concatenate(found)
+        return ids, np.flatnonzero(self.last[ids]) + 1
+
+    def encode_pieces(self, pieces: list[str]) -> dict[str, bytes]:
+        ids, ends = self.coded(pieces)
+        out, raw, start = {}, ids.tobytes(), 0
+        for piece, end in zip(pieces, (ends * ids.itemsize).tolist(), strict=True):
+            out[piece], start = raw[start:end], end
         return out
 
 

@@ -18,17 +18,21 @@ BLOCK = 4096
 LANES = 1024  # blocks coded side by side
 _TOTAL_BITS, _RATE = 13, 4
 _TABLE_BITS = 19
-# The 64-bit range is refilled above _BOTTOM, which lasts for one choice and one id of the table.
-_TOP, _BOTTOM, _ALL = np.uint64(1 << 48), np.uint64(1 << 32), np.uint64((1 << 64) - 1)
-_WORD, _ONE = np.uint64(16), np.uint64(1)
+# A range of at least 32 bits lasts for one choice and one id of the table; then it is refilled by a word.
+_LEAST, _WORD, _ONE = np.uint64(1 << 32), np.uint64(32), np.uint64(1)
 _CONTEXTS = 1024
 _SPARE = 16  # row of chances for finished blocks, after 16 states of trust
-_TRUST = np.array([0, 0, 1, 1, 1, 2, 3, 3], dtype=np.int8)  # after a wrong guess, then after a right one
-_LAST = np.uint64((1 << _TOTAL_BITS) - 1)
+_ID = (1 << 16) - 1  # a context holds the id that last followed it, and above that its trust
+_TRUST = np.array([0, 0, 1, 1, 1, 2, 3, 3], dtype=np.int32) << 16  # after a wrong guess, then after a right one
+_SIZE = np.uint64((1 << 20) - 1)  # part of a table entry; the start stands above it
 _LAST_PLACE = np.uint64((1 << _TABLE_BITS) - 1)
-# Where the chance of each of the three predictions starts, and where the last ends.
-_START = np.array([0, 1 << 11, 1 << 12, 1 << _TOTAL_BITS], dtype=np.int16)
-_TOWARDS = np.array([[0, *(i if i <= right else (1 << _TOTAL_BITS) - 16 * (3 - i) for i in (1, 2)), 1 << _TOTAL_BITS] for right in range(3)], dtype=np.int16)
+# Where the chances of the second and third prediction start, and where they move after each of the three.
+_START = np.array([[1 << 11], [1 << 12]], dtype=np.int64)
+_TOWARDS = np.array([[i if i <= right else (1 << _TOTAL_BITS) - 16 * (3 - i) for right in range(3)] for i in (1, 2)], dtype=np.int64)
+# Only after the third prediction (or in a finished block: 3) the table is used: its bits, and what leads past its ids.
+_BITS = np.array([0, 0, _TABLE_BITS, 0], dtype=np.uint64)
+_KIND = np.array([2, 0, 1, 0], dtype=np.int8)  # by which contexts are right: none, that of two ids, of one, both
+_PAST = np.array([1 << 16, 1 << 16, 0, 1 << 16], dtype=np.int64)
 
 
 def _shares(ids: np.ndarray) -> np.ndarray:
@@ -40,100 +44,118 @@ def _shares(ids: np.ndarray) -> np.ndarray:
 
 
 class _Lanes:
-    """Predictions and coder state of blocks side by side; with ``words`` it decodes them."""
+    """Predictions and coder state of blocks side by side; with ``words`` it decodes them.
+
+    In coding, ``low`` is the start of the range, in decoding the distance from there to the code.
+    Lookups stand in for conditions, which are slow where they hold at random.
+    """
 
     def __init__(self, lanes: int, shares: np.ndarray, words: np.ndarray | None = None, at: np.ndarray | None = None):
-        self.size = shares.astype(np.uint64)
-        self.start = np.cumsum(self.size) - self.size
-        self.chances = np.tile(_START, (lanes * (_SPARE + 1), 1))
+        size = shares.astype(np.uint64)
+        self.table = np.append((np.cumsum(size) - size) << np.uint64(20) | size, _ONE)  # the last entry leaves the range as it is
+        self.chances = np.repeat(_START, lanes * (_SPARE + 1), axis=1)
         self.base = np.arange(lanes) * (_SPARE + 1)
-        self.first = np.arange(lanes) * _CONTEXTS
+        self.first = np.arange(2 * lanes).reshape(2, lanes) * _CONTEXTS
+        self.slots = np.empty_like(self.first)
         self.lanes = np.arange(lanes)
         self.low = np.zeros(lanes, np.uint64)
-        self.range = np.full(lanes, _ALL)
-        self.next = [np.zeros(lanes * _CONTEXTS, np.uint16) for _ in range(2)]
-        self.trust = [np.zeros(lanes * _CONTEXTS, np.int8) for _ in range(2)]
-        self.before = [np.zeros(lanes, np.int64) for _ in range(2)]
+        self.range = np.full(lanes, (1 << 64) - 1, np.uint64)
+        self.bounds = np.zeros((4, lanes), np.uint64)  # of the three predictions in the range
+        self.known = np.zeros(2 * lanes * _CONTEXTS, np.int32)  # contexts of two ids, then of one
+        self.before = [np.zeros(lanes, np.uint32) for _ in range(2)]  # hashes of the last two ids
         self.words, self.at = words, at
-        self.out: list[tuple[np.ndarray, np.ndarray]] = []
+        self.out: list[np.ndarray] = []  # at each step a word of each lane, and whether it counts
+        self.counts: list[np.ndarray] = []
+        self.written = np.zeros(lanes, np.int64)
+        self.carried: list[tuple[np.ndarray, np.ndarray]] = []  # lanes, and their words so far, when ``low`` passed 64 bits
         if words is not None:
             self.placed = np.repeat(np.arange(1 << 16, dtype=np.uint16), shares)
-            self.code = np.zeros(lanes, np.uint64)
-            for _ in range(4):
-                self.code = self.code << _WORD | words[self.at]
-                self.at = self.at + 1
-
-    def choice(self, row: np.ndarray, digit: np.ndarray | None, used: np.ndarray | None) -> np.ndarray:
-        """Code one of the predictions in the lanes that use it (all, without ``used``)."""
-        row = self.base + (row if used is None else np.where(used, row, _SPARE))
-        chances = self.chances.take(row, axis=0, mode="clip")
+            self.low = words[at].astype(np.uint64) << _WORD | words[at + 1]
+            self.at = at + 2
+
+    def id(self, value: np.ndarray | None, used: np.ndarray | None) -> np.ndarray:
+        """Code one id in the lanes that still have one (all, without ``used``)."""
+        one, two = self.before
+        np.add(self.first[0], one >> np.uint32(22) ^ (two >> np.uint32(12) & np.uint32(_CONTEXTS - 1)), out=self.slots[0])
+        np.add(self.first[1], one >> np.uint32(22), out=self.slots[1])
+        known = self.known.take(self.slots, mode="clip")
+        guess, trust = known & _ID, known >> 16
+
+        # Which prediction is right.
+        row = self.base + (trust[1] + (trust[0] << 2)) if used is None else self.base + np.where(used, trust[1] + (trust[0] << 2), _SPARE)
+        chances = self.chances.take(row, axis=1, mode="clip")
         part = self.range >> np.uint64(_TOTAL_BITS)
-        if digit is None:
-            value = np.minimum((self.code - self.low) // part, _LAST).astype(np.int16)
-            digit = np.bitwise_count((chances <= value[:, None]).view(np.uint32))[:, 0].astype(np.int64) - 1  # a byte for each truth value
-            if used is not None:
-                digit *= used
-        place = self.lanes * 4 + digit
-        start = chances.take(place, mode="clip").astype(np.int64)
-        size = chances.take(place + 1).astype(np.int64) - start
-        change = _TOWARDS.take(digit, axis=0, mode="clip")
+        np.multiply(part, chances.view(np.uint64), out=self.bounds[1:3])
+        np.left_shift(part, np.uint64(_TOTAL_BITS), out=self.bounds[3])
+        if value is None:
+            kind = (self.low >= self.bounds[1]).view(np.int8) + (self.low >= self.bounds[2]).view(np.int8)
+        else:
+            right = guess == value
+            kind = _KIND.take(right[0].view(np.int8) + (right[1].view(np.int8) << 1))
+        place = self.lanes + kind * np.int64(len(self.lanes))
+        start = self.bounds.take(place, mode="clip")
+        size = self.bounds.take(place + len(self.lanes), mode="clip") - start
+        change = _TOWARDS.take(kind, axis=1, mode="clip")
         change -= chances
         change >>= _RATE
         change += chances
-        self.chances[row] = change
-        if used is None:
-            self.low += part * start.astype(np.uint64)
-            self.range = part * size.astype(np.uint64)
-        else:
-            self.low += part * (start * used).astype(np.uint64)
-            self.range = np.where(used, part * size.astype(np.uint64), self.range)
-        return digit
+        self.chances[0][row], self.chances[1][row] = change
+        if used is not None:
+            start, size, kind = start * used, np.where(used, size, self.range), np.where(used, kind, 3)
 
-    def listed(self, value: np.ndarray | None, used: np.ndarray) -> np.ndarray:
-        """Code one id by the table in the lanes that use it."""
-        part = self.range >> np.uint64(_TABLE_BITS)
+        # The id itself, unless it was predicted.
+        part = size >> _BITS.take(kind)
         if value is None:
-            value = self.placed.take(np.minimum((self.code - self.low) // part, _LAST_PLACE).astype(np.int64)).astype(np.int64)
-        self.low += part * self.start.take(value) * used
-        self.range = np.where(used, part * self.size.take(value), self.range)
-        return value
-
-    def settle(self) -> None:
-        """Move settled 16-bit words out of the state (or, in decoding, new ones in)."""
-        go, low, size = self.lanes, self.low, self.range
-        while True:
-            same = (low ^ (low + (size - _ONE))) < _TOP
-            some = np.flatnonzero(same | (size < _BOTTOM))
-            if not len(some):
-                break
-            go, low, size, same = go.take(some), low.take(some), size.take(some), same.take(some)
-            size = np.where(same, size, (~low + _ONE) & (_BOTTOM - _ONE))
-            if self.words is None:
-                self.out.append((go.astype(np.uint16), (low >> np.uint64(48)).astype(np.uint16)))
-            else:
-                self.code[go] = (self.code[go] << _WORD) | self.words[self.at[go]]
-                self.at[go] += 1
-            low, size = low << _WORD, size << _WORD
-            self.low[go], self.range[go] = low, size
+            self.low -= start
+            plain = self.placed.take(np.minimum(self.low // part, _LAST_PLACE).view(np.int64), mode="clip")
+            found = np.concatenate([guess, plain[None]]).take(place, mode="clip")
+            right = guess == found
+            entry = self.table.take(plain + _PAST.take(kind), mode="clip")
+            self.low -= part * (entry >> np.uint64(20))
+        else:
+            found = value
+            entry = self.table.take(value + _PAST.take(kind), mode="clip")
+            start += part * (entry >> np.uint64(20))
+            self.low += start
+            over = np.flatnonzero(self.low < start)
+            if len(over):
+                self.carried.append((over, self.written[over]))
+        self.range = part * (entry & _SIZE)
+
+        # A word moves out of the state (or, in decoding, into it) where the range has become small.
+        small = self.range < _LEAST
+        shift = small * _WORD
+        self.range <<= shift
+        if value is None:
+            self.low <<= shift
+            self.low |= self.words.take(self.at, mode="clip") * small
+            self.at += small
+        else:
+            self.out.append((self.low >> _WORD).astype(np.uint32))
+            self.counts.append(small)
+            self.written += small
+            self.low <<= shift
 
-    def id(self, value: np.ndarray | None, used: np.ndarray | None) -> np.ndarray:
-        """Code one id in the lanes that still have one."""
-        one, two = self.before
-        slots = [self.first + (one * 0x9E3779B1 >> 12 & _CONTEXTS - 1), self.first + ((one * 0x85EBCA6B ^ two * 0xC2B2AE35) >> 12 & _CONTEXTS - 1)]
-        guess = [n.take(s, mode="clip").astype(np.int64) for n, s in zip(self.next, slots)]
-        trust = [t.take(s, mode="clip") for t, s in zip(self.trust, slots)]
-        kind = None if value is None else np.where(value == guess[1], 0, np.where(value == guess[0], 1, 2))
-        kind = self.choice(trust[0].astype(np.int64) + 4 * trust[1], kind, used)
-        plain = self.listed(value, kind == 2 if used is None else used & (kind == 2))
-        self.settle()
-        found = np.where(kind == 0, guess[1], np.where(kind == 1, guess[0], plain)) if value is None else value
-        for i in range(2):
-            right = found == guess[i]
-            self.trust[i][slots[i]] = _TRUST.take(trust[i] + 4 * right)
-            self.next[i][slots[i]] = found
-        self.before = [found, one]
+        self.known[self.slots] = _TRUST.take(trust + (right.view(np.int8) << 2), mode="clip") | found
+        self.before = [found.astype(np.uint32) * np.uint32(0x9E3779B1), one]
         return found
 
+    def finished(self) -> list[np.ndarray]:
+        """The words of each lane."""
+        for shift in (_WORD, np.uint64(0)):
+            self.out.append((self.low >> shift).astype(np.uint32))
+            self.counts.append(np.ones(len(self.lanes), bool))
+        word = np.array(self.out).T[np.array(self.counts).T]
+        ends = np.cumsum(self.written + 2)
+        if self.carried:
+            over, written = (np.concatenate(x) for x in zip(*self.carried))
+            at, more = np.unique(ends[over] - self.written[over] - 2 + written - 1, return_counts=True)
+            while len(at):
+                total = word[at] + more.astype(np.uint64)
+                word[at] = total.astype(np.uint32)
+                at, more = at[total >= _LEAST] - 1, np.ones(np.count_nonzero(total >= _LEAST), np.int64)
+        return np.split(word.astype("<u4", copy=False), ends[:-1])
+
 
 def packed(ids: np.ndarray) -> tuple[list[bytes], list[int]]:
     """The table and the blocks of ``ids`` (below 65,536) in coded form, and a checksum of each."""
@@ -148,13 +170,8 @@ def packed(ids: np.ndarray) -> tuple[list[bytes], list[int]]:
         table = np.ascontiguousarray(table.reshape(lanes, BLOCK).T)
         coder = _Lanes(lanes, shares)
         for step in range(int(sizes.max())):
-            coder.id(table[step].astype(np.int64), sizes > step if step >= sizes[-1] else None)
-        for shift in (48, 32, 16, 0):
-            coder.out.append((np.arange(lanes, dtype=np.uint16), (coder.low >> np.uint64(shift)).astype(np.uint16)))
-        lane, word = (np.concatenate(x) for x in zip(*coder.out))
-        order = np.argsort(lane, kind="stable")
-        ends = np.cumsum(np.bincount(lane, minlength=lanes))
-        blocks.extend(x.astype("<u2").tobytes() for x in np.split(word[order], ends[:-1]))
+            coder.id(table[step].astype(np.int32), sizes > step if step >= sizes[-1] else None)
+        blocks.extend(x.tobytes() for x in coder.finished())
         sums.extend(zlib.crc32(part[i : i + BLOCK].astype("<u4")) for i in range(0, len(part), BLOCK))
     return blocks, sums
 
@@ -176,13 +193,13 @@ def unpacked(blocks: list[bytes], sums: list[int], total: int) -> np.ndarray:
         part = blocks[first : first + LANES]
         count = min(total - (first - 1) * BLOCK, len(part) * BLOCK)
         sizes = np.minimum(count - np.arange(len(part)) * BLOCK, BLOCK)
-        lengths = np.array([len(b) // 2 for b in part])
-        words = np.frombuffer(b"".join([*part, bytes(BLOCK * 16)]), "<u2")
+        lengths = np.array([len(b) // 4 for b in part])
+        words = np.frombuffer(b"".join([*part, bytes(BLOCK * 8)]), "<u4")
         coder = _Lanes(len(part), shares, words, np.cumsum(lengths) - lengths)
         table = np.zeros((BLOCK, len(part)), np.uint16)
         for step in range(int(sizes.max())):
             # A damaged block may ask for words past the end; its checksum tells.
-            np.minimum(coder.at, len(words) - 9, out=coder.at)
+            np.minimum(coder.at, len(words) - 2, out=coder.at)
             table[step] = coder.id(None, sizes > step if step >= sizes[-1] else None)
         ids = table.T.reshape(-1)[:count].astype("<u4")
         for i, known in enumerate(sums[first : first + LANES]):

@@ -16,9 +16,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dalens.llm.bpe import LibraryEncoder, encoder, slices
+from dalens.llm.bpe import slices
 from dalens.llm.memory import one_thread_a_task, tidy
+from dalens.llm.pieces import column_encoder
 from dalens.llm.rangecoder import BLOCK, LANES, packed, unpacked
+from dalens.llm.words import text_buffers
 
 SEGMENT_IDS = BLOCK * LANES
 
@@ -33,30 +35,32 @@ def write_tokens(docs: DataFrame, folder: str, vocabulary_json: str, end_id: int
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(vocabulary_json)
-    end = np.uint16(end_id).tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         one_thread_a_task()
-        tool, segment, part = encoder(shared.value, LibraryEncoder), 0, 0
+        tool, segment, part = column_encoder(shared.value), 0, 0
         keys, ids, held = [], [], 0
 
         def row() -> pa.RecordBatch:
-            blocks, sums = packed(np.frombuffer(b"".join(ids), np.uint16))
-            values = [[part], [segment], [keys], [[len(i) // 2 for i in ids]], [blocks], [sums]]
+            blocks, sums = packed(np.concatenate(ids))
+            values = [[part], [segment], [keys], [[len(i) for i in ids]], [blocks], [sums]]
             kinds = [pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.binary()), pa.list_(pa.int64())]
             return pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(values, kinds)], names=["part", "segment", "keys", "lengths", "blocks", "checksums"])
 
         for whole in batches:
             for batch in slices(whole, "text"):
                 part = batch.column("part")[0].as_py()
-                found = tool.encode(pc.fill_null(batch.column("text"), "").to_pylist())
+                at, data = text_buffers(batch.column("text"))
+                found, sizes = tool.encode(data, at)
+                ends = np.cumsum(sizes)
+                found = np.split(np.insert(found, ends, end_id), (ends + np.arange(1, len(ends) + 1))[:-1])
                 for k, i in zip(batch.column("key").to_pylist(), found):
-                    if held and held + len(i) // 2 >= SEGMENT_IDS:
+                    if held and held + len(i) > SEGMENT_IDS:
                         yield row()
                         keys, ids, held, segment = [], [], 0, segment + 1
                     keys.append(k)
-                    ids.append(i + end)
-                    held += len(i) // 2 + 1
+                    ids.append(i)
+                    held += len(i)
         if keys:
             yield row()
 

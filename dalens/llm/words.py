@@ -101,6 +101,14 @@ def words_of(column: pa.Array | pa.ChunkedArray, separators: np.ndarray, block_b
         first = last
 
 
+def keyed(data: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """Key of each ``data[start[i]:stop[i]]``; A-Z count as a-z."""
+    power, inverse = _grown(len(data) + 1)
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * power[: len(data)], out=sums[1:])
+    return mixed((sums[stop] - sums[start]) * inverse[start])
+
+
 def _words(data: np.ndarray, at: np.ndarray, separators: np.ndarray, first: int, values: np.ndarray) -> Words:
     size = len(data)
     inside = np.zeros(size + 1, dtype=bool)

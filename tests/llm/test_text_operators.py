@@ -18,7 +18,9 @@ import corpus_pipeline
 from dalens.llm import boilerplate, bpe, decontaminate, grading, memory, neardup, personal, scoring, shards, tokenfiles, vectors
 from dalens.llm.attention import add_neighbours
 from dalens.llm.fmindex import FMIndex
+from dalens.llm.pieces import column_encoder
 from dalens.llm.rangecoder import packed, unpacked
+from dalens.llm.words import text_buffers
 from dalens.session import materialize
 
 SYLLABLES = "ka lo mi ren tu vas po shi dor el na qui zu bra".split()
@@ -96,6 +98,33 @@ def test_packed_files_return_every_id_in_order(docs, texts, tmp_path, spark):
         start += len(row.ids)
 
 
+def test_columns_encode_like_the_library():
+    """Texts made up of letters, marks, signs and control strings that touch."""
+    vocabulary, rng = bpe.vocabulary(), random.Random(5)
+    parts = [*"aB1 2,.'s\n\t<|é́界!≠²½  \u0085ÀßİΣσ×ÿ", "<|endoftext|>", "<|ENDOFTEXT|>", "word", "'s"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(25))) for _ in range(5000)] + [f"a1,{chr(c)},b" for c in range(1, 0x3000)]
+    at, data = text_buffers(pa.array(texts))
+    ids, sizes = column_encoder(vocabulary).encode(data, at)
+    wanted = Tokenizer.from_str(vocabulary).encode_batch(texts, add_special_tokens=False)
+    assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == [w.ids for w in wanted]
+
+
+def test_words_stay_known_after_a_task(monkeypatch):
+    tool, seen = column_encoder(bpe.vocabulary()), []
+    at, data = text_buffers(pa.array(["usual words, été 12"]))
+    first = tool.encode(data, at)[0].tolist()
+    memory.give_back()
+    coded = tool.tool.coded
+    monkeypatch.setattr(tool.tool, "coded", lambda pieces: seen.extend(pieces) or coded(pieces))
+    assert tool.encode(data, at)[0].tolist() == first and seen == []
+
+
+@pytest.mark.parametrize("ids", [np.zeros(50_000, int), np.full(5000, 65535), np.arange(70_000) % 65536, np.tile([5, 6, 7, 65535], 20_000), np.zeros(0, int), np.random.default_rng(4).integers(0, 65536, 100_000)])
+def test_range_coder_returns_extreme_ids(ids):
+    blocks, sums = packed(ids)
+    assert (unpacked(blocks, sums, len(ids)) == ids).all()
+
+
 def test_range_coder_finds_damage():
     ids = np.random.default_rng(1).zipf(1.3, 9000) % 65536
     blocks, sums = packed(ids)
