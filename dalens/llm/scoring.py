@@ -14,7 +14,6 @@ copies starts the next round.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +25,7 @@ from tokenizers import Tokenizer
 
 from dalens.llm.attention import CLASSES, Attention, add_neighbours, subword_classes
 from dalens.llm.memory import one_thread_a_task, tidy, tidy_group
+from dalens.llm.pieces import ColumnEncoder, column_encoder
 from dalens.llm.words import SPACES, text_buffers, words_of
 from dalens.session import materialize
 
@@ -51,6 +51,16 @@ def _tokenizer(vocabulary_json: str) -> Tokenizer:
     return _tools[name]
 
 
+_encoders: dict[int, tuple[Tokenizer, ColumnEncoder]] = {}
+
+
+def _column_encoder(tool: Tokenizer) -> ColumnEncoder:
+    """The column encoder with a tokenizer's vocabulary, made once."""
+    if id(tool) not in _encoders:
+        _encoders[id(tool)] = tool, column_encoder(tool.to_str())
+    return _encoders[id(tool)][1]
+
+
 def _in_order(texts: pa.Table) -> pa.Table:
     """Texts of a block in an order that does not depend on how they arrived."""
     return texts.sort_by([("id", "ascending"), ("text", "ascending"), ("held", "ascending")])
@@ -81,21 +91,18 @@ def _subwords(tool: Tokenizer, block: _Block, first: np.ndarray, which: np.ndarr
 
     Each distinct word is encoded once: no subword spans white space.  ``first`` has a place
     of each distinct word, ``which`` the distinct word at each place.  Words that may hold a
-    control string are encoded one by one, as its case counts.
+    control string are taken one by one, as its case counts.
     """
     marks = np.flatnonzero((block.data[:-1] == ord("<")) & (block.data[1:] == ord("|")))
     marked = np.unique(np.searchsorted(block.start, marks, side="right") - 1)
     which = which.copy()
     which[marked] = len(first) + np.arange(len(marked))
     places = np.concatenate([first, marked])
-    raw, found, sizes = memoryview(block.data), [], []
-    for i in range(0, len(places), 10_000):
-        own = places[i : i + 10_000]
-        shown = [str(raw[a:b], "utf-8") for a, b in zip(block.start[own].tolist(), block.stop[own].tolist())]
-        ids = [x.ids for x in tool.encode_batch_fast(shown, add_special_tokens=False)]
-        sizes.append(np.fromiter(map(len, ids), np.int64, len(ids)))
-        found.append(np.fromiter(chain.from_iterable(ids), np.int32, int(sizes[-1].sum())))
-    ids, size = np.concatenate([*found, np.array([end], np.int32)]), np.concatenate([*sizes, np.ones(1, np.int64)])
+    length = block.stop[places] - block.start[places]
+    at = np.concatenate([[0], np.cumsum(length)])
+    shown = block.data[np.arange(at[-1]) + np.repeat(block.start[places] - at[:-1], length)]
+    ids, size = _column_encoder(tool).encode(shown, at)
+    ids, size = np.append(ids.astype(np.int32), np.int32(end)), np.append(size, 1)
     texts = len(block.bounds) - 1
     order = np.insert(which, block.bounds[1:], len(size) - 1)
     each, begin = size[order], np.cumsum(size) - size

@@ -163,6 +163,18 @@ def test_placing_subwords_needs_little_memory():
     assert most < 40 * len(ids)
 
 
+def test_a_block_encodes_only_words_that_earlier_blocks_lack(monkeypatch):
+    table = lambda text: pa.table({"id": [1], "text": [text], "held": [False], "round": pa.array([0], pa.int32()), "block": [0]})
+    coded, tool, seen = scoring._coded_block(SimpleNamespace(value=bpe.vocabulary()), 0), Tokenizer.from_str(bpe.vocabulary()), []
+    monkeypatch.setattr(scoring, "_tokenizer", lambda vocabulary: tool)
+    coded(table("usual words, again"))
+    pieces = scoring._column_encoder(tool).tool
+    encode = pieces.coded
+    monkeypatch.setattr(pieces, "coded", lambda new: seen.extend(new) or encode(new))
+    coded(table("usual zuvosdor words, again"))
+    assert seen == ["zuvosdor"]
+
+
 def test_a_full_block_of_texts_needs_little_memory():
     rows = scoring.BLOCK_BYTES // 6000
     number = np.arange(rows)
